@@ -26,29 +26,60 @@ def attach_group_scalars(df: DataFrame, per_group: DataFrame, keys: list[str]) -
 
 def positions(df: DataFrame, part_cols: list[str], order_cols: list, name: str = "pos",
               n_ranges: int | None = None) -> DataFrame:
-    """Exact 0-based position of each row inside its group, under a total order.
+    """Exact 0-based position of each row inside its group, under the given order.
 
-    A window partitioned by a low-cardinality group (three severity classes)
-    would put each class into a single task.  Instead rows are range-partitioned
-    on (group, order), numbered inside each range, and each range's offset
-    within its group comes from a small table of per-range counts.
+    A window partitioned by a low-cardinality group (three severity classes, a
+    dozen causes) would put each group into one task.  Instead rows are
+    range-partitioned on (group, order) and sorted inside each range; a row's
+    position is its index inside the range plus the number of rows of its
+    group in earlier ranges, taken from a small table of per-range counts.
+    A hot group is thus spread over many ranges.
     """
     spark = df.sparkSession
     n = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    ranged = (df.repartitionByRange(n, *[F.col(c) for c in part_cols], *order_exprs)
-              .withColumn("_rng", F.spark_partition_id()))
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_rng", *part_cols).orderBy(*order_exprs)) - 1)
-    counts = local.groupBy("_rng", *part_cols).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_rng", *part_cols,
+    keys = [F.col(c) for c in part_cols]
+    ranged = (df.repartitionByRange(n, *keys, *order_exprs)
+              .sortWithinPartitions(*keys, *order_exprs)
+              .withColumn("_rng", F.spark_partition_id())
+              .withColumn("_mono", F.monotonically_increasing_id()))
+    per_range = ranged.groupBy("_rng", *part_cols).agg(
+        F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    offsets = per_range.select(
+        "_rng", *part_cols, "_first",
         F.coalesce(F.sum("_n").over(Window.partitionBy(*part_cols).orderBy("_rng")
                                     .rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_off"))
-    return (local.join(offsets, ["_rng", *part_cols])
-            .withColumn(name, (F.col("_local") + F.col("_off")).cast("long"))
-            .drop("_rng", "_local", "_off"))
+    return (ranged.join(offsets, ["_rng", *part_cols])
+            .withColumn(name, (F.col("_mono") - F.col("_first") + F.col("_off")).cast("long"))
+            .drop("_rng", "_mono", "_first", "_off"))
+
+
+def exact_quantiles(df: DataFrame, value: str, by: list[str], qs: dict[str, float]) -> DataFrame:
+    """Exact quantiles with linear interpolation, per group, without holding a group in memory.
+
+    Positions come from :func:`positions` (a distributed sort); only the rows
+    at the two ranks around ``q * (n - 1)`` are picked, by a join with a small
+    table of target ranks.  NULL values are ignored; groups keep their rows.
+    Result: ``by`` columns, ``n`` and one column per name in ``qs``.
+    """
+    vals = df.select(*by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    counts = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+    pos = positions(vals, by, ["_v"], "_pos")
+    tg = counts.select(*by, "n", F.explode(F.array(*[
+        F.struct(F.lit(k).alias("_q"), (F.lit(q) * (F.col("n") - 1)).alias("_at"))
+        for k, q in qs.items()])).alias("_t")).select(*by, "n", "_t._q", "_t._at")
+    tg = tg.select(*by, "n", "_q", "_at", F.explode(F.array(
+        F.floor("_at").cast("long"), F.ceil("_at").cast("long"))).alias("_pos")).distinct()
+    picked = tg.join(pos, [*by, "_pos"]).select(*by, "n", "_q", "_at", "_pos", "_v")
+    lo = F.max(F.when(F.col("_pos") == F.floor("_at"), F.col("_v")))
+    hi = F.max(F.when(F.col("_pos") == F.ceil("_at"), F.col("_v")))
+    frac = F.max(F.col("_at") - F.floor("_at"))
+    per_q = picked.groupBy(*by, "n", "_q").agg(lo.alias("_lo"), hi.alias("_hi"), frac.alias("_f"))
+    per_q = per_q.withColumn("_val", F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_f"))
+    wide = per_q.groupBy(*by, "n").agg(*[F.max(F.when(F.col("_q") == k, F.col("_val"))).alias(k)
+                                         for k in qs])
+    return wide
 
 
 def modal_value(df: DataFrame, keys: list[str], col: str, name: str | None = None) -> DataFrame:
@@ -60,3 +91,29 @@ def modal_value(df: DataFrame, keys: list[str], col: str, name: str | None = Non
     counts = df.filter(F.col(col).isNotNull()).groupBy(*keys, col).agg(F.count(F.lit(1)).alias("_n"))
     best = counts.groupBy(*keys).agg(F.min(F.struct((-F.col("_n")).alias("n"), F.col(col).alias("v"))).alias("_b"))
     return best.select(*keys, F.col("_b.v").alias(name or col))
+
+
+def running_totals(df: DataFrame, part_cols: list[str], order_cols: list, sums: list[str],
+                   n_ranges: int | None = None) -> DataFrame:
+    """Inclusive running sums ``cum_<c>`` of ``sums`` per group along a total order.
+
+    Range-partitioned like :func:`positions`: each range computes local
+    running sums and adds the totals of the group's earlier ranges, so even a
+    single global group (ROC curves, rank sums) is spread over many tasks.
+    """
+    spark = df.sparkSession
+    n = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    ranged = (df.repartitionByRange(n, *[F.col(c) for c in part_cols], *order_exprs)
+              .withColumn("_rng", F.spark_partition_id()))
+    w = (Window.partitionBy("_rng", *part_cols).orderBy(*order_exprs)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ranged.select("*", *[F.sum(c).over(w).alias(f"_l_{c}") for c in sums])
+    tot = ranged.groupBy("_rng", *part_cols).agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
+    wo = Window.partitionBy(*part_cols).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
+    off = tot.select("_rng", *part_cols, *[F.coalesce(F.sum(f"_t_{c}").over(wo), F.lit(0)).alias(f"_o_{c}")
+                                          for c in sums])
+    out = local.join(off, ["_rng", *part_cols])
+    for c in sums:
+        out = out.withColumn(f"cum_{c}", F.col(f"_l_{c}") + F.col(f"_o_{c}")).drop(f"_l_{c}", f"_o_{c}")
+    return out.drop("_rng")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.columns import MICROS_PER_HOUR, md5_bucket, md5_hex, micros
-from roadpulse.operators.frames import attach_group_scalars, modal_value, positions
+from roadpulse.operators.frames import attach_group_scalars, exact_quantiles, modal_value, positions
 from roadpulse.operators.range_count import range_probe_counts
 
 HOUR_BANDS = ["night", "morning", "afternoon", "evening"]
@@ -104,11 +104,8 @@ def corridor_baselines(train: DataFrame, by: list[str] | None = None, min_obs: i
 
 def tertiles(df: DataFrame, col: str, by: list[str] | None = None,
              names=("low", "high")) -> DataFrame:
-    """1/3 and 2/3 quantiles with linear interpolation (exact)."""
-    by = by or []
-    q = F.percentile(F.col(col), F.array(F.lit(1 / 3), F.lit(2 / 3)))
-    return (df.filter(F.col(col).isNotNull()).groupBy(*by).agg(q.alias("_q"))
-            .select(*by, F.col("_q")[0].alias(names[0]), F.col("_q")[1].alias(names[1])))
+    """1/3 and 2/3 quantiles with linear interpolation (exact, sort-based)."""
+    return exact_quantiles(df, col, by or [], {names[0]: 1 / 3, names[1]: 2 / 3}).drop("n")
 
 
 def severity_from(score: Column, low: Column, high: Column) -> Column:

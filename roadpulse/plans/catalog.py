@@ -13,7 +13,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.operators import impact, versions
+from roadpulse.operators import enrich, impact, versions
 from roadpulse.session import path_tag, work_path
 from roadpulse.sources.tables import read_table
 
@@ -106,3 +106,11 @@ class Catalog:
         """Train labels joined to their current incident."""
         lab = self.labels().filter(F.col("split") == "train").drop("corridor", "hour_band", "day_of_week")
         return lab.join(self.current(), "incident_id")
+
+
+    # -- analysis enrichment -------------------------------------------------
+    def enriched(self) -> DataFrame:
+        return self._materialize("enriched", lambda: enrich.enrich(self.current()))
+
+    def text_flags(self) -> DataFrame:
+        return self._materialize("text_flags", lambda: enrich.text_flags(self.current()))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.operators import impact
-from roadpulse.operators.frames import attach_scalars
+from roadpulse.operators.frames import attach_scalars, exact_quantiles
 from roadpulse.plans.catalog import catalog
 
 
@@ -79,7 +79,7 @@ def congestion_risk_labels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def congestion_labels_of(train: DataFrame) -> DataFrame:
-    p75 = train.groupBy("corridor").agg(F.percentile("window_count", 0.75).alias("corridor_p75"))
+    p75 = exact_quantiles(train, "window_count", ["corridor"], {"corridor_p75": 0.75}).drop("n")
     out = train.join(p75, "corridor")
     return out.select("incident_id", "corridor", "window_count", "corridor_p75",
                       (F.col("window_count") > F.col("corridor_p75")).cast("int").alias("congested"),
