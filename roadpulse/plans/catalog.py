@@ -114,3 +114,45 @@ class Catalog:
 
     def text_flags(self) -> DataFrame:
         return self._materialize("text_flags", lambda: enrich.text_flags(self.current()))
+
+    # -- planning inputs -------------------------------------------------------
+    def upcoming(self) -> DataFrame:
+        return self.read("upcoming_events")
+
+    def corridor_metadata(self) -> DataFrame:
+        from roadpulse.operators import recommend
+        return self._materialize("corridor_metadata", lambda: recommend.corridor_metadata(
+            self.train_rows(), self.upcoming()))
+
+    def corridor_stats(self) -> DataFrame:
+        from roadpulse.operators import recommend
+        return self._materialize("corridor_stats", lambda: recommend.corridor_stats(
+            self.train_rows(), self.upcoming()))
+
+    def train_val_rows(self) -> DataFrame:
+        lab = (self.labels().filter(F.col("split").isin("train", "val"))
+               .select("incident_id", "window_count", "split"))
+        return lab.join(self.current(), "incident_id")
+
+    def cooccurrence(self) -> DataFrame:
+        from roadpulse.operators import recommend
+        return self._materialize("cooccurrence", lambda: recommend.forward_cooccurrence(self.train_val_rows()))
+
+    def diversion_graph(self) -> DataFrame:
+        from roadpulse.operators import recommend
+        return self._materialize("diversion_graph", lambda: recommend.diversion_graph(
+            self.cooccurrence(), self.train_val_rows()))
+
+    def holiday_dimension(self) -> DataFrame:
+        from roadpulse.operators import calendar
+        return self._materialize("holiday_dimension", lambda: calendar.holiday_dimension(
+            self.read("holiday_calendar")))
+
+    def barricades(self) -> DataFrame:
+        from roadpulse.operators import recommend
+
+        def build():
+            tr = self.train_rows()
+            closures = tr.filter(F.col("requires_road_closure") & (F.col("junction") != "unknown"))
+            return recommend.barricade_positions(self.upcoming(), self.corridor_metadata(), closures)
+        return self._materialize("barricades", build)
