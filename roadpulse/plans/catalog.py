@@ -156,3 +156,23 @@ class Catalog:
             closures = tr.filter(F.col("requires_road_closure") & (F.col("junction") != "unknown"))
             return recommend.barricade_positions(self.upcoming(), self.corridor_metadata(), closures)
         return self._materialize("barricades", build)
+
+    # -- models --------------------------------------------------------------
+    def memo(self, name: str, build):
+        """Per-run memo of fitted objects (models, small summaries)."""
+        with _LOCK:
+            if not hasattr(self, "_objects"):
+                self._objects = {}
+            if name not in self._objects:
+                self._objects[name] = build()
+            return self._objects[name]
+
+    def model_features(self) -> DataFrame:
+        from roadpulse.models.features import incident_features
+        return self._materialize("model_features", lambda: incident_features(
+            self.current(), self.labels(), self.text_flags(), self.holiday_dimension()))
+
+    def event_features(self) -> DataFrame:
+        from roadpulse.models.features import event_features
+        return self._materialize("event_features", lambda: event_features(
+            self.upcoming(), self.corridor_metadata(), self.holiday_dimension()))
