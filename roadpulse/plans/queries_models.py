@@ -134,8 +134,8 @@ def risk_models_fitted(cat):
     return cat.memo("risk_models", build)
 
 
-def _p1(model, df, name):
-    return model.transform(df).select("incident_id", vector_to_array("probability")[1].alias(name))
+def _p1(model, df, name, key="incident_id"):
+    return model.transform(df).select(key, vector_to_array("probability")[1].alias(name))
 
 
 def risk_models(spark: SparkSession, base: str) -> DataFrame:
@@ -264,8 +264,8 @@ def severity_roc_analysis(spark: SparkSession, base: str) -> DataFrame:
 
 # Hyper-parameter search space of the severity forest (8 parameters).
 TUNING_SPACE = {
-    "numTrees": [20, 40, 60, 80, 120],
-    "maxDepth": [4, 6, 8, 10, 12, 14],
+    "numTrees": [10, 20, 30, 40, 60],
+    "maxDepth": [4, 6, 8, 10, 12],
     "minInstancesPerNode": [1, 2, 5, 10, 20],
     "minInfoGain": [0.0, 0.0005, 0.001, 0.005],
     "subsamplingRate": [0.6, 0.7, 0.8, 0.9, 1.0],
