@@ -1,0 +1,61 @@
+"""Versioned current-incidents store: winners, current table and quarantine per version.
+
+Each merge writes a complete new version folder and only then appends a
+one-row commit record; readers use the highest committed version.  A merge
+that fails half-way leaves no commit record, so the store reads as before the
+merge; a merge that succeeds reads as after it.  Merging is a keyed ``max``
+over version order, so re-applying a batch changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roadpulse.operators import versions
+
+
+class IncidentStore:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _commits(self) -> str:
+        return f"{self.root}/_commits"
+
+    def latest_version(self) -> int | None:
+        try:
+            row = self.spark.read.parquet(self._commits()).agg(F.max("version").alias("v")).first()
+        except Exception:
+            return None
+        return row["v"]
+
+    def _dir(self, v: int) -> str:
+        return f"{self.root}/v{v:08d}"
+
+    def winners(self) -> DataFrame | None:
+        v = self.latest_version()
+        return None if v is None else self.spark.read.parquet(f"{self._dir(v)}/winners")
+
+    def current(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self._dir(self.latest_version())}/current")
+
+    def quarantine(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self._dir(self.latest_version())}/quarantine")
+
+    def _write(self, winners: DataFrame) -> int:
+        v = (self.latest_version() or 0) + 1
+        d = self._dir(v)
+        winners.write.mode("overwrite").parquet(f"{d}/winners")
+        w = self.spark.read.parquet(f"{d}/winners")
+        cur, quar = versions.split_winners(w)
+        cur.write.mode("overwrite").parquet(f"{d}/current")
+        quar.write.mode("overwrite").parquet(f"{d}/quarantine")
+        self.spark.createDataFrame([(v,)], "version int").coalesce(1).write.mode("append").parquet(self._commits())
+        return v
+
+    def merge(self, batch: DataFrame) -> int:
+        """Merge raw incident versions; the first merge initialises the store."""
+        stored = self.winners()
+        merged = versions.latest_versions(batch) if stored is None else versions.merge_versions(stored, batch)
+        return self._write(merged)
