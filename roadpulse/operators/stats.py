@@ -13,6 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 from roadpulse.functions import distributions
 from roadpulse.operators.frames import running_totals
@@ -32,11 +33,11 @@ def _make_udfs():
     # The helpers travel by value, so Python workers need not import this package.
     cloudpickle.register_pickle_by_value(distributions)
 
-    @pandas_udf("double")
+    @pandas_udf(DoubleType())
     def normal_cdf_udf(z: pd.Series) -> pd.Series:
         return pd.Series([distributions.normal_cdf(v) for v in z], dtype="float64")
 
-    @pandas_udf("double")
+    @pandas_udf(DoubleType())
     def chi2_sf_udf(x: pd.Series, dof: pd.Series) -> pd.Series:
         return pd.Series([distributions.chi2_sf(a, b) for a, b in zip(x, dof)], dtype="float64")
 

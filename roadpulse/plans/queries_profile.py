@@ -432,3 +432,62 @@ def auth_effect_regression(spark: SparkSession, base: str) -> DataFrame:
                       F.exp("b1").alias("auth_multiplier"), "r2",
                       F.when(F.col("b1").isNull(), F.lit(None))
                       .when(F.abs("b1") > 0.05, "REAL EFFECT").otherwise("CONFOUND").alias("verdict"))
+
+
+# -- language, topics and the summary table --------------------------------------
+
+def description_language(spark: SparkSession, base: str) -> DataFrame:
+    """Language code and display label of every current incident's description."""
+    from roadpulse.operators.language import language_label, language_of
+    cur = catalog(spark, base).current()
+    return cur.select("incident_id", language_of("description").alias("desc_lang")).withColumn(
+        "desc_lang_label", language_label("desc_lang"))
+
+
+def description_topics(spark: SparkSession, base: str) -> DataFrame:
+    """Six description topics (TF-IDF, PCA, k-means) with five-term labels."""
+    from roadpulse.operators.topics import topics
+    cat = catalog(spark, base)
+    return cat._materialize("topics", lambda: topics(cat.enriched().select("incident_id", "desc_normalized")))
+
+
+def _long(df: DataFrame, section: str, metric_cols: list[str], key=None) -> DataFrame:
+    k = F.lit("") if key is None else F.col(key).cast("string")
+    stacked = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
+                                  for m in metric_cols])).alias("s")
+    return df.select(k.alias("key"), stacked).select(F.lit(section).alias("section"), "s.metric", "key", "s.value")
+
+
+def analysis_summary_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Every profile metric as (section, metric, key, value) rows, written as one table."""
+    cat = catalog(spark, base)
+
+    def build():
+        parts = [
+            _long(column_null_profile(spark, base), "quality", ["null_pct"], "column_name"),
+            _long(resolution_describe(spark, base), "resolution", ["n", "mean", "median", "std", "p25", "p75", "p90"]),
+            _long(lognormal_fit(spark, base), "resolution", ["n_pos", "mu", "sigma"]),
+            _long(resolution_medians_by_group(spark, base).withColumn(
+                "k", F.concat_ws("=", "dimension", "key")), "resolution_by_group", ["n", "median_minutes"], "k"),
+            _long(value_shares(spark, base).withColumn("k", F.concat_ws("=", "dimension", "value")),
+                  "distribution", ["n", "pct"], "k"),
+            _long(volume_by_time(spark, base).withColumn("k", F.concat_ws("=", "dimension", "label")),
+                  "volume", ["n"], "k"),
+            _long(top_frequent_values(spark, base).withColumn("k", F.concat_ws("=", "dimension", "value")),
+                  "top_values", ["rank", "n"], "k"),
+            _long(word_count_stats(spark, base), "text", ["n", "mean_words", "median_words", "max_words"]),
+            _long(top_words(spark, base), "top_words", ["rank", "n"], "word"),
+            _long(keyword_hit_totals(spark, base), "keywords", ["hits", "rate"], "family"),
+            _long(keyword_resolution_effect(spark, base), "keyword_effect",
+                  ["median_with", "median_without", "delta", "n_with"], "family"),
+            _long(ml_readiness_grades(spark, base).withColumn("k", F.concat_ws(" ", "feature", "grade")),
+                  "readiness", ["fill_pct"], "k"),
+            _long(resolution_wordcount_trend(spark, base), "text", ["slope", "intercept"]),
+            _long(description_language(spark, base).groupBy("desc_lang_label").count(), "language", ["count"],
+                  "desc_lang_label"),
+        ]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+    return cat._materialize("analysis_summary", build)
