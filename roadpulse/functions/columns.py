@@ -13,6 +13,7 @@ MICROS_PER_HOUR = 3_600_000_000
 EARTH_RADIUS_KM = 6371.0
 
 _TS_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+_TS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
 
 
 def _c(c) -> Column:
@@ -24,15 +25,14 @@ def parse_ts(c) -> Column:
 
     Accepted: ``YYYY-MM-DD`` then space or ``T``, ``HH:MM:SS``, an optional
     fraction, and an optional ``Z`` or ``±HH:MM`` offset (none means UTC).
-    Impossible calendar values (Feb 30, hour 24) also give NULL.
+    Impossible calendar values (Feb 30, hour 24) also give NULL.  The strict
+    shape is checked by one regex; the conversion is Spark's own string to
+    timestamp cast (no formatter, no exceptions), with 'Z' appended when the
+    text has no offset so that the session time zone never applies.
     """
     t = F.trim(_c(c))
-    s = F.regexp_replace(t, r"^(\d{4}-\d{2}-\d{2})T", "$1 ")
-    s = F.regexp_replace(s, "Z$", "+00:00")
-    s = F.when(s.rlike(r"[+-]\d{2}:\d{2}$"), s).otherwise(F.concat(s, F.lit("+00:00")))
-    s = F.regexp_replace(s, r"(\.\d{6})\d+", "$1")
-    parsed = F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX"))
-    return F.when(t.rlike(_TS_TEXT), parsed)
+    text = F.when(t.rlike(_TS_ZONE), t).otherwise(F.concat(t, F.lit("Z")))
+    return F.when(t.rlike(_TS_TEXT), text.try_cast("timestamp"))
 
 
 def micros(c) -> Column:
