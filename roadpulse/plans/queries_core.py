@@ -104,3 +104,69 @@ def window_count_sweep(spark: SparkSession, base: str) -> DataFrame:
                       (F.col("_ns") < 2).alias("degenerate"))
 
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the ingest and labelling queries
+# return, used by the tests to check the DataFrame plans.
+
+_TS_SQL = ("CASE WHEN regexp_full_match(trim({c}), '\\d{{4}}-\\d{{2}}-\\d{{2}}[ T]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?(Z|[+-]\\d{{2}}:\\d{{2}})?') "
+           "THEN TRY_CAST(CASE WHEN regexp_matches(trim({c}), '(Z|[+-]\\d{{2}}:\\d{{2}})$') THEN trim({c}) "
+           "ELSE trim({c}) || 'Z' END AS TIMESTAMPTZ) END")
+
+_RAW_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in [
+    "incident_id", "event_type", "event_cause", "latitude", "longitude", "corridor", "zone", "police_station",
+    "junction", "start_datetime", "created_date", "modified_datetime", "closed_datetime", "resolved_datetime",
+    "end_datetime", "requires_road_closure", "priority", "status", "authenticated", "veh_type", "description",
+    "reason_breakdown", "cargo_material", "endlatitude", "endlongitude"])
+
+# Current incidents: the winning version per incident, parsed and defaulted.
+CURRENT_INCIDENTS_CTE = f"""
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY incident_id ORDER BY
+      {_TS_SQL.format(c='modified_datetime')} DESC NULLS LAST,
+      CASE lower(trim(status)) WHEN 'closed' THEN 3 WHEN 'resolved' THEN 2 WHEN 'active' THEN 1 ELSE 0 END DESC,
+      closed_datetime DESC NULLS LAST, {_RAW_ORDER}) AS rn
+  FROM incident_log),
+win AS (
+  SELECT *, {_TS_SQL.format(c='start_datetime')} AS s_ts, {_TS_SQL.format(c='closed_datetime')} AS c_ts
+  FROM ranked WHERE rn = 1),
+current_incidents AS (
+  SELECT incident_id,
+    coalesce(event_type, 'unknown') AS event_type, coalesce(event_cause, 'unknown') AS event_cause, corridor,
+    coalesce(zone, 'unknown') AS zone, coalesce(police_station, 'unknown') AS police_station,
+    coalesce(junction, 'unknown') AS junction, coalesce(priority, 'unknown') AS priority, status,
+    coalesce(veh_type, 'unknown') AS veh_type, description,
+    CASE WHEN latitude = 0 OR isnan(latitude) THEN NULL ELSE latitude END AS latitude,
+    CASE WHEN longitude = 0 OR isnan(longitude) THEN NULL ELSE longitude END AS longitude,
+    s_ts AS start_ts, {_TS_SQL.format(c='created_date')} AS created_ts, c_ts AS closed_ts,
+    {_TS_SQL.format(c='resolved_datetime')} AS resolved_ts,
+    coalesce(upper(trim(requires_road_closure)) IN ('TRUE', '1'), false) AS requires_road_closure,
+    CASE WHEN lower(authenticated) IN ('yes', 'true', '1', 't') THEN 1 ELSE 0 END AS authenticated,
+    CAST(floor(epoch_us(s_ts) / 3600000000) % 24 AS INTEGER) AS hour_of_day,
+    CAST((floor(epoch_us(s_ts) / 86400000000) + 3) % 7 AS INTEGER) AS day_of_week,
+    CAST(month(CAST(to_timestamp(floor(epoch_us(s_ts) / 1000000)) AT TIME ZONE 'UTC' AS DATE)) AS INTEGER) AS month,
+    CAST(((floor(epoch_us(s_ts) / 86400000000) + 3) % 7) >= 5 AS INTEGER) AS is_weekend,
+    CASE WHEN floor(epoch_us(s_ts) / 3600000000) % 24 < 6 THEN 'night'
+         WHEN floor(epoch_us(s_ts) / 3600000000) % 24 < 12 THEN 'morning'
+         WHEN floor(epoch_us(s_ts) / 3600000000) % 24 < 18 THEN 'afternoon' ELSE 'evening' END AS hour_band,
+    CASE WHEN (epoch_us(c_ts) - epoch_us(s_ts)) / 3600000000.0 > 0
+          AND (epoch_us(c_ts) - epoch_us(s_ts)) / 3600000000.0 <= 24
+         THEN (epoch_us(c_ts) - epoch_us(s_ts)) / 3600000000.0 END AS duration_h
+  FROM win WHERE s_ts IS NOT NULL AND corridor IS NOT NULL AND corridor <> '')"""
+
+# Current incidents of the export, one row per incident.
+INGEST_INCIDENT_EXPORT_SQL = f"WITH {CURRENT_INCIDENTS_CTE} SELECT * FROM current_incidents"
+
+# Other incidents of the same corridor in [start - 1 h, start + 1.5 h].
+INCIDENT_WINDOW_COUNTS_SQL = f"""WITH {CURRENT_INCIDENTS_CTE}
+SELECT incident_id, corridor, start_ts,
+  COUNT(*) OVER (PARTITION BY corridor ORDER BY epoch_us(start_ts)
+                 RANGE BETWEEN 3600000000 PRECEDING AND 5400000000 FOLLOWING) - 1 AS window_count
+FROM current_incidents"""
+
+# md5 bucket and split of every current incident.
+TRAIN_VAL_TEST_SPLIT_SQL = f"""WITH {CURRENT_INCIDENTS_CTE},
+b AS (SELECT incident_id, CAST(CAST(('0x' || substr(md5(CAST(incident_id AS VARCHAR)), 1, 8)) AS BIGINT) % 100 AS INTEGER) AS bucket
+      FROM current_incidents)
+SELECT incident_id, bucket, CASE WHEN bucket < 70 THEN 'train' WHEN bucket < 85 THEN 'val' ELSE 'test' END AS split FROM b"""

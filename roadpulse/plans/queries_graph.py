@@ -130,3 +130,23 @@ def corridor_alternative_routes(spark: SparkSession, base: str, n_routes: int =
     for f in found[1:]:
         out = out.unionByName(f)
     return out
+
+
+# -- reference SQL (DuckDB dialect) ---------------------------------------------
+
+# In, out and total degree of every road node.
+NODE_DEGREES_SQL = """SELECT n.node_id,
+  CAST(coalesce(i.c, 0) AS BIGINT) AS in_degree, CAST(coalesce(o.c, 0) AS BIGINT) AS out_degree,
+  CAST(coalesce(i.c, 0) + coalesce(o.c, 0) AS BIGINT) AS degree
+FROM road_nodes n
+LEFT JOIN (SELECT dst, COUNT(*) AS c FROM road_edges GROUP BY dst) i ON i.dst = n.node_id
+LEFT JOIN (SELECT src, COUNT(*) AS c FROM road_edges GROUP BY src) o ON o.src = n.node_id"""
+
+# Nodes inside the city box and segments with both ends inside.
+BBOX_SUBGRAPH_SQL = """WITH inside AS (SELECT node_id FROM road_nodes
+  WHERE lat BETWEEN 12.85 AND 13.20 AND lng BETWEEN 77.40 AND 77.70)
+SELECT 'node' AS kind, node_id AS src, CAST(NULL AS BIGINT) AS dst, CAST(NULL AS INTEGER) AS edge_key,
+       CAST(NULL AS DOUBLE) AS length_m FROM inside
+UNION ALL
+SELECT 'edge', src, dst, edge_key, length_m FROM road_edges
+WHERE src IN (SELECT node_id FROM inside) AND dst IN (SELECT node_id FROM inside)"""

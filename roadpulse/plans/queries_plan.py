@@ -206,3 +206,24 @@ def approx_resolution_quantiles(spark: SparkSession, base: str, accuracy: int =
         "event_cause", "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(["p25", "p50", "p75", "p90"])])
 
 
+
+
+# -- reference SQL (DuckDB dialect) ---------------------------------------------
+
+# One resolved holiday per date: fixed beats variable unless the variable tier is higher.
+BUILD_HOLIDAY_DIMENSION_SQL = """WITH best AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY holiday_date, source = 'fixed'
+                               ORDER BY risk_tier DESC, holiday_name, holiday_type) AS rn
+  FROM holiday_calendar),
+f AS (SELECT * FROM best WHERE rn = 1 AND source = 'fixed'),
+v AS (SELECT * FROM best WHERE rn = 1 AND source <> 'fixed')
+SELECT coalesce(f.holiday_date, v.holiday_date) AS holiday_date,
+  CASE WHEN f.holiday_date IS NOT NULL AND (v.holiday_date IS NULL OR f.risk_tier >= v.risk_tier)
+       THEN f.holiday_type ELSE v.holiday_type END AS holiday_type,
+  CASE WHEN f.holiday_date IS NOT NULL AND (v.holiday_date IS NULL OR f.risk_tier >= v.risk_tier)
+       THEN f.holiday_name ELSE v.holiday_name END AS holiday_name,
+  CASE WHEN f.holiday_date IS NOT NULL AND (v.holiday_date IS NULL OR f.risk_tier >= v.risk_tier)
+       THEN f.risk_tier ELSE v.risk_tier END AS risk_tier,
+  CASE WHEN f.holiday_date IS NOT NULL AND (v.holiday_date IS NULL OR f.risk_tier >= v.risk_tier)
+       THEN 'fixed' ELSE 'variable' END AS source
+FROM f FULL OUTER JOIN v ON f.holiday_date = v.holiday_date"""

@@ -13,6 +13,8 @@ from roadpulse.operators import profile, stats
 from roadpulse.operators.enrich import DAY_NAMES, MONTH_NAMES, normalized_text
 from roadpulse.operators.frames import attach_scalars, exact_quantiles, positions
 from roadpulse.plans.catalog import catalog
+from roadpulse.plans.queries_core import CURRENT_INCIDENTS_CTE
+from roadpulse.sources.tables import INCIDENT_LOG_SCHEMA
 
 
 def _enriched(spark, base) -> DataFrame:
@@ -491,3 +493,24 @@ def analysis_summary_metrics(spark: SparkSession, base: str) -> DataFrame:
             out = out.unionByName(p)
         return out
     return cat._materialize("analysis_summary", build)
+
+
+# -- reference SQL (DuckDB dialect) of some profile queries -------------------
+
+
+
+# Count and percentage share of each value of four categorical columns.
+VALUE_SHARES_SQL = f"""WITH {CURRENT_INCIDENTS_CTE},
+t AS (SELECT COUNT(*) AS n_all FROM current_incidents),
+l AS (SELECT 'status' AS dimension, status AS value FROM current_incidents
+      UNION ALL SELECT 'event_type', event_type FROM current_incidents
+      UNION ALL SELECT 'event_cause', event_cause FROM current_incidents
+      UNION ALL SELECT 'priority', priority FROM current_incidents)
+SELECT dimension, value, COUNT(*) AS n, 100.0 * COUNT(*) / max(n_all) AS pct FROM l, t GROUP BY dimension, value"""
+
+# Share of null values per raw export column, twenty worst first.
+COLUMN_NULL_PROFILE_SQL = "WITH s AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, 100.0 * COUNT(*) FILTER (WHERE {c} IS NULL) / COUNT(*) AS null_pct "
+    "FROM incident_log" for c in INCIDENT_LOG_SCHEMA.fieldNames()) + """)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY null_pct DESC, column_name) AS INTEGER) AS rank, column_name, null_pct
+FROM s QUALIFY rank <= 20"""

@@ -83,3 +83,46 @@ def report_youden_threshold(spark: SparkSession, base: str) -> DataFrame:
 def report_average_precision(spark: SparkSession, base: str) -> DataFrame:
     """Average precision and prevalence per report prediction series."""
     return metrics.average_precision(_scored(spark, base))
+
+
+# -- reference SQL (DuckDB dialect) ---------------------------------------------
+
+# Per corridor: reports compared, mean rank gap, match and under-prediction shares.
+PREDICTION_VS_OUTCOME_SQL = """WITH r AS (
+  SELECT corridor,
+    CASE predicted_severity WHEN 'LOW' THEN 1 WHEN 'MEDIUM' THEN 2 WHEN 'HIGH' THEN 3 END AS p,
+    CASE actual_congestion WHEN 'none' THEN 0 WHEN 'low' THEN 1 WHEN 'medium' THEN 2 WHEN 'high' THEN 3 END AS a
+  FROM post_event_reports)
+SELECT corridor, COUNT(*) AS n, AVG(p - a) AS mean_gap, AVG(CASE WHEN p = a THEN 1.0 ELSE 0.0 END) AS match_share,
+       AVG(CASE WHEN p < a THEN 1.0 ELSE 0.0 END) AS under_share
+FROM r WHERE p IS NOT NULL AND a IS NOT NULL GROUP BY corridor"""
+
+_SCORED_SQL = """scored AS (
+  SELECT 'congestion' AS series, predicted_congestion_prob AS score,
+         CASE WHEN actual_congestion IN ('medium', 'high') THEN 1 ELSE 0 END AS label
+  FROM post_event_reports WHERE predicted_congestion_prob IS NOT NULL
+  UNION ALL
+  SELECT 'law_order', predicted_law_order_prob, CASE WHEN coalesce(law_order_incidents, 0) > 0 THEN 1 ELSE 0 END
+  FROM post_event_reports WHERE predicted_law_order_prob IS NOT NULL)"""
+
+# Rank-sum AUC with average ranks per report prediction series.
+REPORT_AUC_SQL = f"""WITH {_SCORED_SQL},
+rk AS (SELECT series, label, RANK() OVER (PARTITION BY series ORDER BY score)
+            + (COUNT(*) OVER (PARTITION BY series, score) - 1) / 2.0 AS r FROM scored),
+agg AS (SELECT series, SUM(label) AS n_pos, SUM(1 - label) AS n_neg, SUM(CASE WHEN label = 1 THEN r END) AS rs
+        FROM rk GROUP BY series)
+SELECT series, CAST(n_pos AS BIGINT) AS n_pos, CAST(n_neg AS BIGINT) AS n_neg,
+       CASE WHEN n_pos > 0 AND n_neg > 0 THEN (rs - n_pos * (n_pos + 1) / 2.0) / (n_pos * n_neg) END AS auc
+FROM agg"""
+
+# ROC points (one per distinct score, plus the origin) per report prediction series.
+REPORT_ROC_POINTS_SQL = f"""WITH {_SCORED_SQL},
+per AS (SELECT series, score, SUM(label) AS pos, SUM(1 - label) AS neg FROM scored GROUP BY series, score),
+tot AS (SELECT series, SUM(pos) AS P, SUM(neg) AS N FROM per GROUP BY series),
+cum AS (SELECT series, score, SUM(pos) OVER (PARTITION BY series ORDER BY score DESC) AS tp,
+               SUM(neg) OVER (PARTITION BY series ORDER BY score DESC) AS fp FROM per)
+SELECT c.series, c.score AS threshold, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp,
+       CASE WHEN P > 0 THEN tp / P END AS tpr, CASE WHEN N > 0 THEN fp / N END AS fpr
+FROM cum c JOIN tot USING (series)
+UNION ALL
+SELECT series, NULL, 0, 0, CASE WHEN P > 0 THEN 0.0 END, CASE WHEN N > 0 THEN 0.0 END FROM tot"""
