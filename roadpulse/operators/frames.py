@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row of ``df``.
 
-    The one-row side is an aggregate without grouping keys, so its size is
-    fixed at one row; it is broadcast and joined on a constant key.
+    The aggregate (no grouping keys, so exactly one row) is collected as a
+    scalar row and added as typed literals: a projection, not a join.  An
+    empty input gives NULLs.
     """
-    return (df.withColumn("_one", F.lit(1))
-            .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one")
-            .drop("_one"))
+    row = one_row.first()
+    cols = []
+    for f in one_row.schema.fields:
+        v = None if row is None else row[f.name]
+        cols.append(F.lit(v).cast(f.dataType).alias(f.name))
+    return df.select("*", *cols)
 
 
 def attach_group_scalars(df: DataFrame, per_group: DataFrame, keys: list[str]) -> DataFrame:

@@ -66,8 +66,7 @@ def describe(df: DataFrame, col: str) -> DataFrame:
 
 def _left_scalars(one: DataFrame, maybe_one: DataFrame) -> DataFrame:
     """Attach a possibly empty one-row frame to a one-row frame (NULLs when empty)."""
-    return (one.withColumn("_one", F.lit(1))
-            .join(F.broadcast(maybe_one.withColumn("_one", F.lit(1))), "_one", "left").drop("_one"))
+    return attach_scalars(one, maybe_one)
 
 
 def medians_by(df: DataFrame, value: str, dims: list[str]) -> DataFrame:

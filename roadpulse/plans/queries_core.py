@@ -93,9 +93,11 @@ def window_count_sweep(spark: SparkSession, base: str) -> DataFrame:
     """Counts, baselines, scores and severities for four post windows in one job."""
     cat = catalog(spark, base)
     cur = impact.assign_split(cat.current()).filter(F.col("split").isin("train", "val"))
-    wc = impact.window_counts(cur, post_hs=SWEEP_POST_HOURS, keep=("corridor",))
-    rows = (wc.join(cur.select("incident_id", "zone", "hour_band", "day_of_week", "split"), "incident_id")
-            .filter(F.col("split") == "train"))
+    # The four counts come from one probe pass; written once, they feed every branch below.
+    rows = cat._materialize("sweep_rows", lambda: impact.window_counts(
+        cur, post_hs=SWEEP_POST_HOURS, keep=("corridor",)).join(
+        cur.select("incident_id", "zone", "hour_band", "day_of_week", "split"), "incident_id")
+        .filter(F.col("split") == "train"))
     base_tbl = impact.corridor_baselines(rows, by=["post_h"])
     labelled, _ = impact.impact_labels(rows, base_tbl, by=["post_h"], fallback_by=[])
     n_sev = labelled.groupBy("post_h").agg(F.count_distinct("severity").alias("_ns"))

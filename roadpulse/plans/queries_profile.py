@@ -391,9 +391,9 @@ def missingness_analysis(spark: SparkSession, base: str) -> DataFrame:
     col_t = cells.groupBy("filled").agg(F.sum("o").alias("c"))
     dims = cells.agg(F.count_distinct("event_cause").alias("nr"), F.count_distinct("filled").alias("nc"),
                      F.sum("o").alias("tot"))
-    # Every (cause, filled) cell, including empty ones: causes x the two fill states.
-    full = row_t.join(F.broadcast(col_t.withColumn("_k", F.lit(1))),
-                      F.lit(1) == F.col("_k")).drop("_k")
+    # Every (cause, filled) cell, including empty ones: each cause with the fill states present.
+    full = (row_t.withColumn("filled", F.explode(F.array(F.lit(0.0), F.lit(1.0))))
+            .join(F.broadcast(col_t), "filled"))
     full = full.join(cells, ["event_cause", "filled"], "left").withColumn("o", F.coalesce("o", F.lit(0.0)))
     full = attach_scalars(full, dims)
     e = F.col("r") * F.col("c") / F.col("tot")
