@@ -21,6 +21,10 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Rounds between checkpoints of the accumulated state (the frontier is checkpointed every round).
+CUT_EVERY = 1
+
+
 def node_degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """In, out and total degree per node; parallel segments and self-loops count each time."""
     outd = edges.groupBy(F.col("src").alias("node_id")).agg(F.count(F.lit(1)).alias("out_degree"))
@@ -92,6 +96,7 @@ def shortest_paths(weights: DataFrame, sources: DataFrame, max_rounds: int = 100
     """
     dist = _cut(sources.select("qid", "node", F.lit(0.0).alias("dist"), F.lit(None).cast("long").alias("parent")))
     frontier = dist
+    rounds = 0
     for _ in range(max_rounds):
         step = frontier.join(weights, frontier["node"] == weights["src"]).select(
             "qid", F.col("src"), F.col("dst").alias("node"), (F.col("dist") + F.col("w")).alias("nd"), "w")
@@ -107,9 +112,12 @@ def shortest_paths(weights: DataFrame, sources: DataFrame, max_rounds: int = 100
         improved = _cut(improved)
         if improved.isEmpty():
             break
-        dist = _cut(dist.join(improved.select("qid", "node"), ["qid", "node"], "left_anti").unionByName(improved))
+        dist = dist.join(improved.select("qid", "node"), ["qid", "node"], "left_anti").unionByName(improved)
+        rounds += 1
+        if rounds % CUT_EVERY == 0:
+            dist = _cut(dist)
         frontier = improved
-    return dist
+    return _cut(dist)
 
 
 def path_to(dist: DataFrame, targets: DataFrame) -> DataFrame:
@@ -145,13 +153,17 @@ def reachable(edges: DataFrame, seeds: DataFrame, reverse: bool = False) -> Data
     e = edges.select(F.col(a).alias("_a"), F.col(b).alias("_b")).distinct()
     seen = _cut(seeds.select("qid", "node").distinct())
     frontier = seen
+    rounds = 0
     while True:
         nxt = (frontier.join(e, frontier["node"] == e["_a"]).select("qid", F.col("_b").alias("node")).distinct()
                .join(seen, ["qid", "node"], "left_anti"))
         nxt = _cut(nxt)
         if nxt.isEmpty():
-            return seen
-        seen = _cut(seen.unionByName(nxt))
+            return _cut(seen)
+        seen = seen.unionByName(nxt)
+        rounds += 1
+        if rounds % CUT_EVERY == 0:
+            seen = _cut(seen)
         frontier = nxt
 
 
