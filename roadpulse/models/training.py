@@ -90,6 +90,21 @@ class MacroF1(Evaluator):
         return True
 
 
+def macro_f1_from_counts(pred: DataFrame, n_classes: int = 3) -> float:
+    """Macro-F1 from the collected confusion counts (at most n_classes² rows)."""
+    cells = {(int(r[0]), int(r[1])): r[2] for r in
+             pred.groupBy("label", "prediction").count().collect()}
+    f1s = []
+    for k in range(n_classes):
+        tp = cells.get((k, k), 0)
+        sup = sum(v for (a, _), v in cells.items() if a == k)
+        prd = sum(v for (_, b), v in cells.items() if b == k)
+        p = tp / prd if prd else 0.0
+        r = tp / sup if sup else 0.0
+        f1s.append(2 * p * r / (p + r) if p + r else 0.0)
+    return sum(f1s) / n_classes
+
+
 def macro_f1_of(pred: DataFrame, n_classes: int = 3) -> float:
     return MacroF1(n_classes).evaluate(pred)
 

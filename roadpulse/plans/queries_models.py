@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -280,24 +280,49 @@ def _folds(cat) -> DataFrame:
 
 
 def tune_severity_model(spark: SparkSession, base: str, n_trials: int = 75, seed: int = 42,
-                        parallelism: int = 4) -> DataFrame:
-    """Seeded random search over eight forest parameters by 5-fold cross-validated macro-F1."""
+                        parallelism: int = 16, k: int = 5) -> DataFrame:
+    """Seeded random search over eight forest parameters by 5-fold cross-validated macro-F1.
+
+    Feature stages (corridor statistics, indexers, assembler) are fitted once
+    per fold and their output cached; the trials then only fit forests, from a
+    pool of driver threads so that the cluster runs several fits at once.
+    """
     cat = catalog(spark, base)
     folds = cat._materialize("folds", lambda: _folds(cat))
-    data = T.balanced_weights(_train(cat)).join(folds.select("incident_id", "fold"), "incident_id").cache()
-    rf = T.forest(max_bins=_max_bins(cat))
-    pipe = Pipeline(stages=T.feature_stages() + [rf])
+    data = T.balanced_weights(_train(cat)).join(folds.select("incident_id", "fold"), "incident_id")
+    bins = _max_bins(cat)
+    prepared = []
+    for f in range(k):
+        fit = data.filter(F.col("fold") != f)
+        feats = Pipeline(stages=T.feature_stages()).fit(fit)
+        tr = feats.transform(fit).select("features", "label", "weight")
+        va = feats.transform(data.filter(F.col("fold") == f)).select("features", "label")
+        # Partitions sized to the rows (about 100k per task), so small folds do not pay per-task overhead.
+        n = tr.count()
+        parts = max(1, min(spark.sparkContext.defaultParallelism, -(-n // 100_000)))
+        tr = tr.repartition(parts).cache()
+        va = va.repartition(parts).cache()
+        tr.count()
+        va.count()
+        prepared.append((tr, va))
     rng = random.Random(seed)
-    trials = [{k: rng.choice(v) for k, v in TUNING_SPACE.items()} for _ in range(n_trials)]
-    maps = [{rf.getParam(k): v for k, v in t.items()} for t in trials]
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=maps, evaluator=T.MacroF1(), foldCol="fold", numFolds=5,
-                        parallelism=parallelism, seed=seed)
-    res = cv.fit(data)
-    rows = [(i, *[str(t[k]) for k in TUNING_SPACE], float(m)) for i, (t, m) in enumerate(zip(trials, res.avgMetrics))]
-    schema = "trial int, " + ", ".join(f"{k} string" for k in TUNING_SPACE) + ", cv_macro_f1 double"
+    trials = [{name: rng.choice(v) for name, v in TUNING_SPACE.items()} for _ in range(n_trials)]
+
+    def run(job):
+        t, f = job
+        model = T.forest(trials[t], bins).fit(prepared[f][0])
+        return t, T.macro_f1_from_counts(model.transform(prepared[f][1]))
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        scores = list(pool.map(run, [(t, f) for t in range(n_trials) for f in range(k)]))
+    for tr, va in prepared:
+        tr.unpersist()
+        va.unpersist()
+    mean = {t: sum(v for tt, v in scores if tt == t) / k for t in range(n_trials)}
+    rows = [(i, *[str(t[name]) for name in TUNING_SPACE], float(mean[i])) for i, t in enumerate(trials)]
+    schema = "trial int, " + ", ".join(f"{name} string" for name in TUNING_SPACE) + ", cv_macro_f1 double"
     out = spark.createDataFrame(rows, schema)
     w = Window.orderBy(F.desc("cv_macro_f1"), "trial")
-    data.unpersist()
     return out.withColumn("rank", F.row_number().over(w).cast("int")).withColumn("best", F.col("rank") == 1)
 
 
