@@ -6,6 +6,8 @@ its trees in parallel across the cluster, and MLlib's GBT is binary-only.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import Evaluator
@@ -110,15 +112,19 @@ def macro_f1_of(pred: DataFrame, n_classes: int = 3) -> float:
 
 
 def cross_validated_f1(data: DataFrame, pipeline: Pipeline, folds: DataFrame, k: int = 5,
-                       parallel: int = 1) -> float:
-    """Mean macro-F1 over k folds (``folds``: incident_id, fold); stats refit per fold."""
+                       parallel: int = 5) -> float:
+    """Mean macro-F1 over k folds (``folds``: incident_id, fold); stats refit per fold.
+
+    Folds are fitted concurrently from driver threads over one cached input.
+    """
     d = data.join(folds.select("incident_id", "fold"), "incident_id").cache()
-    scores = []
-    for f in range(k):
-        fit = d.filter(F.col("fold") != f)
-        model = pipeline.fit(fit)
-        scores.append(macro_f1_of(model.transform(d.filter(F.col("fold") == f))))
-    d.unpersist()
-    return sum(scores) / len(scores)
+    d.count()
 
+    def one(f: int) -> float:
+        model = pipeline.fit(d.filter(F.col("fold") != f))
+        return macro_f1_from_counts(model.transform(d.filter(F.col("fold") == f)))
 
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        scores = list(pool.map(one, range(k)))
+    d.unpersist()
+    return sum(scores) / len(scores)

@@ -332,16 +332,21 @@ def impact_window_sweep(spark: SparkSession, base: str) -> DataFrame:
     cat = catalog(spark, base)
     sweep = cat._materialize("window_count_sweep", lambda: window_count_sweep(spark, base))
     feats = _train(cat).drop("severity", "label", "window_count")
-    results = []
-    for post_h, deg in sorted(sweep.select("post_h", "degenerate").distinct().collect()):
+    bins = _max_bins(cat)
+
+    def score(spec):
+        post_h, deg = spec
+        if deg:
+            return (float(post_h), None, True)
         lab = sweep.filter(F.col("post_h") == post_h).select("incident_id", "severity")
         data = feats.join(lab, "incident_id").withColumn("label", severity_label())
-        if deg:
-            results.append((float(post_h), None, True))
-            continue
         folds = impact.stratified_folds(lab)
-        score = T.cross_validated_f1(T.balanced_weights(data), T.severity_pipeline(max_bins=_max_bins(cat)), folds)
-        results.append((float(post_h), float(score), False))
+        f1 = T.cross_validated_f1(T.balanced_weights(data), T.severity_pipeline(max_bins=bins), folds)
+        return (float(post_h), float(f1), False)
+
+    specs = sorted(sweep.select("post_h", "degenerate").distinct().collect())
+    with ThreadPoolExecutor(max_workers=len(specs) or 1) as pool:
+        results = list(pool.map(score, [(r[0], r[1]) for r in specs]))
     out = spark.createDataFrame(results, "post_h double, cv_macro_f1 double, degenerate boolean")
     best = max((r for r in results if r[1] is not None), key=lambda r: r[1], default=None)
     return out.withColumn("best", F.col("post_h") == F.lit(best[0] if best else None))
@@ -364,16 +369,21 @@ def compare_model_variants(spark: SparkSession, base: str) -> DataFrame:
     train = T.balanced_weights(_train(cat)).cache()
     test = cat.model_features().filter(F.col("split") == "test").cache()
     folds = cat._materialize("folds", lambda: _folds(cat))
-    rows = []
-    for name, cats, nums, stats, params in MODEL_VARIANTS:
-        pipe = T.severity_pipeline(params, _max_bins(cat), cats, nums, stats)
+    bins = _max_bins(cat)
+
+    def variant(spec):
+        name, cats, nums, stats, params = spec
+        pipe = T.severity_pipeline(params, bins, cats, nums, stats)
         cv = T.cross_validated_f1(train, pipe, folds)
         pred = pipe.fit(train).transform(test)
         rep = metrics.classification_report(
             pred.select(F.col("label").cast("int").cast("string").alias("actual"),
                         F.col("prediction").cast("int").cast("string").alias("predicted")), ["0", "1", "2"])
         f1 = {r["class_name"]: r["f1"] for r in rep.collect()}
-        rows.append((name, len(cats) + len(nums) + (4 if stats else 0), cv, f1["macro"], f1["0"], f1["1"], f1["2"]))
+        return (name, len(cats) + len(nums) + (4 if stats else 0), cv, f1["macro"], f1["0"], f1["1"], f1["2"])
+
+    with ThreadPoolExecutor(max_workers=len(MODEL_VARIANTS)) as pool:
+        rows = list(pool.map(variant, MODEL_VARIANTS))
     train.unpersist()
     test.unpersist()
     out = spark.createDataFrame(rows, "variant string, n_features int, cv_macro_f1 double, test_macro_f1 double, "
