@@ -173,15 +173,20 @@ def duration_fitted(cat):
                 .filter(F.col("duration_label").isNotNull())
                 .withColumn("label", dmap[F.col("duration_label")])
                 .withColumn("y", F.log1p("duration_h")))
-        fit, hold = rows.filter(~_holdout("duration")), rows.filter(_holdout("duration"))
+        fit, hold = rows.filter(~_holdout("duration")).cache(), rows.filter(_holdout("duration")).cache()
         bins = _max_bins(cat)
-        stages = T.feature_stages()
-        a = Pipeline(stages=stages + [T.forest(max_bins=bins)]).fit(T.balanced_weights(fit))
+        candidates = {
+            "A": (Pipeline(stages=T.feature_stages() + [T.forest(max_bins=bins)]), T.balanced_weights(fit)),
+            "B": (Pipeline(stages=T.feature_stages() + [GBTRegressor(labelCol="y", maxIter=30, maxDepth=5,
+                                                                     maxBins=bins, seed=42)]), fit),
+            "C": (Pipeline(stages=T.feature_stages() + [RandomForestRegressor(labelCol="y", numTrees=100, maxDepth=12,
+                                                                              maxBins=bins, seed=42)]), fit),
+        }
+        # The three candidates are independent: fit them concurrently.
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            fitted = dict(zip(candidates, pool.map(lambda pc: pc[0].fit(pc[1]), candidates.values())))
+        a, b, c = fitted["A"], fitted["B"], fitted["C"]
         f1_a = T.macro_f1_of(a.transform(hold))
-        b = Pipeline(stages=T.feature_stages() + [GBTRegressor(labelCol="y", maxIter=30, maxDepth=5, maxBins=bins,
-                                                               seed=42)]).fit(fit)
-        c = Pipeline(stages=T.feature_stages() + [RandomForestRegressor(labelCol="y", numTrees=100, maxDepth=12,
-                                                                        maxBins=bins, seed=42)]).fit(fit)
 
         def mae(m):
             p = m.transform(hold).select(F.avg(F.abs(F.expm1("prediction") - F.col("duration_h"))).alias("e"))
