@@ -63,7 +63,8 @@ class Catalog:
         return self._materialize("winners", lambda: versions.latest_versions(self.read("incident_log")))
 
     def current(self) -> DataFrame:
-        return self._materialize("current", lambda: versions.split_winners(self.winners())[0])
+        # One pass from the raw export; the winners table is only written when a job needs it.
+        return self._materialize("current", lambda: versions.current_incidents(self.read("incident_log")))
 
     def quarantine(self) -> DataFrame:
         return self._materialize("quarantine", lambda: versions.split_winners(self.winners())[1])
