@@ -11,6 +11,7 @@ from roadpulse.operators import calendar, recommend, spatial
 from roadpulse.operators.frames import exact_quantiles
 from roadpulse.operators.profile import union_all
 from roadpulse.plans.catalog import catalog
+from roadpulse.plans.queries_core import CURRENT_INCIDENTS_CTE
 
 
 def corridor_metadata(spark: SparkSession, base: str) -> DataFrame:
@@ -227,3 +228,25 @@ SELECT coalesce(f.holiday_date, v.holiday_date) AS holiday_date,
   CASE WHEN f.holiday_date IS NOT NULL AND (v.holiday_date IS NULL OR f.risk_tier >= v.risk_tier)
        THEN 'fixed' ELSE 'variable' END AS source
 FROM f FULL OUTER JOIN v ON f.holiday_date = v.holiday_date"""
+
+
+
+# Expected officers, diversion probability, barricades and median resolution per incident.
+ACTION_PROFILE_EXPECTATIONS_SQL = f"""WITH {CURRENT_INCIDENTS_CTE},
+b AS (SELECT incident_id, event_cause, requires_road_closure AS rc, authenticated,
+        CASE event_cause WHEN 'accident' THEN 4.2 WHEN 'water_logging' THEN 3.1 WHEN 'procession' THEN 5.8
+          WHEN 'vip_movement' THEN 6.5 WHEN 'vehicle_breakdown' THEN 1.5 WHEN 'pot_holes' THEN 1.2
+          WHEN 'construction' THEN 2.8 WHEN 'tree_fall' THEN 2.1 WHEN 'road_conditions' THEN 1.8
+          WHEN 'congestion' THEN 3.0 WHEN 'public_event' THEN 4.0 WHEN 'protest' THEN 5.0 ELSE 1.5 END
+        * CASE WHEN requires_road_closure THEN 1.8 ELSE 1.0 END
+        * CASE WHEN priority = 'High' THEN 1.3 ELSE 1.0 END AS lam,
+        CASE WHEN requires_road_closure THEN 0.25 ELSE 0.55 END AS p,
+        CASE WHEN requires_road_closure THEN 8 ELSE 4 END AS cap,
+        CASE WHEN event_cause IN ('accident', 'procession') THEN 1 ELSE 0 END AS bonus
+      FROM current_incidents)
+SELECT incident_id, lam, lam + exp(-lam) AS expected_officers,
+  CASE WHEN rc THEN 0.85 WHEN event_cause IN ('accident', 'procession', 'vip_movement', 'protest', 'water_logging')
+       THEN 0.45 ELSE 0.10 END AS p_diversion,
+  bonus + (1 - pow(1 - p, cap - bonus)) / p AS expected_barricades,
+  least(greatest(exp(4.526 + CASE WHEN authenticated = 1 THEN 1.4494 ELSE 0 END), 1.0), 1440.0) AS median_resolution_min
+FROM b"""

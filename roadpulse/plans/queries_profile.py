@@ -514,3 +514,27 @@ COLUMN_NULL_PROFILE_SQL = "WITH s AS (" + " UNION ALL ".join(
     "FROM incident_log" for c in INCIDENT_LOG_SCHEMA.fieldNames()) + """)
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY null_pct DESC, column_name) AS INTEGER) AS rank, column_name, null_pct
 FROM s QUALIFY rank <= 20"""
+
+# Incident counts per hour, weekday and month, every slot listed.
+VOLUME_BY_TIME_SQL = f"""WITH {CURRENT_INCIDENTS_CTE},
+slots AS (
+  SELECT 'hour' AS dimension, h AS slot, CAST(h AS VARCHAR) AS label FROM range(24) t(h)
+  UNION ALL SELECT 'weekday', d, ['Monday','Tuesday','Wednesday','Thursday','Friday','Saturday','Sunday'][d + 1]
+  FROM range(7) t(d)
+  UNION ALL SELECT 'month', m, ['January','February','March','April','May','June','July','August','September',
+                               'October','November','December'][m] FROM range(1, 13) t(m)),
+c AS (SELECT 'hour' AS dimension, hour_of_day AS slot, COUNT(*) AS n FROM current_incidents GROUP BY 2
+      UNION ALL SELECT 'weekday', day_of_week, COUNT(*) FROM current_incidents GROUP BY 2
+      UNION ALL SELECT 'month', month, COUNT(*) FROM current_incidents GROUP BY 2)
+SELECT s.dimension, CAST(s.slot AS INTEGER) AS slot, s.label, CAST(coalesce(c.n, 0) AS BIGINT) AS n
+FROM slots s LEFT JOIN c ON s.dimension = c.dimension AND s.slot = c.slot"""
+
+# Most frequent zones, junctions (without 'unknown'), corridors (15 each) and causes (10).
+TOP_FREQUENT_VALUES_SQL = f"""WITH {CURRENT_INCIDENTS_CTE},
+v AS (SELECT 'zone' AS dimension, zone AS value, 15 AS k FROM current_incidents
+      UNION ALL SELECT 'junction', junction, 15 FROM current_incidents WHERE junction <> 'unknown'
+      UNION ALL SELECT 'corridor', corridor, 15 FROM current_incidents
+      UNION ALL SELECT 'event_cause', event_cause, 10 FROM current_incidents),
+c AS (SELECT dimension, value, max(k) AS k, COUNT(*) AS n FROM v WHERE value IS NOT NULL GROUP BY dimension, value),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY dimension ORDER BY n DESC, value) AS rank FROM c)
+SELECT dimension, CAST(rank AS INTEGER) AS rank, value, n FROM r WHERE rank <= k"""

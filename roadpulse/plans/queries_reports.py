@@ -126,3 +126,35 @@ SELECT c.series, c.score AS threshold, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGI
 FROM cum c JOIN tot USING (series)
 UNION ALL
 SELECT series, NULL, 0, 0, CASE WHEN P > 0 THEN 0.0 END, CASE WHEN N > 0 THEN 0.0 END FROM tot"""
+
+# The history after appending the filed reports to an absent history: every row as filed.
+APPEND_POST_EVENT_REPORTS_SQL = "SELECT * FROM post_event_reports"
+
+# The history ingested as a stream without double submissions: the distinct rows.
+STREAM_REPORT_INGEST_SQL = "SELECT DISTINCT * FROM post_event_reports"
+
+# The history for display (row order aside).
+POST_EVENT_REPORT_HISTORY_SQL = """SELECT report_datetime AS filed, event_name AS event, corridor,
+  predicted_severity AS pred_severity, actual_congestion, actual_attendance AS attendance,
+  officers_deployed AS officers, deployment_effectiveness AS effectiveness, public_safety_score AS safety_score
+FROM post_event_reports"""
+
+# Youden-optimal threshold per series (ties: highest threshold), series with both classes only.
+REPORT_YOUDEN_THRESHOLD_SQL = f"""WITH {_SCORED_SQL},
+per AS (SELECT series, score, SUM(label) AS pos, SUM(1 - label) AS neg FROM scored GROUP BY series, score),
+tot AS (SELECT series, SUM(pos) AS P, SUM(neg) AS N FROM per GROUP BY series),
+cum AS (SELECT series, score, SUM(pos) OVER (PARTITION BY series ORDER BY score DESC) / P AS tpr,
+               SUM(neg) OVER (PARTITION BY series ORDER BY score DESC) / N AS fpr
+        FROM per JOIN tot USING (series) WHERE P > 0 AND N > 0)
+SELECT series, score AS threshold, tpr AS sensitivity, 1 - fpr AS specificity, tpr - fpr AS j
+FROM cum QUALIFY ROW_NUMBER() OVER (PARTITION BY series ORDER BY tpr - fpr DESC, score DESC) = 1"""
+
+# Average precision over distinct scores in descending order, and prevalence.
+REPORT_AVERAGE_PRECISION_SQL = f"""WITH {_SCORED_SQL},
+per AS (SELECT series, score, SUM(label) AS pos, SUM(1 - label) AS neg FROM scored GROUP BY series, score),
+tot AS (SELECT series, SUM(pos) AS P, SUM(neg) AS N FROM per GROUP BY series),
+cum AS (SELECT series, pos, SUM(pos) OVER (PARTITION BY series ORDER BY score DESC) AS tp,
+               SUM(neg) OVER (PARTITION BY series ORDER BY score DESC) AS fp FROM per)
+SELECT t.series, CASE WHEN t.P > 0 THEN SUM(c.pos / t.P * c.tp / (c.tp + c.fp)) END AS ap,
+       t.P / (t.P + t.N) AS prevalence
+FROM tot t JOIN cum c USING (series) GROUP BY t.series, t.P, t.N"""

@@ -7,7 +7,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from roadpulse.plans import queries_core, queries_graph, queries_plan, queries_profile, queries_reports
+from roadpulse.plans import queries_core, queries_graph, queries_plan, queries_profile, queries_reports, queries_streams
 
 TABLES = ["incident_log", "post_event_reports", "upcoming_events", "road_nodes", "road_edges", "holiday_calendar"]
 
@@ -23,6 +23,14 @@ CASES = [
     (queries_graph.node_degrees, queries_graph.NODE_DEGREES_SQL),
     (queries_graph.bbox_subgraph, queries_graph.BBOX_SUBGRAPH_SQL),
     (queries_plan.build_holiday_dimension, queries_plan.BUILD_HOLIDAY_DIMENSION_SQL),
+    (queries_profile.volume_by_time, queries_profile.VOLUME_BY_TIME_SQL),
+    (queries_profile.top_frequent_values, queries_profile.TOP_FREQUENT_VALUES_SQL),
+    (queries_plan.action_profile_expectations, queries_plan.ACTION_PROFILE_EXPECTATIONS_SQL),
+    (queries_reports.append_post_event_reports, queries_reports.APPEND_POST_EVENT_REPORTS_SQL),
+    (queries_reports.post_event_report_history, queries_reports.POST_EVENT_REPORT_HISTORY_SQL),
+    (queries_reports.report_youden_threshold, queries_reports.REPORT_YOUDEN_THRESHOLD_SQL),
+    (queries_reports.report_average_precision, queries_reports.REPORT_AVERAGE_PRECISION_SQL),
+    (queries_streams.stream_report_ingest, queries_reports.STREAM_REPORT_INGEST_SQL),
 ]
 
 
