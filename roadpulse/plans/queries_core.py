@@ -172,3 +172,54 @@ TRAIN_VAL_TEST_SPLIT_SQL = f"""WITH {CURRENT_INCIDENTS_CTE},
 b AS (SELECT incident_id, CAST(CAST(('0x' || substr(md5(CAST(incident_id AS VARCHAR)), 1, 8)) AS BIGINT) % 100 AS INTEGER) AS bucket
       FROM current_incidents)
 SELECT incident_id, bucket, CASE WHEN bucket < 70 THEN 'train' WHEN bucket < 85 THEN 'val' ELSE 'test' END AS split FROM b"""
+
+# Window counts, split and train rows of the labelling chain.
+_LABEL_INPUT_CTE = f"""{CURRENT_INCIDENTS_CTE},
+wc AS (SELECT incident_id, corridor, zone, hour_band, day_of_week,
+         COUNT(*) OVER (PARTITION BY corridor ORDER BY epoch_us(start_ts)
+                        RANGE BETWEEN 3600000000 PRECEDING AND 5400000000 FOLLOWING) - 1 AS window_count,
+         CASE WHEN CAST(('0x' || substr(md5(CAST(incident_id AS VARCHAR)), 1, 8)) AS BIGINT) % 100 < 70 THEN 'train'
+              WHEN CAST(('0x' || substr(md5(CAST(incident_id AS VARCHAR)), 1, 8)) AS BIGINT) % 100 < 85 THEN 'val'
+              ELSE 'test' END AS split
+       FROM current_incidents),
+train AS (SELECT * FROM wc WHERE split = 'train'),
+gmean AS (SELECT avg(window_count) AS g FROM train),
+cell AS (SELECT corridor, hour_band, day_of_week, COUNT(*) AS n_obs, avg(window_count) AS m
+         FROM train GROUP BY corridor, hour_band, day_of_week),
+zone_of AS (SELECT corridor, zone FROM (SELECT corridor, zone, COUNT(*) AS c FROM train GROUP BY corridor, zone)
+            QUALIFY ROW_NUMBER() OVER (PARTITION BY corridor ORDER BY c DESC, zone) = 1),
+zcell AS (SELECT zone, hour_band, day_of_week, avg(window_count) AS zm FROM train GROUP BY zone, hour_band, day_of_week),
+grid AS (SELECT c.corridor, b.hour_band, CAST(d.dow AS INTEGER) AS day_of_week
+         FROM (SELECT DISTINCT corridor FROM train) c, (SELECT DISTINCT hour_band FROM train) b, range(7) d(dow)),
+baselines AS (
+  SELECT g.corridor, g.hour_band, g.day_of_week, CAST(coalesce(cell.n_obs, 0) AS BIGINT) AS n_obs,
+    CASE WHEN coalesce(cell.n_obs, 0) >= 10 THEN 'corridor' WHEN zcell.zm IS NOT NULL THEN 'zone' ELSE 'global' END AS source,
+    CASE WHEN coalesce(cell.n_obs, 0) >= 10 THEN cell.m WHEN zcell.zm IS NOT NULL THEN zcell.zm ELSE gmean.g END AS baseline
+  FROM grid g CROSS JOIN gmean
+  LEFT JOIN cell USING (corridor, hour_band, day_of_week)
+  LEFT JOIN zone_of z ON z.corridor = g.corridor
+  LEFT JOIN zcell ON zcell.zone = z.zone AND zcell.hour_band = g.hour_band AND zcell.day_of_week = g.day_of_week)"""
+
+# Dense (corridor, hour band, weekday) baselines from train rows.
+CORRIDOR_BASELINES_SQL = f"WITH {_LABEL_INPUT_CTE} SELECT * FROM baselines"
+
+# Window count, split, baseline, impact score and severity per current incident.
+PREPARE_IMPACT_LABELS_SQL = f"""WITH {_LABEL_INPUT_CTE},
+fb AS (SELECT split, avg(window_count) AS f FROM wc GROUP BY split),
+scored AS (SELECT wc.*, coalesce(b.baseline, fb.f) AS baseline, wc.window_count - coalesce(b.baseline, fb.f) AS impact_score
+           FROM wc LEFT JOIN baselines b USING (corridor, hour_band, day_of_week) JOIN fb USING (split)),
+thr AS (SELECT quantile_cont(impact_score, 1/3) AS low, quantile_cont(impact_score, 2/3) AS high
+        FROM scored WHERE split = 'train')
+SELECT incident_id, corridor, hour_band, day_of_week, split, CAST(window_count AS BIGINT) AS window_count, baseline,
+  impact_score, CASE WHEN impact_score <= low THEN 'LOW' WHEN impact_score <= high THEN 'MEDIUM' ELSE 'HIGH' END AS severity
+FROM scored CROSS JOIN thr"""
+
+# SHORT / MEDIUM / LONG by train tertiles of duration_h.
+DURATION_LABELS_SQL = f"""WITH {_LABEL_INPUT_CTE},
+d AS (SELECT c.incident_id, w.split, c.duration_h FROM current_incidents c JOIN wc w USING (incident_id)),
+thr AS (SELECT quantile_cont(duration_h, 1/3) AS low, quantile_cont(duration_h, 2/3) AS high
+        FROM d WHERE split = 'train' AND duration_h IS NOT NULL)
+SELECT incident_id, split, duration_h, low, high,
+  CASE WHEN duration_h IS NULL THEN NULL WHEN duration_h <= low THEN 'SHORT' WHEN duration_h <= high THEN 'MEDIUM'
+       ELSE 'LONG' END AS duration_label
+FROM d CROSS JOIN thr"""

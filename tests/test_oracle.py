@@ -15,6 +15,9 @@ CASES = [
     (queries_core.ingest_incident_export, queries_core.INGEST_INCIDENT_EXPORT_SQL),
     (queries_core.incident_window_counts, queries_core.INCIDENT_WINDOW_COUNTS_SQL),
     (queries_core.train_val_test_split, queries_core.TRAIN_VAL_TEST_SPLIT_SQL),
+    (queries_core.corridor_baselines, queries_core.CORRIDOR_BASELINES_SQL),
+    (queries_core.prepare_impact_labels, queries_core.PREPARE_IMPACT_LABELS_SQL),
+    (queries_core.duration_labels, queries_core.DURATION_LABELS_SQL),
     (queries_profile.value_shares, queries_profile.VALUE_SHARES_SQL),
     (queries_profile.column_null_profile, queries_profile.COLUMN_NULL_PROFILE_SQL),
     (queries_reports.prediction_vs_outcome, queries_reports.PREDICTION_VS_OUTCOME_SQL),
