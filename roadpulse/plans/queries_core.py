@@ -223,3 +223,30 @@ SELECT incident_id, split, duration_h, low, high,
   CASE WHEN duration_h IS NULL THEN NULL WHEN duration_h <= low THEN 'SHORT' WHEN duration_h <= high THEN 'MEDIUM'
        ELSE 'LONG' END AS duration_label
 FROM d CROSS JOIN thr"""
+
+# The labelled incidents of the labelling chain, as a reusable CTE.
+LABELLED_CTE = f"""{_LABEL_INPUT_CTE},
+fb AS (SELECT split, avg(window_count) AS f FROM wc GROUP BY split),
+scored AS (SELECT wc.*, coalesce(b.baseline, fb.f) AS baseline, wc.window_count - coalesce(b.baseline, fb.f) AS impact_score
+           FROM wc LEFT JOIN baselines b USING (corridor, hour_band, day_of_week) JOIN fb USING (split)),
+thr AS (SELECT quantile_cont(impact_score, 1/3) AS low, quantile_cont(impact_score, 2/3) AS high
+        FROM scored WHERE split = 'train'),
+labels AS (SELECT scored.*, CASE WHEN impact_score <= low THEN 'LOW' WHEN impact_score <= high THEN 'MEDIUM'
+                                 ELSE 'HIGH' END AS severity FROM scored CROSS JOIN thr)"""
+
+# Five folds per severity class by md5 order of the id.
+STRATIFIED_FOLDS_SQL = f"""WITH {LABELLED_CTE}
+SELECT incident_id, severity,
+  CAST((ROW_NUMBER() OVER (PARTITION BY severity ORDER BY md5(CAST(incident_id AS VARCHAR)), incident_id) - 1) % 5
+       AS INTEGER) AS fold
+FROM labels WHERE split = 'train'"""
+
+# Congested = window count above the corridor's train p75; law-and-order by cause.
+CONGESTION_RISK_LABELS_SQL = f"""WITH {LABELLED_CTE},
+t AS (SELECT l.incident_id, l.corridor, l.window_count, c.event_cause FROM labels l
+      JOIN current_incidents c USING (incident_id) WHERE l.split = 'train'),
+p AS (SELECT corridor, quantile_cont(window_count, 0.75) AS corridor_p75 FROM t GROUP BY corridor)
+SELECT incident_id, corridor, CAST(window_count AS BIGINT) AS window_count, corridor_p75,
+  CASE WHEN window_count > corridor_p75 THEN 1 ELSE 0 END AS congested,
+  CASE WHEN event_cause IN ('riot', 'protest', 'procession', 'public_event', 'vip_movement') THEN 1 ELSE 0 END AS law_order
+FROM t JOIN p USING (corridor)"""

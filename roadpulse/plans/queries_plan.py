@@ -11,7 +11,7 @@ from roadpulse.operators import calendar, recommend, spatial
 from roadpulse.operators.frames import exact_quantiles
 from roadpulse.operators.profile import union_all
 from roadpulse.plans.catalog import catalog
-from roadpulse.plans.queries_core import CURRENT_INCIDENTS_CTE
+from roadpulse.plans.queries_core import CURRENT_INCIDENTS_CTE, LABELLED_CTE
 
 
 def corridor_metadata(spark: SparkSession, base: str) -> DataFrame:
@@ -250,3 +250,45 @@ SELECT incident_id, lam, lam + exp(-lam) AS expected_officers,
   bonus + (1 - pow(1 - p, cap - bonus)) / p AS expected_barricades,
   least(greatest(exp(4.526 + CASE WHEN authenticated = 1 THEN 1.4494 ELSE 0 END), 1.0), 1440.0) AS median_resolution_min
 FROM b"""
+
+
+
+# Train and validation incidents with their start, for the co-occurrence queries.
+_TV_CTE = f"""{LABELLED_CTE},
+tv AS (SELECT l.incident_id, l.corridor, l.hour_band, l.window_count, epoch_us(c.start_ts) AS t
+       FROM labels l JOIN current_incidents c USING (incident_id) WHERE l.split IN ('train', 'val'))"""
+
+# Per train/val incident and other corridor: incidents there starting within the next hour.
+FORWARD_COOCCURRENCE_SQL = f"""WITH {_TV_CTE}
+SELECT e.incident_id, e.corridor, e.hour_band, f.corridor AS other_corridor, COUNT(*) AS n
+FROM tv e JOIN tv f ON f.corridor <> e.corridor AND f.t BETWEEN e.t AND e.t + 3600000000
+GROUP BY e.incident_id, e.corridor, e.hour_band, f.corridor"""
+
+_TRAIN_CUR_CTE = f"""{LABELLED_CTE},
+tr AS (SELECT c.*, l.severity FROM labels l JOIN current_incidents c USING (incident_id) WHERE l.split = 'train'),
+req AS (SELECT DISTINCT corridor FROM upcoming_events WHERE corridor NOT IN (SELECT corridor FROM tr))"""
+
+# Usual zone and station and mean location per corridor; fixed defaults for unseen corridors.
+CORRIDOR_METADATA_SQL = f"""WITH {_TRAIN_CUR_CTE},
+z AS (SELECT corridor, zone FROM (SELECT corridor, zone, COUNT(*) AS c FROM tr GROUP BY corridor, zone)
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY corridor ORDER BY c DESC, zone) = 1),
+s AS (SELECT corridor, police_station FROM (SELECT corridor, police_station, COUNT(*) AS c FROM tr
+      GROUP BY corridor, police_station)
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY corridor ORDER BY c DESC, police_station) = 1),
+m AS (SELECT corridor, avg(latitude) AS mean_lat, avg(longitude) AS mean_lng FROM tr GROUP BY corridor)
+SELECT m.corridor, z.zone, s.police_station, mean_lat, mean_lng, true AS seen
+FROM m JOIN z USING (corridor) JOIN s USING (corridor)
+UNION ALL
+SELECT corridor, 'unknown', 'unknown', 12.97, 77.59, false FROM req"""
+
+# Per-corridor HIGH rate, event count, authentication and closure rates, with fallbacks for unseen corridors.
+CORRIDOR_STATS_SQL = f"""WITH {_TRAIN_CUR_CTE},
+per AS (SELECT corridor, avg(CASE WHEN severity = 'HIGH' THEN 1.0 ELSE 0.0 END) AS high_rate,
+          CAST(COUNT(*) AS DOUBLE) AS event_count, avg(authenticated) AS auth_rate,
+          avg(CASE WHEN requires_road_closure THEN 1.0 ELSE 0.0 END) AS closure_rate FROM tr GROUP BY corridor),
+g AS (SELECT avg(CASE WHEN severity = 'HIGH' THEN 1.0 ELSE 0.0 END) AS h, avg(authenticated) AS a,
+        avg(CASE WHEN requires_road_closure THEN 1.0 ELSE 0.0 END) AS c,
+        (SELECT quantile_cont(event_count, 0.5) FROM per) AS n FROM tr)
+SELECT corridor, high_rate, event_count, auth_rate, closure_rate, true AS seen FROM per
+UNION ALL
+SELECT corridor, h, n, a, c, false FROM req CROSS JOIN g"""

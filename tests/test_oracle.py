@@ -18,6 +18,11 @@ CASES = [
     (queries_core.corridor_baselines, queries_core.CORRIDOR_BASELINES_SQL),
     (queries_core.prepare_impact_labels, queries_core.PREPARE_IMPACT_LABELS_SQL),
     (queries_core.duration_labels, queries_core.DURATION_LABELS_SQL),
+    (queries_core.stratified_folds, queries_core.STRATIFIED_FOLDS_SQL),
+    (queries_core.congestion_risk_labels, queries_core.CONGESTION_RISK_LABELS_SQL),
+    (queries_plan.forward_cooccurrence, queries_plan.FORWARD_COOCCURRENCE_SQL),
+    (queries_plan.corridor_metadata, queries_plan.CORRIDOR_METADATA_SQL),
+    (queries_plan.corridor_stats, queries_plan.CORRIDOR_STATS_SQL),
     (queries_profile.value_shares, queries_profile.VALUE_SHARES_SQL),
     (queries_profile.column_null_profile, queries_profile.COLUMN_NULL_PROFILE_SQL),
     (queries_reports.prediction_vs_outcome, queries_reports.PREDICTION_VS_OUTCOME_SQL),
