@@ -292,3 +292,52 @@ g AS (SELECT avg(CASE WHEN severity = 'HIGH' THEN 1.0 ELSE 0.0 END) AS h, avg(au
 SELECT corridor, high_rate, event_count, auth_rate, closure_rate, true AS seen FROM per
 UNION ALL
 SELECT corridor, h, n, a, c, false FROM req CROSS JOIN g"""
+
+# Co-occurrence cells and the two most elevated follow-on corridors, as a reusable CTE.
+_DIVERSION_CTE = f"""{_TV_CTE},
+co AS (SELECT e.incident_id, e.corridor, e.hour_band, f.corridor AS other_corridor, COUNT(*) AS n
+       FROM tv e JOIN tv f ON f.corridor <> e.corridor AND f.t BETWEEN e.t AND e.t + 3600000000
+       GROUP BY e.incident_id, e.corridor, e.hour_band, f.corridor),
+cells AS (SELECT corridor, hour_band, other_corridor, COUNT(*) AS events, avg(n) AS mean_count
+          FROM co GROUP BY corridor, hour_band, other_corridor HAVING COUNT(*) >= 5),
+dm AS (SELECT corridor AS other_corridor, avg(window_count) AS d FROM tv GROUP BY corridor),
+gm AS (SELECT avg(window_count) AS g FROM tv),
+el AS (SELECT c.*, c.mean_count / CASE WHEN coalesce(dm.d, 0) <> 0 THEN dm.d WHEN coalesce(gm.g, 0) <> 0 THEN gm.g
+                                       ELSE 1 END AS elevation
+       FROM cells c LEFT JOIN dm USING (other_corridor) CROSS JOIN gm),
+graph AS (SELECT corridor, hour_band, CAST(rank AS INTEGER) AS rank, other_corridor AS diversion, elevation, events,
+            mean_count
+          FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY corridor, hour_band ORDER BY elevation DESC, other_corridor)
+                AS rank FROM el) WHERE rank <= 2)"""
+
+# Two most elevated follow-on corridors per corridor and hour band.
+DIVERSION_GRAPH_SQL = f"WITH {_DIVERSION_CTE} SELECT * FROM graph"
+
+# Diversions per upcoming event: own band, else the first band with entries, else none.
+DIVERSION_LOOKUP_SQL = f"""WITH {_DIVERSION_CTE},
+ev AS (SELECT plan_id, corridor,
+         CASE WHEN hour(event_start) < 6 THEN 'night' WHEN hour(event_start) < 12 THEN 'morning'
+              WHEN hour(event_start) < 18 THEN 'afternoon' ELSE 'evening' END AS hour_band FROM upcoming_events),
+lists AS (SELECT corridor, hour_band AS g_band, list(diversion ORDER BY rank) AS d FROM graph GROUP BY corridor, hour_band),
+pick AS (SELECT ev.plan_id, ev.hour_band, l.d, l.g_band = ev.hour_band AS exact,
+           ROW_NUMBER() OVER (PARTITION BY ev.plan_id ORDER BY l.g_band = ev.hour_band DESC,
+             list_position(['morning', 'afternoon', 'evening', 'night'], l.g_band)) AS rn
+         FROM ev LEFT JOIN lists l ON l.corridor = ev.corridor)
+SELECT plan_id, hour_band, coalesce(d, []::VARCHAR[]) AS diversions,
+  CASE WHEN d IS NULL THEN 'none' WHEN exact THEN 'exact' ELSE 'other_band' END AS source
+FROM pick WHERE rn = 1"""
+
+# Per closed high-priority closure incident: log-normal P10/P50/P90 and where the resolution fell.
+RESOLUTION_INTERVAL_CALIBRATION_SQL = f"""WITH {CURRENT_INCIDENTS_CTE},
+r AS (SELECT incident_id, event_cause, authenticated,
+        CASE WHEN closed_ts IS NOT NULL THEN (epoch_us(closed_ts) - epoch_us(start_ts)) / 60000000.0
+             ELSE (epoch_us(resolved_ts) - epoch_us(start_ts)) / 60000000.0 END AS m
+      FROM current_incidents WHERE requires_road_closure AND priority = 'High' AND status = 'closed'),
+p AS (SELECT incident_id, event_cause, authenticated, least(greatest(m, 0), 1440) AS resolution_minutes,
+        4.526 + CASE WHEN authenticated = 1 THEN 1.4494 ELSE 0 END AS mu FROM r WHERE m IS NOT NULL),
+q AS (SELECT *, least(greatest(exp(mu - 1.2816 * 1.760), 1), 1440) AS p10, least(greatest(exp(mu), 1), 1440) AS p50,
+        least(greatest(exp(mu + 1.2816 * 1.760), 1), 1440) AS p90 FROM p)
+SELECT incident_id, event_cause, authenticated, resolution_minutes, p10, p50, p90,
+  resolution_minutes BETWEEN p10 AND p90 AS in_range, resolution_minutes / p50 AS ratio,
+  CASE WHEN resolution_minutes BETWEEN p10 AND p90 THEN 'OK' WHEN resolution_minutes > p90 THEN 'HIGH' ELSE 'LOW' END AS flag
+FROM q"""

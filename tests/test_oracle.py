@@ -23,6 +23,9 @@ CASES = [
     (queries_plan.forward_cooccurrence, queries_plan.FORWARD_COOCCURRENCE_SQL),
     (queries_plan.corridor_metadata, queries_plan.CORRIDOR_METADATA_SQL),
     (queries_plan.corridor_stats, queries_plan.CORRIDOR_STATS_SQL),
+    (queries_plan.diversion_graph, queries_plan.DIVERSION_GRAPH_SQL),
+    (queries_plan.diversion_lookup, queries_plan.DIVERSION_LOOKUP_SQL),
+    (queries_plan.resolution_interval_calibration, queries_plan.RESOLUTION_INTERVAL_CALIBRATION_SQL),
     (queries_profile.value_shares, queries_profile.VALUE_SHARES_SQL),
     (queries_profile.column_null_profile, queries_profile.COLUMN_NULL_PROFILE_SQL),
     (queries_reports.prediction_vs_outcome, queries_reports.PREDICTION_VS_OUTCOME_SQL),
@@ -51,6 +54,8 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, (list, tuple)) or (hasattr(v, "ndim") and getattr(v, "ndim", 0) >= 1):
+        return tuple(_norm(x) for x in list(v))
     if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
         return None
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
