@@ -341,3 +341,30 @@ SELECT incident_id, event_cause, authenticated, resolution_minutes, p10, p50, p9
   resolution_minutes BETWEEN p10 AND p90 AS in_range, resolution_minutes / p50 AS ratio,
   CASE WHEN resolution_minutes BETWEEN p10 AND p90 THEN 'OK' WHEN resolution_minutes > p90 THEN 'HIGH' ELSE 'LOW' END AS flag
 FROM q"""
+
+_HAVERSINE_SQL = ("2 * 6371.0 * asin(sqrt(least(1.0, pow(sin((radians({b}) - radians({a})) / 2), 2) "
+                  "+ cos(radians({a})) * cos(radians({b})) * pow(sin((radians({d}) - radians({c})) / 2), 2))))")
+
+# Known junctions whose incident centroid lies within 2 km of each event's corridor point.
+JUNCTIONS_WITHIN_RADIUS_SQL = f"""WITH {_TRAIN_CUR_CTE},
+meta AS (SELECT corridor, avg(latitude) AS lat, avg(longitude) AS lng FROM tr GROUP BY corridor
+         UNION ALL SELECT corridor, 12.97, 77.59 FROM req),
+j AS (SELECT junction, avg(latitude) AS jlat, avg(longitude) AS jlng FROM current_incidents
+      WHERE junction <> 'unknown' AND latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY junction),
+p AS (SELECT e.plan_id, j.junction, {_HAVERSINE_SQL.format(a='m.lat', b='j.jlat', c='m.lng', d='j.jlng')} AS distance_km
+      FROM upcoming_events e JOIN meta m ON m.corridor = e.corridor CROSS JOIN j
+      WHERE m.lat IS NOT NULL AND m.lng IS NOT NULL)
+SELECT plan_id, junction, distance_km FROM p WHERE distance_km <= 2.0"""
+
+# Map layers: labelled incidents with severity radius, junction centroids and the bounding box.
+SEVERITY_MAP_POINTS_SQL = f"""WITH {LABELLED_CTE},
+inc AS (SELECT 'incident' AS layer, CAST(l.incident_id AS VARCHAR) AS key, c.latitude AS lat, c.longitude AS lng,
+          CASE l.severity WHEN 'LOW' THEN 500 WHEN 'MEDIUM' THEN 1000 ELSE 2000 END AS radius_m
+        FROM labels l JOIN current_incidents c USING (incident_id)
+        WHERE c.latitude IS NOT NULL AND c.longitude IS NOT NULL),
+jn AS (SELECT 'junction' AS layer, junction AS key, avg(latitude) AS lat, avg(longitude) AS lng,
+         CAST(NULL AS INTEGER) AS radius_m FROM current_incidents
+       WHERE junction <> 'unknown' AND latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY junction)
+SELECT * FROM inc UNION ALL SELECT * FROM jn
+UNION ALL SELECT 'bbox', 'min', min(lat), min(lng), CAST(NULL AS INTEGER) FROM inc HAVING COUNT(*) > 0
+UNION ALL SELECT 'bbox', 'max', max(lat), max(lng), CAST(NULL AS INTEGER) FROM inc HAVING COUNT(*) > 0"""

@@ -26,6 +26,8 @@ CASES = [
     (queries_plan.diversion_graph, queries_plan.DIVERSION_GRAPH_SQL),
     (queries_plan.diversion_lookup, queries_plan.DIVERSION_LOOKUP_SQL),
     (queries_plan.resolution_interval_calibration, queries_plan.RESOLUTION_INTERVAL_CALIBRATION_SQL),
+    (queries_plan.junctions_within_radius, queries_plan.JUNCTIONS_WITHIN_RADIUS_SQL),
+    (queries_plan.severity_map_points, queries_plan.SEVERITY_MAP_POINTS_SQL),
     (queries_profile.value_shares, queries_profile.VALUE_SHARES_SQL),
     (queries_profile.column_null_profile, queries_profile.COLUMN_NULL_PROFILE_SQL),
     (queries_reports.prediction_vs_outcome, queries_reports.PREDICTION_VS_OUTCOME_SQL),
@@ -65,18 +67,29 @@ def _norm(v):
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ("ts", ts.value)
-    if isinstance(v, float):
-        return round(v, 9)
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
 
 
+def _key(row):
+    return repr(tuple(round(x, 5) if isinstance(x, float) else x for x in row))
+
+
+def _close(x, y):
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
+
+
 def same_rows(a: pd.DataFrame, b: pd.DataFrame) -> bool:
+    """Equal as multisets of rows, floats equal within 1e-9."""
     assert list(a.columns) == list(b.columns), (list(a.columns), list(b.columns))
-    ra = sorted((tuple(_norm(x) for x in r) for r in a.itertuples(index=False)), key=repr)
-    rb = sorted((tuple(_norm(x) for x in r) for r in b.itertuples(index=False)), key=repr)
-    return ra == rb
+    ra = sorted((tuple(_norm(x) for x in r) for r in a.itertuples(index=False)), key=_key)
+    rb = sorted((tuple(_norm(x) for x in r) for r in b.itertuples(index=False)), key=_key)
+    return len(ra) == len(rb) and all(_close(x, y) for x, y in zip(ra, rb))
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
