@@ -368,3 +368,15 @@ jn AS (SELECT 'junction' AS layer, junction AS key, avg(latitude) AS lat, avg(lo
 SELECT * FROM inc UNION ALL SELECT * FROM jn
 UNION ALL SELECT 'bbox', 'min', min(lat), min(lng), CAST(NULL AS INTEGER) FROM inc HAVING COUNT(*) > 0
 UNION ALL SELECT 'bbox', 'max', max(lat), max(lng), CAST(NULL AS INTEGER) FROM inc HAVING COUNT(*) > 0"""
+
+# In-range share and geometric-mean ratio overall and by authentication, with the verdict.
+CALIBRATION_VERDICT_SQL = f"""WITH cal AS ({RESOLUTION_INTERVAL_CALIBRATION_SQL}),
+l AS (SELECT 'all' AS grp, in_range, ratio FROM cal
+      UNION ALL SELECT 'auth_' || CAST(authenticated AS VARCHAR), in_range, ratio FROM cal),
+a AS (SELECT grp, COUNT(*) AS n, avg(CASE WHEN in_range THEN 1.0 ELSE 0.0 END) AS in_range_share,
+        exp(avg(ln(ratio)) FILTER (WHERE ratio > 0)) AS geo_mean_ratio, quantile_cont(ratio, 0.5) AS median_ratio,
+        min(ratio) AS min_ratio, max(ratio) AS max_ratio FROM l GROUP BY grp)
+SELECT *, CASE WHEN geo_mean_ratio IS NULL THEN NULL WHEN geo_mean_ratio > 2 THEN 'UNDERESTIMATE'
+               WHEN geo_mean_ratio < 0.5 THEN 'OVERESTIMATE' WHEN geo_mean_ratio BETWEEN 0.7 AND 1.4 THEN 'GOOD'
+               ELSE 'MILD BIAS' END AS verdict
+FROM a"""

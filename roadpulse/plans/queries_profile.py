@@ -538,3 +538,13 @@ v AS (SELECT 'zone' AS dimension, zone AS value, 15 AS k FROM current_incidents
 c AS (SELECT dimension, value, max(k) AS k, COUNT(*) AS n FROM v WHERE value IS NOT NULL GROUP BY dimension, value),
 r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY dimension ORDER BY n DESC, value) AS rank FROM c)
 SELECT dimension, CAST(rank AS INTEGER) AS rank, value, n FROM r WHERE rank <= k"""
+
+# Distribution summary of resolution minutes (closed, else resolved, minus start; clipped to a day).
+RESOLUTION_DESCRIBE_SQL = f"""WITH {CURRENT_INCIDENTS_CTE},
+m AS (SELECT CASE WHEN closed_ts IS NOT NULL THEN (epoch_us(closed_ts) - epoch_us(start_ts)) / 60000000.0
+                 ELSE (epoch_us(resolved_ts) - epoch_us(start_ts)) / 60000000.0 END AS m FROM current_incidents),
+r AS (SELECT CASE WHEN m IS NOT NULL THEN least(greatest(m, 0), 1440) END AS x FROM m)
+SELECT COUNT(x) AS n, avg(x) AS mean, quantile_cont(x, 0.5) AS median,
+  CASE WHEN COUNT(x) >= 2 THEN stddev_samp(x) END AS std, quantile_cont(x, 0.25) AS p25,
+  quantile_cont(x, 0.75) AS p75, quantile_cont(x, 0.9) AS p90
+FROM r"""

@@ -28,6 +28,8 @@ CASES = [
     (queries_plan.resolution_interval_calibration, queries_plan.RESOLUTION_INTERVAL_CALIBRATION_SQL),
     (queries_plan.junctions_within_radius, queries_plan.JUNCTIONS_WITHIN_RADIUS_SQL),
     (queries_plan.severity_map_points, queries_plan.SEVERITY_MAP_POINTS_SQL),
+    (queries_plan.calibration_verdict, queries_plan.CALIBRATION_VERDICT_SQL),
+    (queries_profile.resolution_describe, queries_profile.RESOLUTION_DESCRIBE_SQL),
     (queries_profile.value_shares, queries_profile.VALUE_SHARES_SQL),
     (queries_profile.column_null_profile, queries_profile.COLUMN_NULL_PROFILE_SQL),
     (queries_reports.prediction_vs_outcome, queries_reports.PREDICTION_VS_OUTCOME_SQL),
