@@ -13,7 +13,10 @@ What keeps the work in line with the input:
   thousands of documents share thus propose few pairs.
 * In each list, every class is first compared only with the one whose values are
   the most common, which a group of edited copies resembles most.  Only classes
-  that stay apart after that are compared with the others of their lists.
+  that stay apart after that are listed once more, now under the rarest of all
+  their shingles, and compared with those of other components there.  At that
+  length a list can't miss a link, and loosely edited copies of one text, which
+  are no near-duplicates, have enough shingles of their own to stay out of it.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ from roadpulse.llm.tables import saved
 SKETCH_SIZE = 48
 #: Sets with a similarity of 0.8 share fewer than this part of a sketch with a chance below one in a million.
 SHARED_PART = 0.5
+#: Shingles whose frequency is known where the rarest are chosen; all others count as rarer.
+COMMON_SHINGLES = 200_000
 
 _SET = "set_a long, set_b long, n_shingles long"
 
@@ -77,28 +82,54 @@ def _listed(classes: DataFrame) -> DataFrame:
                           F.col("v.value").alias("value"), "node", "n_shingles", "weight")
 
 
-def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Those of ``pairs(a, b)`` whose whole shingle sets are similar enough."""
-    k = SKETCH_SIZE
-    side = classes.select("node", "set_a", "set_b", "n_shingles", "rep", "hashes")
-    a, b = (side.select(*[F.col(c).alias(f"{c}_{x}") for c in side.columns]) for x in "ab")
-    union = F.slice(F.sort_array(F.array_union("hashes_a", "hashes_b")), 1, k)
-    shared = F.size(F.array_intersect("hashes_a", F.array_intersect("hashes_b", "u")))
-    close = saved(
-        pairs.join(a, F.col("a") == F.col("node_a")).join(b, F.col("b") == F.col("node_b"))
-        .filter(F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent)
-        .withColumn("u", union).filter(shared >= F.size("u") * SHARED_PART)
-        .select("a", "b", "set_a_a", "set_b_a", "rep_a", "set_a_b", "set_b_b", "rep_b", "n_shingles_a", "n_shingles_b"), "close-pairs")
-    ids = close.select(F.col("rep_a").alias("id")).union(close.select("rep_b")).distinct()
-    whole = (_sets(docs.join(ids, "id", "left_semi"), shingle_words, None)
-             .groupBy("set_a", "set_b").agg(F.first("hashes").alias("hashes")))
-    one, two = (whole.select(F.col("set_a").alias(f"set_a_{x}"), F.col("set_b").alias(f"set_b_{x}"),
-                             F.col("hashes").alias(f"all_{x}")) for x in "ab")
-    both = F.size(F.array_intersect("all_a", "all_b"))
-    return (close.join(one, ["set_a_a", "set_b_a"]).join(two, ["set_a_b", "set_b_b"])
-            .withColumn("both", both)
-            .filter(F.col("both") * 100 >= (F.col("n_shingles_a") + F.col("n_shingles_b") - F.col("both")) * percent)
-            .select("a", "b"))
+def _whole_sets(docs: DataFrame, classes: DataFrame, shingle_words: int) -> DataFrame:
+    """``(node, hashes)`` with all shingles of ``classes(node, set_a, set_b, rep)``, read anew from their documents."""
+    found = _sets(docs.join(classes.select(F.col("rep").alias("id")).distinct(), "id", "left_semi"), shingle_words, None)
+    return (found.groupBy("set_a", "set_b").agg(F.first("hashes").alias("hashes"))
+            .join(classes.select("node", "set_a", "set_b"), ["set_a", "set_b"]).select("node", "hashes"))
+
+
+def _promising(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs(a, b)`` that may be similar by their sizes and the sketch of their union, with both sizes."""
+    a, b = (classes.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("hashes").alias(f"sketch_{x}")) for x in "ab")
+    union = F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, SKETCH_SIZE)
+    shared = F.size(F.array_intersect("sketch_a", F.array_intersect("sketch_b", "u")))
+    return (pairs.join(a, "a").join(b, "b")
+            .filter(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+            .withColumn("u", union).filter(shared >= F.size("u") * SHARED_PART).select("a", "b", "n_a", "n_b"))
+
+
+def _similar(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs(a, b, n_a, n_b)`` whose whole shingle sets are similar enough."""
+    a, b = (whole.select(F.col("node").alias(x), F.col("hashes").alias(f"all_{x}")) for x in "ab")
+    both = F.col("both")
+    return (pairs.join(a, "a").join(b, "b").withColumn("both", F.size(F.array_intersect("all_a", "all_b")))
+            .filter(both * 100 >= (F.col("n_a") + F.col("n_b") - both) * percent).select("a", "b"))
+
+
+def _rarest(whole: DataFrame, percent: int) -> DataFrame:
+    """``(value, node, after)``: each class under so many of its rarest shingles that two similar ones must share one.
+
+    ``after`` counts the class's shingles from this one on, in the common order.
+    """
+    common = (whole.select(F.explode("hashes").alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n")).filter("n > 2")
+              .orderBy(F.desc("n"), "value").limit(COMMON_SHINGLES).toArrow().sort_by("value"))
+    known = whole.sparkSession.sparkContext.broadcast(tuple(common.column(c).to_numpy() for c in ("value", "n")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, counts = known.value
+        for batch in batches:
+            for node, own in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                own = own.values.to_numpy()
+                n = np.zeros(len(own), np.int64)
+                if len(values):
+                    at = np.minimum(np.searchsorted(values, own), len(values) - 1)
+                    n = np.where(values[at] == own, counts[at], 0)
+                chosen = own[np.lexsort((own, n))[:len(own) * (100 - percent) // 100 + 1]]
+                yield pa.RecordBatch.from_arrays([pa.array(chosen), pa.array(np.full(len(chosen), node)), pa.array(len(own) - np.arange(len(chosen)))],
+                                                 names=["value", "node", "after"])
+
+    return whole.select("node", "hashes").mapInArrow(run, "value long, node long, after long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -126,23 +157,29 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     heads = listed.groupBy("value").agg(F.max(F.struct("weight", "node")).alias("head"), F.count("node").alias("n"))
     first = (listed.join(heads.filter("n > 1"), "value").filter("node <> head.node")
              .select(F.least("node", "head.node").alias("a"), F.greatest("node", "head.node").alias("b")).distinct())
-    links = saved(_similar(first, named, docs, shingle_words, percent), "links")
-
-    # Lists whose classes aren't all in one component yet: those outside the list's largest one meet all others.
-    parts = connected_components(links)
-    placed = (listed.join(parts, "node", "left")
-              .select("value", "node", "n_shingles", F.coalesce("component", "node").alias("part")))
+    close = saved(_promising(first, named, percent), "close-pairs")
+    nodes = close.select(F.col("a").alias("node")).union(close.select("b")).distinct()
+    links = saved(_similar(close, _whole_sets(docs, named.join(nodes, "node"), shingle_words), percent), "links")
+
+    # Lists whose classes aren't all in one component yet.
+    parts = saved(connected_components(links), "components")
+    placed = listed.join(parts, "node", "left").select("value", "node", F.coalesce("component", "node").alias("part"))
+    split = placed.groupBy("value").agg(F.min("part").alias("a"), F.max("part").alias("b")).filter("a <> b").select("value")
+    apart = placed.join(split, "value").select("node").distinct()
+    whole = saved(_whole_sets(docs, named.join(apart, "node"), shingle_words), "whole-sets")
+    placed = saved(_rarest(whole, percent).join(parts, "node", "left").join(named.select("node", "n_shingles"), "node")
+                   .select("value", "node", "n_shingles", "after", F.coalesce("component", "node").alias("part")), "rare-lists")
     largest = (placed.groupBy("value", "part").agg(F.count("node").alias("n"))
                .groupBy("value").agg(F.max(F.struct("n", "part")).alias("most"), F.count("part").alias("parts"))
                .filter("parts > 1").select("value", F.col("most.part").alias("most")))
-    open_lists = saved(placed.join(largest, "value"), "open-lists")
-    few = open_lists.filter("part <> most").select("value", *[F.col(c).alias(f"{c}_x") for c in ("node", "n_shingles", "part")])
-    rest = (few.join(open_lists, "value")
+    mixed = placed.join(largest, "value")
+    few = mixed.filter("part <> most").select("value", *[F.col(c).alias(f"{c}_x") for c in ("node", "n_shingles", "after", "part")])
+    # From the first value that two sets share, both must go on for as long as similar sets of their sizes overlap.
+    rest = (few.join(mixed, "value")
             .filter((F.col("part") != F.col("part_x"))
-                    & (F.least("n_shingles", "n_shingles_x") * 100 >= F.greatest("n_shingles", "n_shingles_x") * percent))
-            .select(F.least("node", "node_x").alias("a"), F.greatest("node", "node_x").alias("b")).distinct()
-            .join(first, ["a", "b"], "left_anti"))
-    links = links.union(_similar(rest, named, docs, shingle_words, percent))
+                    & (F.least("after", "after_x") * (100 + percent) >= (F.col("n_shingles") + F.col("n_shingles_x")) * percent))
+            .select(F.least("node", "node_x").alias("a"), F.greatest("node", "node_x").alias("b")).distinct())
+    links = links.union(_similar(_promising(rest, named, percent), whole, percent))
 
     parts = saved(connected_components(links).join(named.select("node", "rep"), "node"), "components")
     smallest = parts.groupBy("component").agg(F.min("rep").alias("component_id"))
