@@ -18,6 +18,8 @@ from roadpulse.llm.token_values import sum_values, token_counts
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 #: White space before a blank: only there does a pre-token reach across a blank.
 _RUN = re.compile(_SPACE + " ")
+_PAIR = re.compile(_SPACE + _SPACE)
+_MARKS = frozenset(".,;:!?")
 _CHUNK = re.compile(f"{_SPACE}*{_OTHER}+|{_SPACE}+")
 
 
@@ -59,6 +61,18 @@ class PreTokens:
         text = chunk.decode()
         if self.special and self.special.fullmatch(text):
             return [chunk]
+        if "\n" in text and not _PAIR.search(text):  # a single line end is a pre-token
+            first, *rest = text.split("\n")
+            return self._split(first) + [x for part in rest for x in (b"\n", *self._split(part))]
+        return self._split(text)
+
+    def _split(self, text: str) -> list[bytes]:
+        """The plain cases, a word with or without a blank before and a mark behind it, need no call of the tokenizer."""
+        word = text[1:] if text[:1] == " " else text
+        if word.isalpha():
+            return [text.encode()]
+        if word[-1:] in _MARKS and word[:-1].isalpha():
+            return [text[:-1].encode(), word[-1:].encode()]
         return [text[a:b].encode() for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
 

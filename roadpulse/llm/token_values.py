@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Iterator
 from typing import Protocol
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,38 +67,41 @@ def sum_values(docs: DataFrame, splitter: Splitter, values: DataFrame, names: li
     top = values.orderBy(F.desc("n"), "token").limit(frequent).select("token", *names).toArrow()
     table = dict(zip(top.column(0).to_pylist(), zip(*(top.column(c).to_pylist() for c in names), strict=True), strict=True))
     known = docs.sparkSession.sparkContext.broadcast(table)
-    zero = (0,) * len(names)
     kinds = [values.schema[c].dataType.simpleString() for c in names]
     arrow = [pa.int64() if k == "bigint" else pa.float64() for k in kinds]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache: dict[bytes, tuple] = {}  # chunk: sums of its known tokens, and its other tokens
-
-        def of(chunk: bytes) -> tuple:
-            have = [(t, known.value.get(t)) for t in splitter.tokens(chunk)]
-            sums = tuple(map(sum, zip(zero, *(v for _, v in have if v is not None), strict=True)))
-            return sums, [t for t, v in have if v is None]
-
+        place: dict[bytes, int] = {}  # of a chunk: the row of its known tokens' sums
+        table = np.zeros((_MEMORY, len(names)))
+        unknown: dict[int, list[bytes]] = {}  # its other tokens
         for batch in batches:
             sizes, sums, rest = [], [], []
             for text in batch.column(2):
                 text = text.as_py() or ""
-                total, other = list(zero), Counter()
-                for chunk, k in Counter(splitter.chunks(text)).items():
-                    if (found := cache.get(chunk)) is None:
-                        if len(cache) > _MEMORY:
-                            cache.clear()
-                        found = cache[chunk] = of(chunk)
-                    for i, v in enumerate(found[0]):
-                        total[i] += v * k
-                    for t in found[1]:
-                        other[t] += k
+                chunks = Counter(splitter.chunks(text))
+                if len(place) + len(chunks) > len(table):
+                    place.clear()
+                    unknown.clear()
+                    table = np.zeros((max(_MEMORY, len(chunks)), len(names)))
+                for chunk in chunks.keys() - place.keys():
+                    i = place[chunk] = len(place)
+                    for token in splitter.tokens(chunk):
+                        if (found := known.value.get(token)) is None:
+                            unknown.setdefault(i, []).append(token)
+                        else:
+                            table[i] += found
+                at = np.fromiter(map(place.__getitem__, chunks), np.int64, len(chunks))
+                k = np.fromiter(chunks.values(), np.int64, len(chunks))
+                other = Counter()
+                for i, n in zip(at.tolist(), k.tolist(), strict=True):
+                    for token in unknown.get(i, ()):
+                        other[token] += n
                 sizes.append(len(text.encode()))
-                sums.append(total)
-                rest.append([{"token": t, "k": k} for t, k in other.items()])
+                sums.append(k @ table[at])
+                rest.append([{"token": t, "k": n} for t, n in other.items()])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()),
-                 *(pa.array([x[i] for x in sums], kind) for i, kind in enumerate(arrow)),
+                 *(pa.array([x[i] for x in sums], pa.float64()).cast(kind) for i, kind in enumerate(arrow)),
                  pa.array(rest, pa.list_(pa.struct([("token", pa.binary()), ("k", pa.int64())])))],
                 names=["row", "id", "n_bytes", *names, "rest"])
 

@@ -35,6 +35,10 @@ def _first_rule(rules: dict[str, str], value: dict[str, str]) -> Column:
     return found
 
 
+def _marked(grams: str, mark: str) -> Column:
+    return F.transform(grams, lambda x: F.concat(F.lit(f"{mark} "), x))
+
+
 def _grams(df: DataFrame) -> DataFrame:
     """Adds ``grams``: runs of 3 to 5 characters of the host and of the path, marked by which of them they are from."""
     made = []
@@ -43,7 +47,7 @@ def _grams(df: DataFrame) -> DataFrame:
         df = df.withColumn(f"{part}_letters", letters)
         for n in _GRAMS:
             df = NGram(n=n, inputCol=f"{part}_letters", outputCol=f"{part}_{n}").transform(df)
-            made.append(F.transform(f"{part}_{n}", lambda x, p=part: F.concat(F.lit(f"{p} "), x)))
+            made.append(_marked(f"{part}_{n}", part))
     return df.withColumn("grams", F.concat(*made)).drop(*(f"{p}_{x}" for p in ("host", "path") for x in ("letters", *_GRAMS)))
 
 
