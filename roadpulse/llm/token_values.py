@@ -83,7 +83,7 @@ def sum_values(docs: DataFrame, splitter: Splitter, values: DataFrame, names: li
                     place.clear()
                     unknown.clear()
                     table = np.zeros((max(_MEMORY, len(chunks)), len(names)))
-                for chunk in chunks.keys() - place.keys():
+                for chunk in [c for c in chunks if c not in place]:
                     i = place[chunk] = len(place)
                     for token in splitter.tokens(chunk):
                         if (found := known.value.get(token)) is None:
