@@ -91,12 +91,12 @@ def md5_hex(c) -> Column:
 
 
 def haversine_km(lat1, lng1, lat2, lng2) -> Column:
-    """Great-circle distance in km on a sphere of radius 6371 km."""
+    """Great-circle distance in km on a sphere of radius 6371 km; null if a coordinate is."""
     p1, p2 = F.radians(_c(lat1)), F.radians(_c(lat2))
     dphi = p2 - p1
     dlmb = F.radians(_c(lng2)) - F.radians(_c(lng1))
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.when(a > 1.0, 1.0).otherwise(a)))
 
 
 def null_if_zero_or_nan(c) -> Column:

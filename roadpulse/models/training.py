@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import Evaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,17 +35,30 @@ def balanced_weights(df: DataFrame, label: str = "label") -> DataFrame:
     return df.join(F.broadcast(w), label)
 
 
+# Features with many values, and bins for all others: memory and time of a tree level don't grow with the data.
+WIDE = ["corridor", "zone", "police_station", "junction"]
+MAX_BINS = 64
+
+
 def feature_stages(cat_cols=CATEGORICAL, num_cols=NUMERIC, with_stats: bool = True):
-    """Corridor statistics, category indexers and the feature assembler."""
+    """Corridor statistics, category indexers and the feature assembler.
+
+    Wide categories enter as numbers, their values ordered by frequency.
+    """
     stages = [CorridorStats()] if with_stats else []
-    stages.append(StringIndexer(inputCols=list(cat_cols), outputCols=[f"{c}_idx" for c in cat_cols],
-                                handleInvalid="keep", stringOrderType="alphabetAsc"))
-    cols = [f"{c}_idx" for c in cat_cols] + list(num_cols) + (STATS if with_stats else [])
+    wide = [c for c in cat_cols if c in WIDE]
+    for group, order in (([c for c in cat_cols if c not in WIDE], "alphabetAsc"), (wide, "frequencyDesc")):
+        if group:
+            stages.append(StringIndexer(inputCols=group, outputCols=[f"{c}_idx" for c in group],
+                                        handleInvalid="keep", stringOrderType=order))
+    if wide:  # the sum has no list of categories attached
+        stages.append(SQLTransformer(statement="SELECT *, " + ", ".join(f"{c}_idx + 0D AS {c}_order" for c in wide) + " FROM __THIS__"))
+    cols = [f"{c}_order" if c in WIDE else f"{c}_idx" for c in cat_cols] + list(num_cols) + (STATS if with_stats else [])
     stages.append(VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep"))
     return stages
 
 
-def forest(params: dict | None = None, max_bins: int = 256, weighted: bool = True, label: str = "label"):
+def forest(params: dict | None = None, max_bins: int = MAX_BINS, weighted: bool = True, label: str = "label"):
     p = dict(SEVERITY_PARAMS)
     p.update(params or {})
     rf = RandomForestClassifier(labelCol=label, featuresCol="features", maxBins=max_bins, seed=42, **p)
@@ -54,13 +67,7 @@ def forest(params: dict | None = None, max_bins: int = 256, weighted: bool = Tru
     return rf
 
 
-def max_bins_for(df: DataFrame, cat_cols=CATEGORICAL) -> int:
-    """Enough bins for the widest categorical (plus the unseen slot)."""
-    row = df.agg(*[F.count_distinct(c).alias(c) for c in cat_cols]).first()
-    return max(32, max(row[c] or 0 for c in cat_cols) + 2)
-
-
-def severity_pipeline(params=None, max_bins=256, cat_cols=CATEGORICAL, num_cols=NUMERIC, with_stats=True) -> Pipeline:
+def severity_pipeline(params=None, max_bins=MAX_BINS, cat_cols=CATEGORICAL, num_cols=NUMERIC, with_stats=True) -> Pipeline:
     return Pipeline(stages=feature_stages(cat_cols, num_cols, with_stats) + [forest(params, max_bins)])
 
 

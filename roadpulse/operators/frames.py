@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadpulse.session import work_path
+
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row of ``df``.
@@ -28,35 +32,42 @@ def attach_group_scalars(df: DataFrame, per_group: DataFrame, keys: list[str]) -
     return df.join(per_group, keys, "left")
 
 
+def _stored_ranges(df: DataFrame, order: list, n_ranges: int | None) -> DataFrame:
+    """``df`` in sorted ranges of ``order``, with each row's range number in ``_rng``, written once and read back.
+
+    Spark chooses range limits from a sample, anew for every plan.  Steps that
+    must agree on the ranges therefore share this table.
+    """
+    n = n_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    path = work_path(df.sparkSession, f"ranges-{uuid.uuid4().hex}")
+    df.repartitionByRange(n, *order).withColumn("_rng", F.spark_partition_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def positions(df: DataFrame, part_cols: list[str], order_cols: list, name: str = "pos",
               n_ranges: int | None = None) -> DataFrame:
     """Exact 0-based position of each row inside its group, under the given order.
 
     A window partitioned by a low-cardinality group (three severity classes, a
     dozen causes) would put each group into one task.  Instead rows are
-    range-partitioned on (group, order) and sorted inside each range; a row's
-    position is its index inside the range plus the number of rows of its
-    group in earlier ranges, taken from a small table of per-range counts.
-    A hot group is thus spread over many ranges.
+    range-partitioned on (group, order); a row's position is its number inside
+    the range plus the number of rows of its group in earlier ranges, taken
+    from a small table of per-range counts.  A hot group is thus spread over
+    many ranges.
     """
-    spark = df.sparkSession
-    n = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    keys = [F.col(c) for c in part_cols]
-    ranged = (df.repartitionByRange(n, *keys, *order_exprs)
-              .sortWithinPartitions(*keys, *order_exprs)
-              .withColumn("_rng", F.spark_partition_id())
-              .withColumn("_mono", F.monotonically_increasing_id()))
-    per_range = ranged.groupBy("_rng", *part_cols).agg(
-        F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    offsets = per_range.select(
-        "_rng", *part_cols, "_first",
-        F.coalesce(F.sum("_n").over(Window.partitionBy(*part_cols).orderBy("_rng")
-                                    .rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_off"))
-    return (ranged.join(offsets, ["_rng", *part_cols])
-            .withColumn(name, (F.col("_mono") - F.col("_first") + F.col("_off")).cast("long"))
-            .drop("_rng", "_mono", "_first", "_off"))
+    order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    ranged = _stored_ranges(df, [*map(F.col, part_cols), *order], n_ranges)
+    earlier = Window.partitionBy(*part_cols).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_rng", *part_cols).agg(F.count(F.lit(1)).alias("_n"))
+               .select(F.col("_rng").alias("_r"), *[F.col(c).alias(f"_p_{c}") for c in part_cols],
+                       F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off")))
+    same = F.col("_rng") == F.col("_r")
+    for c in part_cols:
+        same = same & F.col(c).eqNullSafe(F.col(f"_p_{c}"))
+    own = F.row_number().over(Window.partitionBy("_rng", *part_cols).orderBy(*order))
+    return (ranged.withColumn("_own", own).join(offsets, same)
+            .withColumn(name, (F.col("_own") - 1 + F.col("_off")).cast("long"))
+            .drop("_rng", "_r", "_own", "_off", *[f"_p_{c}" for c in part_cols]))
 
 
 def exact_quantiles(df: DataFrame, value: str, by: list[str], qs: dict[str, float]) -> DataFrame:
@@ -105,11 +116,8 @@ def running_totals(df: DataFrame, part_cols: list[str], order_cols: list, sums:
     running sums and adds the totals of the group's earlier ranges, so even a
     single global group (ROC curves, rank sums) is spread over many tasks.
     """
-    spark = df.sparkSession
-    n = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    ranged = (df.repartitionByRange(n, *[F.col(c) for c in part_cols], *order_exprs)
-              .withColumn("_rng", F.spark_partition_id()))
+    ranged = _stored_ranges(df, [*map(F.col, part_cols), *order_exprs], n_ranges)
     w = (Window.partitionBy("_rng", *part_cols).orderBy(*order_exprs)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.select("*", *[F.sum(c).over(w).alias(f"_l_{c}") for c in sums])

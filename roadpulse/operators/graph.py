@@ -86,7 +86,7 @@ def min_edge_lengths(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src", "dst").agg(F.min("length_m").alias("w"))
 
 
-def shortest_paths(weights: DataFrame, sources: DataFrame, max_rounds: int = 100_000,
+def shortest_paths(weights: DataFrame, sources: DataFrame,
                    penalties: DataFrame | None = None) -> DataFrame:
     """Single-source shortest distances for many queries at once (frontier Bellman-Ford).
 
@@ -97,7 +97,7 @@ def shortest_paths(weights: DataFrame, sources: DataFrame, max_rounds: int = 100
     dist = _cut(sources.select("qid", "node", F.lit(0.0).alias("dist"), F.lit(None).cast("long").alias("parent")))
     frontier = dist
     rounds = 0
-    for _ in range(max_rounds):
+    while True:
         step = frontier.join(weights, frontier["node"] == weights["src"]).select(
             "qid", F.col("src"), F.col("dst").alias("node"), (F.col("dist") + F.col("w")).alias("nd"), "w")
         if penalties is not None:

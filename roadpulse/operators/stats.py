@@ -68,7 +68,7 @@ def mann_whitney_columns(n0: Column, n1: Column, r0: Column, ties: Column) -> di
     """u (of group 0), tie-corrected sigma, two-sided z with continuity correction."""
     n = n0 + n1
     u = r0 - n0 * (n0 + 1) / 2
-    sigma = F.sqrt(n0 * n1 / 12 * ((n + 1) - ties / (n * (n - 1))))
+    sigma = F.sqrt(n0 * n1 / 12 * ((n + 1) - ties / F.when(n > 1, n * (n - 1))))
     ok = (n0 > 0) & (n1 > 0)
     z = (F.greatest(u, n0 * n1 - u) - n0 * n1 / 2 - 0.5) / sigma
     return {"u": F.when(ok, u), "sigma": F.when(ok, sigma), "z": F.when(ok & (sigma > 0), z)}

@@ -32,11 +32,12 @@ def topics(texts: DataFrame, k: int = 6, vocab: int = 300, min_df: int = 2, dims
         NGram(n=2, inputCol="clean", outputCol="pairs"),
     ]).fit(nonempty)
     terms = prep.transform(nonempty).withColumn("terms", F.concat("clean", "pairs"))
+    counter = CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=vocab, minDF=float(min_df)).fit(terms)
     model = Pipeline(stages=[
-        CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=vocab, minDF=float(min_df)),
+        counter,
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="unit", p=2.0),
-        PCA(k=min(dims, vocab), inputCol="unit", outputCol="reduced"),
+        PCA(k=min(dims, len(counter.vocabulary)), inputCol="unit", outputCol="reduced"),
         KMeans(k=k, seed=seed, featuresCol="reduced", predictionCol="topic"),
     ]).fit(terms)
     scored = model.transform(terms).select("incident_id", "topic", vector_to_array("unit").alias("w")).cache()

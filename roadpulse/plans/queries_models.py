@@ -7,16 +7,18 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.columns import md5_bucket
 from roadpulse.models import training as T
 from roadpulse.models.features import (
-    CATEGORICAL, FEATURE_DISPLAY, NUMERIC, STATS, CorridorStats, severity_label,
+    CATEGORICAL, NUMERIC, STATS, CorridorStats, severity_label,
 )
 from roadpulse.operators import impact, metrics
 from roadpulse.plans.catalog import catalog
@@ -27,15 +29,11 @@ def _train(cat) -> DataFrame:
     return cat.model_features().filter(F.col("split") == "train")
 
 
-def _max_bins(cat) -> int:
-    return cat.memo("max_bins", lambda: T.max_bins_for(cat.model_features()))
-
-
 def severity_model(cat):
     """The fitted severity pipeline (corridor stats, indexers, assembler, forest)."""
     def build():
         train = T.balanced_weights(_train(cat))
-        return T.severity_pipeline(max_bins=_max_bins(cat)).fit(train)
+        return T.severity_pipeline(max_bins=T.MAX_BINS).fit(train)
     return cat.memo("severity_model", build)
 
 
@@ -79,35 +77,33 @@ def severity_explanations(spark: SparkSession, base: str, top: int = 5) -> DataF
     tr = prep.transform(stats.transform(train))
     lr = LogisticRegression(featuresCol="lr_features", labelCol="label", family="multinomial",
                             regParam=0.01, elasticNetParam=0.0, maxIter=100, standardization=True).fit(tr)
-    coef = lr.coefficientMatrix.toArray()
-    # Slot ranges of each feature inside the assembled vector.
-    idx_model = prep.stages[0]
-    sizes = [len(lbls) + 1 for lbls in idx_model.labelsArray] + [1] * (len(NUMERIC) + len(STATS))
+    # Each feature's slots in the assembled vector, as the encoder declares them.
     names = CATEGORICAL + NUMERIC + STATS
-    means = tr.select(vector_to_array("lr_features").alias("v")).agg(
-        F.array(*[F.avg(F.col("v")[j]) for j in range(sum(sizes))]).alias("m")).first()["m"]
+    sizes = [tr.schema[f"{c}_oh"].metadata["ml_attr"]["num_attrs"] for c in CATEGORICAL] + [1] * len(NUMERIC + STATS)
+    means = tr.agg(Summarizer.mean(F.col("lr_features")).alias("m")).first()["m"].toArray()
+    coef = lr.coefficientMatrix.toArray()
     rows = cat.model_features().filter(F.col("split").isin("val", "test"))
     pred = T.class_probabilities(severity_model(cat).transform(rows)).select(
-        "incident_id", *CATEGORICAL, *NUMERIC, "authenticated", "label", F.col("prediction").alias("k"))
-    x = prep.transform(stats.transform(pred)).select("incident_id", "k", vector_to_array("lr_features").alias("v"))
-    # contribution_j = coef[predicted class, j] * (x_j - mean_j), summed over each feature's slots.
-    coefs = F.array(*[F.array(*[F.lit(float(v)) for v in row]) for row in coef])
-    centered = F.zip_with("v", F.array(*[F.lit(float(m)) for m in means]), lambda a, b: a - b)
-    slot = F.zip_with(F.element_at(coefs, F.col("k").cast("int") + 1), centered, lambda a, b: a * b)
-    x = x.select("incident_id", slot.alias("cv"))
-    contribs = []
-    start = 0
-    for name, size in zip(names, sizes):
+        "incident_id", "severity", *CATEGORICAL, *NUMERIC, "authenticated", "label", F.col("prediction").alias("k"))
+    x = prep.transform(stats.transform(pred))
+    for k, row in enumerate(coef):
+        x = ElementwiseProduct(scalingVec=Vectors.dense(row), inputCol="lr_features", outputCol=f"c{k}").transform(x)
+    of_class = F.when(F.col("k") == 0, vector_to_array("c0")).when(F.col("k") == 1, vector_to_array("c1")).otherwise(vector_to_array("c2"))
+    x = x.select("incident_id", "k", of_class.alias("cv"))
+    # contribution of a feature = sum of coef[predicted class] * (x - mean) over its slots
+    contribs, start = [], 0
+    for name, size in zip(names, sizes, strict=True):
+        usual = [float(row[start:start + size] @ means[start:start + size]) for row in coef]
         total = F.aggregate(F.slice("cv", start + 1, size), F.lit(0.0), lambda acc, y: acc + y)
-        contribs.append(F.struct(F.lit(name).alias("feature"), total.alias("contribution")))
+        contribs.append(F.struct(F.lit(name).alias("feature"), (
+            total - F.when(F.col("k") == 0, usual[0]).when(F.col("k") == 1, usual[1]).otherwise(usual[-1])).alias("contribution")))
         start += size
     long = x.select("incident_id", F.explode(F.array(*contribs)).alias("c")).select("incident_id", "c.*")
     tot = long.groupBy("incident_id").agg(F.sum(F.abs("contribution")).alias("_tot"))
-    disp = F.create_map(*[x for k, v in FEATURE_DISPLAY.items() for x in (F.lit(k), F.lit(v))])
-    fallback = F.initcap(F.regexp_replace("feature", "_", " "))
+    display = F.initcap(F.regexp_replace("feature", "_", " "))
     w = Window.partitionBy("incident_id").orderBy(F.desc(F.abs("contribution")), "feature")
     out = long.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= top).join(tot, "incident_id")
-    return out.select("incident_id", "rank", "feature", F.coalesce(disp[F.col("feature")], fallback).alias("display"),
+    return out.select("incident_id", "rank", "feature", display.alias("display"),
                       "contribution", F.when(F.col("contribution") > 0, "up").otherwise("down").alias("direction"),
                       F.when(F.col("_tot") > 0, F.round(100 * F.abs("contribution") / F.col("_tot"), 1))
                       .otherwise(0.0).alias("pct"),
@@ -128,7 +124,7 @@ def risk_models_fitted(cat):
         models = {}
         for target in ["congested", "law_order"]:
             d = T.balanced_weights(fit.withColumn("label", F.col(target).cast("double")))
-            pipe = Pipeline(stages=T.feature_stages(with_stats=False) + [T.forest(max_bins=_max_bins(cat))])
+            pipe = Pipeline(stages=T.feature_stages(with_stats=False) + [T.forest(max_bins=T.MAX_BINS)])
             models[target] = pipe.fit(d)
         return hold, models
     return cat.memo("risk_models", build)
@@ -174,7 +170,7 @@ def duration_fitted(cat):
                 .withColumn("label", dmap[F.col("duration_label")])
                 .withColumn("y", F.log1p("duration_h")))
         fit, hold = rows.filter(~_holdout("duration")).cache(), rows.filter(_holdout("duration")).cache()
-        bins = _max_bins(cat)
+        bins = T.MAX_BINS
         candidates = {
             "A": (Pipeline(stages=T.feature_stages() + [T.forest(max_bins=bins)]), T.balanced_weights(fit)),
             "B": (Pipeline(stages=T.feature_stages() + [GBTRegressor(labelCol="y", maxIter=30, maxDepth=5,
@@ -295,7 +291,7 @@ def tune_severity_model(spark: SparkSession, base: str, n_trials: int = 75, seed
     cat = catalog(spark, base)
     folds = cat._materialize("folds", lambda: _folds(cat))
     data = T.balanced_weights(_train(cat)).join(folds.select("incident_id", "fold"), "incident_id")
-    bins = _max_bins(cat)
+    bins = T.MAX_BINS
     prepared = []
     for f in range(k):
         fit = data.filter(F.col("fold") != f)
@@ -337,7 +333,7 @@ def impact_window_sweep(spark: SparkSession, base: str) -> DataFrame:
     cat = catalog(spark, base)
     sweep = cat._materialize("window_count_sweep", lambda: window_count_sweep(spark, base))
     feats = _train(cat).drop("severity", "label", "window_count")
-    bins = _max_bins(cat)
+    bins = T.MAX_BINS
 
     def score(spec):
         post_h, deg = spec
@@ -374,7 +370,7 @@ def compare_model_variants(spark: SparkSession, base: str) -> DataFrame:
     train = T.balanced_weights(_train(cat)).cache()
     test = cat.model_features().filter(F.col("split") == "test").cache()
     folds = cat._materialize("folds", lambda: _folds(cat))
-    bins = _max_bins(cat)
+    bins = T.MAX_BINS
 
     def variant(spec):
         name, cats, nums, stats, params = spec

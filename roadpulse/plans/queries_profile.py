@@ -11,7 +11,7 @@ from roadpulse.functions.text import (
 )
 from roadpulse.operators import profile, stats
 from roadpulse.operators.enrich import DAY_NAMES, MONTH_NAMES, normalized_text
-from roadpulse.operators.frames import attach_scalars, exact_quantiles, positions
+from roadpulse.operators.frames import attach_scalars, exact_quantiles
 from roadpulse.plans.catalog import catalog
 from roadpulse.plans.queries_core import CURRENT_INCIDENTS_CTE
 from roadpulse.sources.tables import INCIDENT_LOG_SCHEMA
@@ -285,8 +285,9 @@ def cause_sample(spark: SparkSession, base: str, per_cause: int = 3, total: int
     """A reproducible varied sample: at most 3 pool incidents per cause, 15 in all."""
     pool = _calibration_pool(spark, base).select("incident_id", "event_cause", "resolution_minutes",
                                                  md5_hex(F.col("incident_id")).alias("_h"))
-    pos = positions(pool, ["event_cause"], ["_h", "incident_id"], "_p")
-    kept = pos.filter(F.col("_p") < per_cause)
+    # Spark keeps the first rows of each cause before the shuffle.
+    first = F.row_number().over(Window.partitionBy("event_cause").orderBy("_h", "incident_id"))
+    kept = pool.withColumn("_p", first).filter(F.col("_p") <= per_cause).drop("_p")
     return (profile.ranked(kept, ["event_cause", "_h", "incident_id"], total, name="position")
             .select("position", "incident_id", "event_cause", "resolution_minutes"))
 
@@ -315,7 +316,7 @@ def auth_resolution_effect(spark: SparkSession, base: str) -> DataFrame:
     rs = stats.rank_sum_table(rows, "resolution_minutes", "authenticated")
     mw = stats.mann_whitney_columns(F.col("n0"), F.col("n1"), F.col("r0"), F.col("ties"))
     test = rs.select(mw["u"].alias("u"), mw["z"].alias("z"))
-    test = test.withColumn("p_two_sided", F.least(F.lit(1.0), 2 * (1 - stats.normal_cdf("z"))))
+    test = test.withColumn("p_two_sided", F.when(F.col("z").isNotNull(), F.least(F.lit(1.0), 2 * (1 - stats.normal_cdf("z")))))
     out = attach_scalars(per.join(means, "authenticated"), test)
     return out.select(F.col("authenticated").cast("int"), F.col("n").cast("long"), "median_minutes",
                       "mean_minutes", "u", "z", "p_two_sided")
@@ -351,7 +352,9 @@ def severity_rule_audit(spark: SparkSession, base: str) -> DataFrame:
     rs = stats.rank_sum_table(res, "resolution_minutes", "g")
     mw = stats.mann_whitney_columns(F.col("n0"), F.col("n1"), F.col("r0"), F.col("ties"))
     t = rs.select("n0", "n1", mw["u"].alias("u"), mw["sigma"].alias("sigma"))
-    t = t.withColumn("p_less", stats.normal_cdf((F.col("u") - F.col("n0") * F.col("n1") / 2 + 0.5) / F.col("sigma")))
+    t = t.withColumn("p_less", F.when(
+        F.col("sigma") > 0, stats.normal_cdf((F.col("u") - F.col("n0") * F.col("n1") / 2 + 0.5)
+                                             / F.when(F.col("sigma") > 0, F.col("sigma")))))
     tests = t.select(F.explode(F.array(
         F.struct(F.lit("u").alias("metric"), F.col("u").alias("value")),
         F.struct(F.lit("p_less").alias("metric"), F.col("p_less").alias("value")),

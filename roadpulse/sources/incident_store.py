@@ -9,6 +9,7 @@ over version order, so re-applying a batch changes nothing.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +25,18 @@ class IncidentStore:
         return f"{self.root}/_commits"
 
     def latest_version(self) -> int | None:
+        """The highest committed version; None only if nothing was ever committed.
+
+        Any other failure to read is raised: taken for an empty store, it would
+        let the next merge start from nothing.
+        """
         try:
-            row = self.spark.read.parquet(self._commits()).agg(F.max("version").alias("v")).first()
-        except Exception:
-            return None
-        return row["v"]
+            commits = self.spark.read.schema("version int").parquet(self._commits())
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        return commits.agg(F.max("version").alias("v")).first()["v"]
 
     def _dir(self, v: int) -> str:
         return f"{self.root}/v{v:08d}"

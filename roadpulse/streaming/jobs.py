@@ -66,22 +66,31 @@ def _flush_open(spark, sink: str, source_batch: DataFrame, watermark, build_batc
 
 
 def hourly_volumes_batch(raw: DataFrame) -> DataFrame:
-    rows = _valid_starts(raw).withColumn("window_start", F.date_trunc("hour", "start_ts"))
-    return (rows.groupBy("corridor", "window_start").agg(F.count_distinct("incident_id").alias("n"))
-            .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
-            .select("corridor", "window_start", "window_end", "n"))
+    # Windows are aligned to the epoch, so they are UTC hours in every session time zone.
+    return (_valid_starts(raw).groupBy("corridor", F.window("start_ts", "1 hour").alias("w"))
+            .agg(F.count_distinct("incident_id").alias("n")).select("corridor", *_limits(), "n"))
+
+
+def _limits() -> list:
+    return [F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")]
+
+
+def _window_counts(rows: DataFrame, watermark: str, length: str, slide: str | None = None) -> DataFrame:
+    """Distinct incidents per corridor and window of a stream.
+
+    The watermark follows the incidents' start times, so a row counts as long as
+    its window is open.
+    """
+    return (rows.withWatermark("start_ts", watermark)
+            .select("corridor", "incident_id", F.window("start_ts", length, slide).alias("w"))
+            .dropDuplicates(["corridor", "incident_id", "w"])
+            .groupBy("corridor", "w").agg(F.count(F.lit(1)).alias("n")).select("corridor", *_limits(), "n"))
 
 
 def hourly_volumes_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                           watermark: str = "48 hours") -> str | None:
     """Distinct incidents per corridor and UTC hour; windows appended once closed."""
-    rows = (_valid_starts(incident_stream(spark, source))
-            .withColumn("window_start", F.date_trunc("hour", "start_ts"))
-            .withWatermark("window_start", watermark)
-            .dropDuplicates(["corridor", "incident_id", "window_start"]))
-    agg = (rows.groupBy("corridor", "window_start").agg(F.count(F.lit(1)).alias("n"))
-           .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
-           .select("corridor", "window_start", "window_end", "n"))
+    agg = _window_counts(_valid_starts(incident_stream(spark, source)), watermark, "1 hour")
     q = _run(agg.writeStream.outputMode("append").format("parquet").option("path", sink)
              .option("checkpointLocation", checkpoint))
     return _watermark_of(q)
@@ -116,10 +125,7 @@ def with_baseline(counts: DataFrame, baselines: DataFrame) -> DataFrame:
 def live_excess_stream(spark: SparkSession, source: str, baselines: DataFrame, sink: str, checkpoint: str,
                        watermark: str = "48 hours") -> str | None:
     """Sliding 2.5 h incident counts every 30 min, joined to the static baseline per micro-batch."""
-    rows = (live_windows(_valid_starts(incident_stream(spark, source)))
-            .withWatermark("window_start", watermark)
-            .dropDuplicates(["corridor", "incident_id", "window_start"]))
-    agg = rows.groupBy("corridor", "window_start", "window_end").agg(F.count(F.lit(1)).alias("n"))
+    agg = _window_counts(_valid_starts(incident_stream(spark, source)), watermark, "150 minutes", "30 minutes")
 
     def write(batch: DataFrame, _epoch: int):
         with_baseline(batch, baselines).write.mode("append").parquet(sink)
