@@ -82,10 +82,12 @@ def mix_sources(docs: DataFrame, keep: list[str], id_col: str = "doc_id", source
     Texts that are null or empty count as one token.  Repeated rows are mixed as
     separate documents.
     """
-    sources = source_weights(docs, source_col, text_col, max_repeats, entropy, budget_tokens)
+    # A number for each source, null included, lets the steps below share one partitioning of the rows.
+    sources = saved(source_weights(docs, source_col, text_col, max_repeats, entropy, budget_tokens)
+                    .withColumn("number", F.monotonically_increasing_id()), "weights")
     blocks = F.ceil(F.col("all_tokens") / block_tokens)
     plan = sources.filter("quota > 0").select(
-        F.col("source").alias("of"), F.col("tokens").alias("all_tokens"), "quota", blocks.alias("blocks"),
+        F.col("source").alias("of"), "number", F.col("tokens").alias("all_tokens"), "quota", blocks.alias("blocks"),
         F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.round(F.col("quota") / F.col("tokens"), 9)).cast("int") - 1, F.lit(0)))).alias("epoch"))
     order = F.xxhash64(F.col("id").cast("string"), "epoch")
 
@@ -95,12 +97,11 @@ def mix_sources(docs: DataFrame, keep: list[str], id_col: str = "doc_id", source
                 .withColumn("block", F.pmod("order", "blocks")))
 
     before = lambda w: F.coalesce(F.sum("tokens").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    sizes = dealt().groupBy("of", "epoch", "block").agg(F.sum("tokens").alias("tokens"))
-    first = sizes.select(F.col("of").alias("of_b"), F.col("epoch").alias("epoch_b"), F.col("block").alias("block_b"),
-                         before(Window.partitionBy("of", "epoch").orderBy("block")).alias("first"))
-    own = before(Window.partitionBy("of", "epoch", "block").orderBy("order", "id"))
+    sizes = dealt().groupBy("number", "epoch", "block").agg(F.sum("tokens").alias("tokens"))
+    first = sizes.select("number", "epoch", "block", before(Window.partitionBy("number", "epoch").orderBy("block")).alias("first"))
+    own = before(Window.partitionBy("number", "epoch", "block").orderBy("order", "id"))
     return (dealt(F.struct(*keep).alias("record")).withColumn("own", own)
-            .join(first, F.col("of").eqNullSafe(F.col("of_b")) & (F.col("epoch") == F.col("epoch_b")) & (F.col("block") == F.col("block_b")))
+            .join(first, ["number", "epoch", "block"])
             .withColumn("position", (F.col("epoch") * F.col("all_tokens") + F.col("first") + F.col("own")) / F.col("quota"))
             .filter("position < 1")
             .select("record", "source", "tokens", "epoch", "position"))
