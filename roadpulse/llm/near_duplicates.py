@@ -174,12 +174,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                .filter("parts > 1").select("value", F.col("most.part").alias("most")))
     mixed = placed.join(largest, "value")
     few = mixed.filter("part <> most").select("value", *[F.col(c).alias(f"{c}_x") for c in ("node", "n_shingles", "after", "part")])
+    one, other = (F.struct(F.col(f"node{x}").alias("a"), F.col(f"n_shingles{x}").alias("n")) for x in ("", "_x"))
     # From the first value that two sets share, both must go on for as long as similar sets of their sizes overlap.
     rest = (few.join(mixed, "value")
             .filter((F.col("part") != F.col("part_x"))
                     & (F.least("after", "after_x") * (100 + percent) >= (F.col("n_shingles") + F.col("n_shingles_x")) * percent))
-            .select(F.least("node", "node_x").alias("a"), F.greatest("node", "node_x").alias("b")).distinct())
-    links = links.union(_similar(_promising(rest, named, percent), whole, percent))
+            .select(F.least(one, other).alias("x"), F.greatest(one, other).alias("y")).distinct()
+            .select("x.a", F.col("y.a").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")))
+    links = links.union(_similar(rest, whole, percent))
 
     parts = saved(connected_components(links).join(named.select("node", "rep"), "node"), "components")
     smallest = parts.groupBy("component").agg(F.min("rep").alias("component_id"))
