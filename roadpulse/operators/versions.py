@@ -2,9 +2,9 @@
 
 The export carries one row per exported version of an incident (plus repeats).
 Picking the winning version is a keyed ``max`` over a struct whose leading
-fields encode the version order, so Spark plans it as a hash aggregate with a
-map-side partial step: an incident with millions of versions is reduced inside
-each input task before the shuffle, and no group is ever sorted as a whole.
+fields encode the version order, so Spark aggregates it in two steps, the first a
+map-side one: an incident with millions of versions is reduced inside
+each input task before the shuffle.
 """
 
 from __future__ import annotations
