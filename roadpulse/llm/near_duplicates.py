@@ -84,7 +84,9 @@ def _listed(classes: DataFrame) -> DataFrame:
 
 def _whole_sets(docs: DataFrame, classes: DataFrame, shingle_words: int) -> DataFrame:
     """``(node, hashes)`` with all shingles of ``classes(node, set_a, set_b, rep)``, read anew from their documents."""
-    found = _sets(docs.join(classes.select(F.col("rep").alias("id")).distinct(), "id", "left_semi"), shingle_words, None)
+    # Written first, so that Spark knows the ids' true size and shuffles the texts only if it has to.
+    ids = saved(classes.select(F.col("rep").alias("id")).distinct(), "ids")
+    found = _sets(docs.join(ids, "id", "left_semi"), shingle_words, None)
     return (found.groupBy("set_a", "set_b").agg(F.first("hashes").alias("hashes"))
             .join(classes.select("node", "set_a", "set_b"), ["set_a", "set_b"]).select("node", "hashes"))
 
