@@ -25,6 +25,12 @@ def incident_window_counts(spark: SparkSession, base: str) -> DataFrame:
     return catalog(spark, base).window_counts()
 
 
+def incident_hot_corridor_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Archived incidents with the number of others near them in time on their corridor; dense corridors are split by hour."""
+    rows = catalog(spark, base).read("incident_archive").filter(F.col("corridor").isNotNull() & F.col("start_ts").isNotNull())
+    return impact.window_counts(rows)
+
+
 def train_val_test_split(spark: SparkSession, base: str) -> DataFrame:
     """Reproducible 70/15/15 split from the md5 of the incident id."""
     return catalog(spark, base).split().select("incident_id", "bucket", "split")
@@ -250,3 +256,9 @@ SELECT incident_id, corridor, CAST(window_count AS BIGINT) AS window_count, corr
   CASE WHEN window_count > corridor_p75 THEN 1 ELSE 0 END AS congested,
   CASE WHEN event_cause IN ('riot', 'protest', 'procession', 'public_event', 'vip_movement') THEN 1 ELSE 0 END AS law_order
 FROM t JOIN p USING (corridor)"""
+
+# Other archived incidents of the same corridor from one hour before to 1.5 hours after each.
+INCIDENT_HOT_CORRIDOR_COUNTS_SQL = """SELECT a.incident_id, a.corridor, a.start_ts, COUNT(*) - 1 AS window_count
+FROM incident_archive a JOIN incident_archive b ON a.corridor = b.corridor
+  AND b.start_ts BETWEEN a.start_ts - INTERVAL 60 MINUTE AND a.start_ts + INTERVAL 90 MINUTE
+GROUP BY ALL"""

@@ -114,22 +114,37 @@ def _holdout(salt: str):
     return md5_bucket(F.col("incident_id"), salt) < 20
 
 
+def _risk_rows(cat) -> tuple[DataFrame, DataFrame]:
+    """Rows to fit the risk classifiers on, and the hold-out."""
+    lab = congestion_labels_of(cat.train_rows()).select("incident_id", "congested", "law_order")
+    data = _train(cat).drop("label").join(lab, "incident_id")
+    return data.filter(~_holdout("risk")), data.filter(_holdout("risk"))
+
+
+def _fit_risk(fit: DataFrame, target: str, categories: list[str] = CATEGORICAL):
+    rows = T.balanced_weights(fit.withColumn("label", F.col(target).cast("double")))
+    return Pipeline(stages=T.feature_stages(categories, with_stats=False) + [T.forest(max_bins=T.MAX_BINS)]).fit(rows)
+
+
 def risk_models_fitted(cat):
-    """(hold-out predictions, fitted models) of the congestion and law-and-order classifiers."""
+    """(hold-out rows, fitted models) of the congestion and law-and-order classifiers."""
     def build():
-        train = _train(cat)
-        lab = congestion_labels_of(cat.train_rows()).select("incident_id", "congested", "law_order")
-        data = train.drop("label").join(lab, "incident_id")
-        fit, hold = data.filter(~_holdout("risk")), data.filter(_holdout("risk"))
-        models = {}
-        for target in ["congested", "law_order"]:
-            d = T.balanced_weights(fit.withColumn("label", F.col(target).cast("double")))
-            pipe = Pipeline(stages=T.feature_stages(with_stats=False) + [T.forest(max_bins=T.MAX_BINS)])
-            models[target] = pipe.fit(d)
-        return hold, models
+        fit, hold = _risk_rows(cat)
+        return hold, {target: _fit_risk(fit, target) for target in ["congested", "law_order"]}
     return cat.memo("risk_models", build)
 
 
+def law_order_leakage_check(spark: SparkSession, base: str) -> DataFrame:
+    """Hold-out AUC of the law-and-order classifier with and without the cause, which also defines its label."""
+    cat = catalog(spark, base)
+    hold, models = risk_models_fitted(cat)
+    blind = _fit_risk(_risk_rows(cat)[0], "law_order", [c for c in CATEGORICAL if c != "event_cause"])
+    scores = [_p1(model, hold, "score").join(hold.select("incident_id", F.col("law_order").alias("label")), "incident_id")
+              .select(F.lit(name).alias("series"), "score", "label")
+              for name, model in (("with_cause", models["law_order"]), ("without_cause", blind))]
+    return metrics.auc(scores[0].unionByName(scores[1])).select(F.col("series").alias("feature_set"), "n_pos", "n_neg", "auc")
+
+
 def _p1(model, df, name, key="incident_id"):
     return model.transform(df).select(key, vector_to_array("probability")[1].alias(name))
 
@@ -144,7 +159,7 @@ def risk_models(spark: SparkSession, base: str) -> DataFrame:
 
 
 def risk_model_auc(spark: SparkSession, base: str) -> DataFrame:
-    """Hold-out AUC of both risk models (and of law-and-order without the cause feature)."""
+    """Hold-out AUC of both risk models."""
     r = risk_models(spark, base)
     df = r.select(F.lit("congestion").alias("series"), F.col("p_congestion").alias("score"),
                   F.col("congested").alias("label")).unionByName(
@@ -230,13 +245,28 @@ def _test_scores(cat) -> DataFrame:
     return T.class_probabilities(model.transform(test))
 
 
+def _one_against_rest(pred: DataFrame) -> DataFrame:
+    """``(series, score, label)``: each class's probability, and whether a row is of that class."""
+    return pred.select("severity", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("series"), F.col(f"p_{c.lower()}").alias("score")) for c in T.SEVERITY_CLASSES]))
+        .alias("s")).select("s.series", "s.score", (F.col("severity") == F.col("s.series")).cast("int").alias("label"))
+
+
+def severity_average_precision(spark: SparkSession, base: str) -> DataFrame:
+    """Average precision of the severity classifier on test incidents: per class, and their mean as ``macro``."""
+    long = _one_against_rest(_test_scores(catalog(spark, base)))
+    sizes = long.groupBy("series").agg(F.sum("label").alias("n_pos"), F.avg("label").alias("prevalence"))
+    per = sizes.join(metrics.average_precision(long).select("series", "ap"), "series", "left").select(
+        F.col("series").alias("class"), "n_pos", "prevalence", F.when(F.col("n_pos") > 0, F.col("ap")).alias("ap"))
+    macro = per.agg(F.avg("ap").alias("ap")).select(F.lit("macro").alias("class"), F.lit(None).cast("long").alias("n_pos"),
+                                                    F.lit(None).cast("double").alias("prevalence"), "ap")
+    return per.unionByName(macro)
+
+
 def severity_roc_analysis(spark: SparkSession, base: str) -> DataFrame:
     """One-vs-rest ROC points, AUC (per class, macro, weighted, micro), Youden and AP on test rows."""
     cat = catalog(spark, base)
-    pred = _test_scores(cat)
-    long = pred.select("severity", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("series"), F.col(f"p_{c.lower()}").alias("score")) for c in T.SEVERITY_CLASSES]))
-        .alias("s")).select("s.series", "s.score", (F.col("severity") == F.col("s.series")).cast("int").alias("label"))
+    long = _one_against_rest(_test_scores(cat))
     micro = long.withColumn("series", F.lit("micro"))
     pts = metrics.roc_points(long).select("series", F.lit("roc_point").alias("kind"), "threshold", "tpr", "fpr",
                                           F.lit(None).cast("double").alias("value"))

@@ -3,7 +3,7 @@ calibration of resolution intervals, action-space expectations and map layers.""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.columns import clip, utc_date
@@ -147,6 +147,16 @@ def resolution_interval_calibration(spark: SparkSession, base: str) -> DataFrame
     return _calibration(spark, base)
 
 
+def calibration_worst_misses(spark: SparkSession, base: str, k: int = 3, description_chars: int = 80) -> DataFrame:
+    """The incidents that took longest compared with the model's median, with the start of their description."""
+    worst = _calibration(spark, base).orderBy(F.desc("ratio"), "incident_id").limit(k)
+    text = catalog(spark, base).current().select("incident_id", "description")
+    rank = F.row_number().over(Window.orderBy(F.desc("ratio"), "incident_id"))  # of k rows
+    return worst.join(text, "incident_id").select(
+        rank.cast("int").alias("rank"), "incident_id", "event_cause", F.col("authenticated").cast("int"), "resolution_minutes", "p50",
+        "ratio", F.coalesce(F.substring("description", 1, description_chars), F.lit("")).alias("description"))
+
+
 def calibration_verdict(spark: SparkSession, base: str) -> DataFrame:
     """In-range share and geometric-mean ratio overall and by authentication, with a verdict."""
     cal = _calibration(spark, base)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.models import training as T
 from roadpulse.operators import knn, recommend
+from roadpulse.operators.frames import attach_scalars
+from roadpulse.plans import queries_core as core
 from roadpulse.plans import queries_models as qm
 from roadpulse.plans.catalog import catalog
 
@@ -68,6 +70,43 @@ def fit_planning_models(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, metric string, value double")
 
 
+def similar_incident_evidence(spark: SparkSession, base: str) -> DataFrame:
+    """What happened in the similar past incidents of every upcoming event, and their mean excess."""
+    cat = catalog(spark, base)
+    past = cat.labels().select("incident_id", "severity", F.col("impact_score").alias("excess_score")).join(
+        cat.current().select("incident_id", "corridor", "event_cause"), "incident_id")
+    mean = F.avg("excess_score").over(Window.partitionBy("plan_id"))  # of a handful of rows
+    return knn_similar_incidents(spark, base).join(past, "incident_id").select(
+        "plan_id", "rank", "incident_id", "corridor", "event_cause", "severity", "excess_score", mean.alias("mean_excess"))
+
+
+def _forecasts(cat) -> DataFrame:
+    """``(plan_id, duration, p_congestion, p_law_order)`` of every upcoming event."""
+    ev = cat.event_features()
+    _, risk = qm.risk_models_fitted(cat)
+    dur = qm.predict_duration(qm.duration_fitted(cat), ev, "plan_id").select("plan_id", F.col("predicted").alias("duration"))
+    return (dur.join(qm._p1(risk["congested"], ev, "p_congestion", "plan_id"), "plan_id")
+            .join(qm._p1(risk["law_order"], ev, "p_law_order", "plan_id"), "plan_id"))
+
+
+def plan_forecast_card(spark: SparkSession, base: str) -> DataFrame:
+    """Every event's forecast in words: duration class with its limits, each risk as a label and a ten-cell bar."""
+    cat = catalog(spark, base)
+    limits = core.duration_labels(spark, base).agg(*[
+        F.coalesce((F.bround(F.first(c, ignorenulls=True) * 60 / 5) * 5).cast("int"), F.lit(0)).alias(f"{c}_min") for c in ("low", "high")])
+    low, high = F.col("low_min").cast("string"), F.col("high_min").cast("string")
+    text = (F.when(F.col("duration") == "SHORT", F.concat(F.lit("SHORT (<"), low, F.lit(" min)")))
+            .when(F.col("duration") == "MEDIUM", F.concat(F.lit("MEDIUM ("), low, F.lit("–"), high, F.lit(" min)")))
+            .otherwise(F.concat(F.lit("LONG (>"), high, F.lit(" min)"))))
+    risks = []
+    for name in ("congestion", "law_order"):
+        p = F.col(f"p_{name}")
+        cells = F.bround(p * 10).cast("int")
+        risks += [p.alias(f"{name}_prob"), _risk_label(p).alias(f"{name}_label"),
+                  F.concat(F.repeat(F.lit("█"), cells), F.repeat(F.lit("░"), 10 - cells)).alias(f"{name}_bar")]
+    return attach_scalars(_forecasts(cat), limits).select("plan_id", "duration", "low_min", "high_min", text.alias("duration_text"), *risks)
+
+
 def plan_upcoming_events(spark: SparkSession, base: str) -> DataFrame:
     """One deployment plan per upcoming event."""
     cat = catalog(spark, base)
@@ -76,11 +115,6 @@ def plan_upcoming_events(spark: SparkSession, base: str) -> DataFrame:
         ev = cat.event_features()
         sev = T.class_probabilities(qm.severity_model(cat).transform(ev)).select(
             "plan_id", F.col("predicted").alias("severity"), "p_low", "p_medium", "p_high")
-        _, risk = qm.risk_models_fitted(cat)
-        pc = qm._p1(risk["congested"], ev, "p_congestion", "plan_id")
-        pl = qm._p1(risk["law_order"], ev, "p_law_order", "plan_id")
-        dur = qm.predict_duration(qm.duration_fitted(cat), ev, "plan_id").select(
-            "plan_id", F.col("predicted").alias("duration"))
         bar = cat.barricades()
         off = recommend.officer_requirements(bar).select(F.col("plan_id").alias("_pid"), F.col("severity").alias("_s"),
                                                          "total_min", "total_max")
@@ -92,8 +126,8 @@ def plan_upcoming_events(spark: SparkSession, base: str) -> DataFrame:
         up = cat.upcoming().select("plan_id", "event_name", "corridor", "event_start", "estimated_attendance",
                                    "requires_road_closure")
         hol = ev.select("plan_id", "is_holiday", "holiday_risk_tier")
-        p = (up.join(sev, "plan_id", "left").join(pc, "plan_id", "left").join(pl, "plan_id", "left")
-             .join(dur, "plan_id", "left").join(bar, "plan_id", "left").join(div, "plan_id", "left")
+        p = (up.join(sev, "plan_id", "left").join(_forecasts(cat), "plan_id", "left")
+             .join(bar, "plan_id", "left").join(div, "plan_id", "left")
              .join(sim, "plan_id", "left").join(hol, "plan_id", "left"))
         p = p.join(off, (F.col("plan_id") == F.col("_pid")) & (F.col("severity") == F.col("_s")), "left").drop("_pid", "_s")
         return p.select("plan_id", "event_name", "corridor", "event_start", "hour_band", "severity", "p_low",

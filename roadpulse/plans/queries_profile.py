@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.columns import md5_hex
@@ -328,15 +328,27 @@ AUDIT_HIGH_CAUSES = ["accident", "water_logging", "procession", "vip_movement",
 AUDIT_WORDS_PATTERN = r"\b(?:problem|heavy|block|standstill|complete)\b"
 
 
+def _audited_rule() -> tuple[Column, Column]:
+    """The rule's two conditions, never null: a risky cause, and a road closure with signs of congestion."""
+    closure = (F.col("requires_road_closure")
+               & ((F.col("desc_traffic_slow") == 1)
+                  | F.col("desc_normalized").rlike(ascii_word_regex(AUDIT_WORDS_PATTERN))))
+    return (F.coalesce(F.col("event_cause").isin(*AUDIT_HIGH_CAUSES), F.lit(False)), F.coalesce(closure, F.lit(False)))
+
+
+def severity_rule_sources(spark: SparkSession, base: str) -> DataFrame:
+    """Incidents that the audited high-severity rule flags, by what triggered it."""
+    cause, closure = _audited_rule()
+    one = _enriched(spark, base).select(cause.alias("c"), closure.alias("r")).agg(
+        F.count_if(F.col("c") & ~F.col("r")).alias("cause_only"), F.count_if(F.col("r") & ~F.col("c")).alias("closure_only"),
+        F.count_if(F.col("c") & F.col("r")).alias("both"))
+    return one.select(F.explode(F.array(*[F.struct(F.lit(s).alias("source"), F.col(s).alias("n")) for s in one.columns])).alias("s")).select("s.*")
+
+
 def severity_rule_audit(spark: SparkSession, base: str) -> DataFrame:
     """Hit rate, top causes and a one-sided resolution test of the rebuilt high-severity rule."""
-    enr = _enriched(spark, base)
-    high = (F.col("event_cause").isin(*AUDIT_HIGH_CAUSES)
-            | (F.col("requires_road_closure")
-               & ((F.col("desc_traffic_slow") == 1)
-                  | F.col("desc_normalized").rlike(ascii_word_regex(AUDIT_WORDS_PATTERN)))))
-    rows = enr.select("event_cause", "resolution_minutes",
-                      F.coalesce(high, F.lit(False)).alias("high"))
+    cause, closure = _audited_rule()
+    rows = _enriched(spark, base).select("event_cause", "resolution_minutes", (cause | closure).alias("high"))
     hit = rows.agg(F.avg(F.col("high").cast("double")).alias("value")).select(
         F.lit("hit_rate").alias("metric"), F.lit("").alias("key"), "value")
     hi_rows = rows.filter("high")

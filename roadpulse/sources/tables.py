@@ -62,8 +62,12 @@ HOLIDAY_SCHEMA = _schema(
     ("risk_tier", _I), ("source", _S),
 )
 
+# Incidents of the former recording system, one row each.
+ARCHIVE_SCHEMA = _schema(("incident_id", _L), ("corridor", _S), ("event_cause", _S), ("start_ts", T.TimestampType()))
+
 SCHEMAS = {
     "incident_log": INCIDENT_LOG_SCHEMA,
+    "incident_archive": ARCHIVE_SCHEMA,
     "post_event_reports": REPORT_SCHEMA,
     "upcoming_events": UPCOMING_SCHEMA,
     "road_nodes": ROAD_NODE_SCHEMA,

@@ -9,11 +9,13 @@ import pytest
 
 from roadpulse.plans import queries_core, queries_graph, queries_plan, queries_profile, queries_reports, queries_streams
 
-TABLES = ["incident_log", "post_event_reports", "upcoming_events", "road_nodes", "road_edges", "holiday_calendar"]
+TABLES = ["incident_log", "post_event_reports", "upcoming_events", "road_nodes", "road_edges", "holiday_calendar",
+          "incident_archive"]
 
 CASES = [
     (queries_core.ingest_incident_export, queries_core.INGEST_INCIDENT_EXPORT_SQL),
     (queries_core.incident_window_counts, queries_core.INCIDENT_WINDOW_COUNTS_SQL),
+    (queries_core.incident_hot_corridor_counts, queries_core.INCIDENT_HOT_CORRIDOR_COUNTS_SQL),
     (queries_core.train_val_test_split, queries_core.TRAIN_VAL_TEST_SPLIT_SQL),
     (queries_core.corridor_baselines, queries_core.CORRIDOR_BASELINES_SQL),
     (queries_core.prepare_impact_labels, queries_core.PREPARE_IMPACT_LABELS_SQL),
