@@ -34,7 +34,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Use every document at least once, and those of small sources up to twice."""
-    return mixing.mix_sources(docs, docs.columns).select("record.*")
+    return mixing.mixed_documents(docs)
 
 
 def assign_to_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

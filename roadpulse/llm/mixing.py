@@ -51,7 +51,13 @@ def source_weights(docs: DataFrame, source_col: str = "source", text_col: str =
     Tokens are words, plus one for each text's end.  Null is a source like any
     other.  An empty table gives no rows.
     """
-    sources = saved(docs.groupBy(F.col(source_col).alias("source")).agg(F.sum(_tokens(F.col(text_col))).alias("tokens")), "sources")
+    rows = docs.select(F.col(source_col).alias("source"), _tokens(F.col(text_col)).alias("tokens"))
+    return _weights(rows, max_repeats, entropy, budget_tokens)
+
+
+def _weights(rows: DataFrame, max_repeats: float | None, entropy: float | None, budget_tokens: int | None) -> DataFrame:
+    """:func:`source_weights` of ``rows(source, tokens)``."""
+    sources = saved(rows.groupBy("source").agg(F.sum("tokens").alias("tokens")), "sources")
     total = sources.agg(F.sum("tokens")).first()[0]
     if total is None:
         return sources.select("source", "tokens", F.lit(0.0).alias("weight"), F.lit(0.0).alias("quota"))
@@ -66,42 +72,64 @@ def _tokens(text: Column) -> Column:
     return F.size(words(text)).cast("long") + 1
 
 
-def mix_sources(docs: DataFrame, keep: list[str], id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
-                max_repeats: float | None = 2.0, entropy: float | None = None, budget_tokens: int | None = None,
-                block_tokens: int = 10_000_000) -> DataFrame:
-    """The mixed corpus: ``(record, source, tokens, epoch, position)``, one row for each use of a document.
+def _deal(rows: DataFrame, epochs: DataFrame) -> DataFrame:
+    """``rows(source, key, ...)`` once for each epoch of their source, with their block and their place in its order."""
+    order = F.xxhash64("key", "epoch")
+    return (rows.join(epochs, F.col("source").eqNullSafe(F.col("of")))
+            .withColumn("order", order).withColumn("block", F.pmod("order", "blocks")))
 
-    ``record`` is a struct of the columns ``keep``.  See :func:`source_weights`
-    for the weights.  In every epoch a source's documents are dealt into blocks
-    of about ``block_tokens`` by a hash, and used block after block until the
-    source's quota is spent.  ``position`` says where in the mix a document
-    belongs, from 0 to 1: any stretch of the mix in that order has the target
-    weights.  Whole epochs use every document once; only the last one can end
-    within a block.
 
-    Texts that are null or empty count as one token.  Repeated rows are mixed as
-    separate documents.
-    """
-    # A number for each source, null included, lets the steps below share one partitioning of the rows.
-    sources = saved(source_weights(docs, source_col, text_col, max_repeats, entropy, budget_tokens)
-                    .withColumn("number", F.monotonically_increasing_id()), "weights")
-    blocks = F.ceil(F.col("all_tokens") / block_tokens)
-    plan = sources.filter("quota > 0").select(
-        F.col("source").alias("of"), "number", F.col("tokens").alias("all_tokens"), "quota", blocks.alias("blocks"),
-        F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.round(F.col("quota") / F.col("tokens"), 9)).cast("int") - 1, F.lit(0)))).alias("epoch"))
-    order = F.xxhash64(F.col("id").cast("string"), "epoch")
-
-    def dealt(*columns: Column) -> DataFrame:
-        rows = docs.select(*columns, F.col(id_col).alias("id"), F.col(source_col).alias("source"), _tokens(F.col(text_col)).alias("tokens"))
-        return (rows.join(plan, F.col("source").eqNullSafe(F.col("of"))).withColumn("order", order)
-                .withColumn("block", F.pmod("order", "blocks")))
+def _uses(docs: DataFrame, id_col: str, source_col: str, text_col: str, max_repeats: float | None, entropy: float | None,
+          budget_tokens: int | None, block_tokens: int) -> tuple[DataFrame, DataFrame]:
+    """Every use of a document, with its position in the mix but without its text; and the epochs of each source."""
+    # Texts are split into words once; all later steps read this narrow table.
+    rows = saved(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.xxhash64(id_col, text_col).alias("key"),
+                             _tokens(F.col(text_col)).alias("tokens")), "document-tokens")
+    count = F.greatest(F.ceil(F.round(F.col("quota") / F.col("tokens"), 9)).cast("int"), F.lit(1))
+    epochs = saved(_weights(rows, max_repeats, entropy, budget_tokens).filter("quota > 0").select(
+        F.col("source").alias("of"), F.monotonically_increasing_id().alias("number"), F.col("tokens").alias("all_tokens"), "quota",
+        F.ceil(F.col("tokens") / block_tokens).alias("blocks"), F.explode(F.sequence(F.lit(0), count - 1)).alias("epoch")), "epochs")
 
     before = lambda w: F.coalesce(F.sum("tokens").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    sizes = dealt().groupBy("number", "epoch", "block").agg(F.sum("tokens").alias("tokens"))
+    dealt = _deal(rows, epochs)
+    sizes = dealt.groupBy("number", "epoch", "block").agg(F.sum("tokens").alias("tokens"))
     first = sizes.select("number", "epoch", "block", before(Window.partitionBy("number", "epoch").orderBy("block")).alias("first"))
     own = before(Window.partitionBy("number", "epoch", "block").orderBy("order", "id"))
-    return (dealt(F.struct(*keep).alias("record")).withColumn("own", own)
-            .join(first, ["number", "epoch", "block"])
+    return (dealt.withColumn("own", own).join(first, ["number", "epoch", "block"])
             .withColumn("position", (F.col("epoch") * F.col("all_tokens") + F.col("first") + F.col("own")) / F.col("quota"))
-            .filter("position < 1")
-            .select("record", "source", "tokens", "epoch", "position"))
+            .filter("position < 1")), epochs
+
+
+def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
+                max_repeats: float | None = 2.0, entropy: float | None = None, budget_tokens: int | None = None,
+                block_tokens: int = 10_000_000) -> DataFrame:
+    """The order of the mixed corpus: ``(id, source, tokens, epoch, position)``, one row for each use of a document.
+
+    See :func:`source_weights` for the weights.  In every epoch a source's
+    documents are dealt into blocks of about ``block_tokens`` by a hash, and
+    used block after block until the source's quota is spent.  ``position`` says
+    where in the mix a document belongs, from 0 to 1: any stretch of the mix in
+    that order has the target weights.  Whole epochs use every document once;
+    only the last one can end within a block.
+
+    Texts that are null or empty count as one token.  Repeated rows are mixed as
+    separate documents.  Other columns are ignored.
+    """
+    uses, _ = _uses(docs, id_col, source_col, text_col, max_repeats, entropy, budget_tokens, block_tokens)
+    return uses.select(F.col("id").alias(id_col), "source", "tokens", "epoch", "position")
+
+
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
+                    max_repeats: float | None = 2.0, entropy: float | None = None, budget_tokens: int | None = None,
+                    block_tokens: int = 10_000_000) -> DataFrame:
+    """The documents of the mix of :func:`mix_sources`, all columns as they are, once for each use.
+
+    The mix says at which document each epoch of a source ends.  That is one
+    small row an epoch, so each document tells by itself whether it is used, and
+    no text is shuffled.  Rows that repeat both id and text are used together.
+    """
+    uses, epochs = _uses(docs, id_col, source_col, text_col, max_repeats, entropy, budget_tokens, block_tokens)
+    ends = uses.groupBy("number", "epoch").agg(F.max(F.struct("block", "order")).alias("last"))
+    ends = saved(epochs.join(ends, ["number", "epoch"]).select("of", "epoch", "blocks", "last"), "epoch-ends")
+    rows = docs.select(F.struct(*docs.columns).alias("record"), F.col(source_col).alias("source"), F.xxhash64(id_col, text_col).alias("key"))
+    return _deal(rows, ends).filter(F.struct("block", "order") <= F.col("last")).select("record.*")

@@ -43,7 +43,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Every use of a document in a mix that repeats small sources up to twice, in mixing order by ``position``."""
-    return mixing.mix_sources(_table(spark, folder, "documents"), ["doc_id"]).select("record.doc_id", "source", "tokens", "epoch", "position")
+    return mixing.mix_sources(_table(spark, folder, "documents"))
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,12 +40,17 @@ def test_mix_meets_repetition_limit_and_quotas(docs):
     assert min(repeats) == pytest.approx(1) and max(repeats) == pytest.approx(2, abs=1e-6)
     uses = Counter()
     spent = defaultdict(int)
-    for r in mixing.mix_sources(docs, ["doc_id", "shard"], block_tokens=500).collect():
-        uses[r.record.doc_id, r.epoch] += 1
+    for r in mixing.mix_sources(docs, block_tokens=500).collect():
+        uses[r.doc_id, r.epoch] += 1
         spent[r.source] += r.tokens
         assert 0 <= r.position < 1
     rows = Counter(i for i, *_ in documents())
     assert {i: n for (i, e), n in uses.items() if e == 0} == rows  # every row once in the first epoch
+    used = Counter(r.doc_id for r in mixing.mixed_documents(docs, block_tokens=500).collect())
+    mixed = Counter()
+    for (i, _), n in uses.items():
+        mixed[i] += n
+    assert {i: n for i, n in used.items() if rows[i] == 1} == {i: n for i, n in mixed.items() if rows[i] == 1}
     for source, r in weights.items():
         assert r.quota - 1 <= spent[source] <= r.quota + 5001  # the last document may pass the quota
 
@@ -55,7 +60,7 @@ def test_mix_meets_entropy_and_budget(docs):
     found = mixing.source_weights(docs, entropy=1.2, budget_tokens=1000).collect()
     assert -sum(r.weight * math.log(r.weight) for r in found) == pytest.approx(1.2, abs=1e-5)
     assert sum(r.quota for r in found) == pytest.approx(1000)
-    assert mixing.mix_sources(docs.limit(0), ["doc_id"]).count() == 0
+    assert mixing.mix_sources(docs.limit(0)).count() == 0 == mixing.mixed_documents(docs.limit(0)).count()
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer file")
