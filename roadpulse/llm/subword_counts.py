@@ -21,6 +21,8 @@ _RUN = re.compile(_SPACE + " ")
 _PAIR = re.compile(_SPACE + _SPACE)
 _MARKS = frozenset(".,;:!?")
 _CHUNK = re.compile(f"{_SPACE}*{_OTHER}+|{_SPACE}+")
+#: Most chunks begin with a blank, which is left out; the others begin with this byte, which no text has.
+_WHOLE = b"\xff"
 
 
 @lru_cache(maxsize=2)
@@ -47,20 +49,21 @@ class PreTokens:
     def chunks(self, text: str) -> list[bytes]:
         if self.special and self.special.search(text):
             return [c for part in self.special.split(text) if part
-                    for c in ([part.encode()] if self.special.fullmatch(part) else self._cut(part))]
+                    for c in ([_WHOLE + part.encode()] if self.special.fullmatch(part) else self._cut(part))]
         return self._cut(text)
 
     @staticmethod
     def _cut(text: str) -> list[bytes]:
         if _RUN.search(text):
-            return [c.encode() for c in _CHUNK.findall(text)]
-        first, *rest = text.encode().split(b" ")
-        return [first] * bool(first) + [b" " + c for c in rest]
+            return [c[1:].encode() if c[0] == " " else _WHOLE + c.encode() for c in _CHUNK.findall(text)]
+        found = text.encode().split(b" ")
+        found[:1] = [_WHOLE + found[0]] * bool(found[0])
+        return found
 
     def tokens(self, chunk: bytes) -> list[bytes]:
-        text = chunk.decode()
+        text = chunk[1:].decode() if chunk[:1] == _WHOLE else " " + chunk.decode()
         if self.special and self.special.fullmatch(text):
-            return [chunk]
+            return [text.encode()]
         if "\n" in text and not _PAIR.search(text):  # a single line end is a pre-token
             first, *rest = text.split("\n")
             return self._split(first) + [x for part in rest for x in (b"\n", *self._split(part))]
@@ -93,7 +96,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", t
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = splitter.tokenizer.encode_batch([x.decode() for x in batch.column(0).to_pylist()], add_special_tokens=False)
+            found = splitter.tokenizer.encode_batch_fast([x.decode() for x in batch.column(0).to_pylist()], add_special_tokens=False)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([len(x.ids) for x in found], pa.int64())],
                                              names=["token", "n", "n_tokens"])
 
