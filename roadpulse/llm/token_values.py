@@ -65,15 +65,17 @@ def sum_values(docs: DataFrame, splitter: Splitter, values: DataFrame, names: li
     frequency ``n``; the ``frequent`` most frequent are sent to all tasks.
     """
     top = values.orderBy(F.desc("n"), "token").limit(frequent).select("token", *names).toArrow()
-    table = dict(zip(top.column(0).to_pylist(), zip(*(top.column(c).to_pylist() for c in names), strict=True), strict=True))
-    known = docs.sparkSession.sparkContext.broadcast(table)
+    sizes = np.column_stack([top.column(c).to_numpy() for c in names]).astype(float)
+    known = docs.sparkSession.sparkContext.broadcast(({token: i for i, token in enumerate(top.column(0).to_pylist())}, sizes))
     kinds = [values.schema[c].dataType.simpleString() for c in names]
     arrow = [pa.int64() if k == "bigint" else pa.float64() for k in kinds]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, value = known.value
         place: dict[bytes, int] = {}  # of a chunk: the row of its known tokens' sums
         table = np.zeros((_MEMORY, len(names)))
         unknown: dict[int, list[bytes]] = {}  # its other tokens
+        partial = np.zeros(len(table), bool)  # whether it has any
         for batch in batches:
             sizes, sums, rest = [], [], []
             for text in batch.column(2):
@@ -83,18 +85,25 @@ def sum_values(docs: DataFrame, splitter: Splitter, values: DataFrame, names: li
                     place.clear()
                     unknown.clear()
                     table = np.zeros((max(_MEMORY, len(chunks)), len(names)))
+                    partial = np.zeros(len(table), bool)
+                to, of = [], []  # rows of new chunks, and the known tokens to add there
                 for chunk in [c for c in chunks if c not in place]:
                     i = place[chunk] = len(place)
                     for token in splitter.tokens(chunk):
-                        if (found := known.value.get(token)) is None:
+                        if (found := number.get(token)) is None:
                             unknown.setdefault(i, []).append(token)
+                            partial[i] = True
                         else:
-                            table[i] += found
+                            to.append(i)
+                            of.append(found)
+                if to:
+                    np.add.at(table, to, value[of])
                 at = np.fromiter(map(place.__getitem__, chunks), np.int64, len(chunks))
                 k = np.fromiter(chunks.values(), np.int64, len(chunks))
                 other = Counter()
-                for i, n in zip(at.tolist(), k.tolist(), strict=True):
-                    for token in unknown.get(i, ()):
+                rare = np.flatnonzero(partial[at])
+                for i, n in zip(at[rare].tolist(), k[rare].tolist(), strict=True):
+                    for token in unknown[i]:
                         other[token] += n
                 sizes.append(len(text.encode()))
                 sums.append(k @ table[at])
