@@ -1,7 +1,8 @@
-"""Benchmark decontamination: find benchmark passages in documents with one Aho-Corasick automaton."""
+"""Benchmark decontamination: find benchmark passages in documents with Aho-Corasick automata."""
 
 from __future__ import annotations
 
+import tempfile
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -17,7 +18,23 @@ _NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 12
 _BLANK = 32
 
 
-@lru_cache(maxsize=2)
+def _parts(items: list[tuple[str, str]], window: int, size: int) -> list[tuple[tuple[str, str], ...]]:
+    """The items in parts that begin ``size`` passages at most; a longer item is cut so that every passage stays whole in one piece."""
+    parts, room = [[]], size
+    for item, text in items:
+        words = text.encode().translate(_NORMAL).split()
+        begin, end = 0, max(1, len(words) - window + 1) if words else 0
+        while begin < end:
+            if not room:
+                parts.append([])
+                room = size
+            n = min(room, end - begin)
+            parts[-1].append((item, b" ".join(words[begin:begin + n + window - 1]).decode()))
+            begin, room = begin + n, room - n
+    return [tuple(p) for p in parts]
+
+
+@lru_cache(maxsize=1)
 def _automaton(items: tuple[tuple[str, str], ...], window: int) -> ahocorasick.Automaton | None:
     """Finds every ``window``-word piece of the items; each match gives its length in words and its item ids."""
     found = defaultdict(set)
@@ -33,19 +50,28 @@ def _automaton(items: tuple[tuple[str, str], ...], window: int) -> ahocorasick.A
     return machine if found else None
 
 
-def _scan(text: str, machine: ahocorasick.Automaton | None) -> tuple[int, int, list[str], list[dict]]:
-    """Words, hit words, item ids and hit spans (character offsets of the original text)."""
-    plain = text.encode().translate(_NORMAL)
-    words = plain.split()
+def _matches(text: str, machine: ahocorasick.Automaton | None) -> list[tuple[int, int, tuple[str, ...]]]:
+    """Of each passage in the text: the number of the word after it, its length in words and its item ids."""
+    words = text.encode().translate(_NORMAL).split()
     if machine is None or not words:
-        return len(words), 0, [], []
+        return []
     joined = b" " + b" ".join(words) + b" "
     matches = list(machine.iter(joined.decode("latin-1")))
     if not matches:
-        return len(words), 0, [], []
+        return []
     last = np.searchsorted(np.flatnonzero(np.frombuffer(joined, np.uint8) == _BLANK), [end for end, _ in matches])
-    edge = np.zeros(len(words) + 1, np.int64)
-    np.add.at(edge, last - [n for _, (n, _) in matches], 1)
+    return [(end, n, ids) for end, (_, (n, ids)) in zip(last.tolist(), matches, strict=True)]
+
+
+def _summary(text: str, matches: list[tuple[int, int, tuple[str, ...]]]) -> tuple[int, int, list[str], list[dict]]:
+    """Words, hit words, item ids and hit spans (character offsets of the original text)."""
+    plain = text.encode().translate(_NORMAL)
+    n_words = len(plain.split())
+    if not matches:
+        return n_words, 0, [], []
+    last = np.array([end for end, _, _ in matches])
+    edge = np.zeros(n_words + 1, np.int64)
+    np.add.at(edge, last - [n for _, n, _ in matches], 1)
     np.add.at(edge, last, -1)
     hit = np.cumsum(edge[:-1]) > 0
     turns = np.flatnonzero(np.diff(np.concatenate(([False], hit, [False])))).reshape(-1, 2)
@@ -54,12 +80,18 @@ def _scan(text: str, machine: ahocorasick.Automaton | None) -> tuple[int, int, l
     raw = np.frombuffer(text.encode(), np.uint8)
     chars = np.cumsum((raw & 0xC0) != 0x80)  # characters up to each byte
     spans = [{"begin": int(chars[places[a, 0]]) - 1, "end": int(chars[places[b - 1, 1] - 1])} for a, b in turns]
-    return len(words), int(hit.sum()), sorted({i for _, (_, ids) in matches for i in ids}), spans
+    return n_words, int(hit.sum()), sorted({i for _, _, ids in matches for i in ids}), spans
+
+
+def _read_again(file) -> Iterator[pa.RecordBatch]:
+    file.seek(0)
+    with pa.ipc.open_stream(file) as batches:
+        yield from batches
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_id_col: str = "item_id", item_text_col: str = "text", window: int = 10,
-                       max_benchmark_words: int = 100_000) -> DataFrame:
+                       part_words: int = 100_000) -> DataFrame:
     """Benchmark passages in each document: ``(id, n_words, n_hit, item_ids, spans)``, one row per input row.
 
     A passage is ``window`` consecutive words of an item, or a shorter item as a
@@ -69,29 +101,50 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     original text.  Letters A-Z are lower-cased; punctuation and blanks separate
     words.
 
-    Each task scans its texts once with the automaton of all items, which is
-    why the benchmark may have ``max_benchmark_words`` words at most (about 3 KB
-    of memory a word); more raise a ``ValueError``, and such a benchmark is
-    scanned in parts.  Null and empty texts have no words, items without words
-    or without an id are ignored, repeated items count once, and an empty
-    benchmark hits nothing.  Other columns are ignored.
+    Each task scans its texts with an automaton of the items.  One automaton takes
+    about 3 KB of memory a word, so a benchmark of more than ``part_words`` words
+    is scanned in parts of that size, one after the other, while the task keeps
+    its texts in a temporary file; what the parts find is united.  Null and
+    empty texts have no words, items without words or without an id are ignored,
+    repeated items count once, and an empty benchmark hits nothing.  Other
+    columns are ignored.
     """
     items = benchmark.select(F.col(item_id_col).cast("string").alias("id"), F.col(item_text_col).alias("text")).dropna()
-    n = items.agg(F.sum(F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")))).first()[0] or 0
-    if n > max_benchmark_words:
-        raise ValueError(f"the benchmark has {n} words; one scan takes {max_benchmark_words}")
-    known = tuple(sorted((r.id, r.text) for r in items.distinct().collect()))
+    known = docs.sparkSession.sparkContext.broadcast(
+        _parts(sorted((r.id, r.text) for r in items.distinct().collect()), window, part_words))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machine = _automaton(known, window)
+    def finish(batches: Iterator[pa.RecordBatch], part: tuple[tuple[str, str], ...], earlier: dict[int, list]) -> Iterator[pa.RecordBatch]:
+        machine, row = _automaton(part, window), 0
         for batch in batches:
-            found = [_scan(x.as_py() or "", machine) for x in batch.column(1)]
+            texts = [x.as_py() or "" for x in batch.column(1)]
+            found = [_summary(x, earlier.get(i, []) + _matches(x, machine)) for i, x in enumerate(texts, row)]
+            row += len(texts)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array([x[k] for x in found], kind) for k, kind in enumerate((
                     pa.int64(), pa.int64(), pa.list_(pa.string()),
                     pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())])))))],
                 names=["id", "n_words", "n_hit", "item_ids", "spans"])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        *parts, last = known.value
+        first = next(batches, None) if parts else None
+        if first is None:
+            yield from finish(batches, last, {})
+            return
+        with tempfile.TemporaryFile() as file:
+            with pa.ipc.new_stream(file, first.schema) as out:
+                out.write_batch(first)
+                for batch in batches:
+                    out.write_batch(batch)
+            found = defaultdict(list)  # by the text's number in this task
+            for part in parts:
+                machine = _automaton(part, window)
+                texts = (x.as_py() or "" for batch in _read_again(file) for x in batch.column(1))
+                for i, text in enumerate(texts):
+                    if matches := _matches(text, machine):
+                        found[i] += matches
+            yield from finish(_read_again(file), last, found)
+
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, n_words long, n_hit long, "
                                 "item_ids array<string>, spans array<struct<begin:int,end:int>>").withColumnRenamed("id", id_col)
