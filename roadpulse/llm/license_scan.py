@@ -8,9 +8,10 @@ there decides.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -68,14 +69,14 @@ def _smallest(shingles: np.ndarray, starts: np.ndarray, band: int) -> np.ndarray
 
 @lru_cache(maxsize=2)
 def _index(notices: tuple[tuple[str, str], ...]) -> tuple[dict[str, np.ndarray], list[dict[int, set[str]]], np.ndarray]:
-    """Each notice's shingles; for each band the notices by MinHash value; which upper 16 bits of a value occur."""
+    """Each notice's shingles in order; for each band the notices by MinHash value; which upper 16 bits of a value occur."""
     sets, tables, upper = {}, [defaultdict(set) for _ in range(_BANDS)], np.zeros((_BANDS, 1 << 16), bool)
     for name, text in notices:
         own, bounds = _shingles(pa.array([text]))
         own = own[:max(0, bounds[1] - _SHINGLE + 1)]
         if not len(own):
             continue
-        sets[name] = np.unique(own)
+        sets[name] = own
         for i in range(max(1, len(own) - 2 * _STEP + 1)):
             for band in range(_BANDS):
                 value = int(_smallest(own[i:i + 2 * _STEP], np.zeros(1, np.int64), band)[0])
@@ -108,19 +109,48 @@ def _retrieve(shingles: np.ndarray, bounds: np.ndarray, index: tuple) -> dict[tu
     return found
 
 
+def _copies(found: list[int], order: dict[int, list[int]], need: float) -> Iterator[tuple[int, int, int]]:
+    """First, last and number of distinct shingles of each copy of a notice among its ``found`` shingles.
+
+    A new part begins where the notice's order steps back.  Parts that hold
+    enough are copies; others count together with their neighbours, as the
+    sentences of a notice may stand in another order.
+    """
+    starts, last = [], float("inf")
+    for i, shingle in enumerate(found):
+        later = [k for k in order[shingle] if k > last]
+        if not later:
+            starts.append(i)
+        last = later[0] if later else order[shingle][0]
+    weak, seen = [], Counter()
+    for a, b in pairwise([*starts, len(found)]):
+        own = Counter(found[a:b])
+        if len(own) >= need:
+            yield a, b - 1, len(own)
+            weak, seen = [], Counter()
+            continue
+        weak.append((a, own))
+        seen.update(own)
+        if len(seen) >= need:
+            while all(seen[x] > n for x, n in weak[0][1].items()):
+                seen -= weak.pop(0)[1]
+            yield weak[0][0], b - 1, len(seen)
+            weak, seen = [], Counter()
+
+
 def _confirm(own: np.ndarray, notice: np.ndarray, near: list[int], share: float) -> Iterator[tuple[int, int, float]]:
     """First and last shingle, and share of the notice, of each place near the retrieved windows that holds enough of it."""
+    order = defaultdict(list)
+    for k, shingle in enumerate(notice.tolist()):
+        order[shingle].append(k)
     reach = 2 * len(notice) + 2 * _STEP
     marks = np.unique(near)
     for group in np.split(marks, np.flatnonzero(np.diff(marks) > reach) + 1):
         low = max(0, group[0] - reach)
         at = low + np.flatnonzero(np.isin(own[low:group[-1] + reach], notice))
         for place in np.split(at, np.flatnonzero(np.diff(at) > max(_SHINGLE, len(notice) // 4)) + 1):
-            # A notice that follows itself at once starts again where its first found shingle comes back.
-            for part in np.split(place, np.flatnonzero(own[place] == own[place[0]])[1:]) if len(place) else ():
-                have = len(np.unique(own[part])) / len(notice)
-                if have >= share:
-                    yield int(part[0]), int(part[-1]), have
+            for first, last, n in _copies(own[place].tolist(), order, share * len(order)):
+                yield int(place[first]), int(place[last]), n / len(order)
 
 
 def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, id_col: str = "doc_id", text_col: str = "text",
