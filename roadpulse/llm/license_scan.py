@@ -41,6 +41,43 @@ NOTICES = {
     "cc-by-sa-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0.",
     "cc0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    "mit-named": "under the MIT License",
+    "mit-terms": "under the terms of the MIT License",
+    "apache-2.0-named": "under the Apache License, Version 2.0",
+    "apache-2.0-brief": "under the Apache License 2.0",
+    "bsd-named": "under the BSD License",
+    "bsd-style": "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+    "gpl-named": "under the GNU General Public License",
+    "gpl-terms": "under the terms of the GNU General Public License",
+    "gpl-2.0": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+               "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "gpl-2.0-only": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+                    "License version 2 as published by the Free Software Foundation.",
+    "gpl-3.0": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+               "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "lgpl": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+            "License as published by the Free Software Foundation",
+    "lgpl-program": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+                    "Public License as published by the Free Software Foundation",
+    "lgpl-named": "under the GNU Lesser General Public License",
+    "agpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+            "License as published by the Free Software Foundation",
+    "agpl-named": "under the GNU Affero General Public License",
+    "unlicense": "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, "
+                 "compile, sell, or distribute this software",
+    "spdx": "SPDX-License-Identifier",
+} | {
+    f"cc-{code}-{version}{form}": text
+    for code, name in (("by", "Attribution"), ("by-sa", "Attribution-ShareAlike"), ("by-nd", "Attribution-NoDerivatives"),
+                       ("by-nc", "Attribution-NonCommercial"), ("by-nc-sa", "Attribution-NonCommercial-ShareAlike"),
+                       ("by-nc-nd", "Attribution-NonCommercial-NoDerivatives"))
+    for version, kind in (("4.0", "International"), ("3.0", "Unported"))
+    for form, text in (("-long", f"licensed under a Creative Commons {name} {version} {kind} License"),
+                       ("-code", f"under CC {code.upper()} {version}"))
+} | {
+    f"spdx-{name.lower()}": f"SPDX-License-Identifier: {name}"
+    for name in ("MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0", "Unlicense", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0",
+                 *(f"{family}-{form}" for family in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0") for form in ("only", "or-later")))
 }
 
 #: Letters, digits and characters beyond ASCII make words.
@@ -153,12 +190,25 @@ def _confirm(own: np.ndarray, notice: np.ndarray, near: list[int], share: float)
                 yield int(place[first]), int(place[last]), n / len(order)
 
 
+def _best(places: list[tuple[int, str, int, int, float]]) -> list[tuple[int, str, int, int, float]]:
+    """Of places ``(found shingles, notice, first, last, share)`` that mostly cover each other, the one with the most of a notice."""
+    taken = np.zeros(max((p[3] for p in places), default=0) + 1, bool)
+    kept = []
+    for place in sorted(places, key=lambda p: (-p[0], -p[4], p[1], p[2])):
+        own = taken[place[2]:place[3] + 1]
+        if 2 * np.count_nonzero(own) <= len(own):
+            own[:] = True
+            kept.append(place)
+    return sorted(kept, key=lambda p: p[2])
+
+
 def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, id_col: str = "doc_id", text_col: str = "text",
                   share: float = 0.8) -> DataFrame:
     """Every license notice in the documents: ``(id, license, containment, begin, end)``, one row per place.
 
     A notice is found where at least ``share`` of its three-word shingles stand
-    together; ``containment`` is that share, ``begin`` and ``end`` are character
+    together; where several fit one place, the one with the most shingles there
+    is reported.  ``containment`` is that share, ``begin`` and ``end`` are character
     offsets in the text.  Case and punctuation don't matter.  ``notices`` maps
     names to texts, by default :data:`NOTICES`; those of fewer than three words
     are ignored.  They are sent to every task, so they should be a list of
@@ -174,11 +224,14 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, id_col
             for a, b in batches_of(batch.column(1)):
                 texts = batch.column(1).slice(a, b - a)
                 shingles, bounds = _shingles(texts)
-                for (i, name), near in sorted(_retrieve(shingles, bounds, index).items()):
-                    own = shingles[bounds[i]:max(bounds[i], bounds[i + 1] - _SHINGLE + 1)]
-                    places = list(_confirm(own, index[0][name], near, share))
+                by_text = defaultdict(list)
+                for (i, name), near in _retrieve(shingles, bounds, index).items():
+                    own, notice = shingles[bounds[i]:max(bounds[i], bounds[i + 1] - _SHINGLE + 1)], index[0][name]
+                    size = len(np.unique(notice))
+                    by_text[i] += [(round(have * size), name, x, y, have) for x, y, have in _confirm(own, notice, near, share)]
+                for i, places in sorted(by_text.items()):
                     words = [m.span() for m in _WORD.finditer(texts[i].as_py())] if places else []
-                    rows += [(a + i, name, have, words[x][0], words[y + _SHINGLE - 1][1]) for x, y, have in places]
+                    rows += [(a + i, name, have, words[x][0], words[y + _SHINGLE - 1][1]) for _, name, x, y, have in _best(places)]
             columns = list(zip(*rows, strict=True)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(columns[0], pa.int64())), pa.array(columns[1], pa.string()),
