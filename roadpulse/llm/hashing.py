@@ -1,8 +1,8 @@
 """64-bit hashes of words and word shingles, computed on whole Arrow columns with numpy.
 
 Hashes depend on the text alone, so every task of every run gives a word the
-same number.  ``A``-``Z`` count as ``a``-``z``; other characters are compared as
-they are.
+same number.  ``A``-``Z`` count as ``a``-``z`` unless ``fold`` is false; other
+characters are compared as they are.
 """
 
 from __future__ import annotations
@@ -30,10 +30,11 @@ def mix(x: np.ndarray, salt: int = 0) -> np.ndarray:
 
 
 @lru_cache(maxsize=4)
-def _byte_values(separators: bytes) -> tuple[np.ndarray, np.ndarray]:
+def _byte_values(separators: bytes, folded: bool) -> tuple[np.ndarray, np.ndarray]:
     """Of each byte: its number in a word's hash (0 between words), and whether it lies between words."""
     fold = np.arange(256, dtype=np.uint64)
-    fold[65:91] += np.uint64(32)
+    if folded:
+        fold[65:91] += np.uint64(32)
     between = np.zeros(256, bool)
     between[list(separators)] = True
     return np.where(between, np.uint64(0), mix(fold, 1)), between
@@ -60,7 +61,7 @@ def batches_of(column: pa.Array, max_bytes: int = 8 << 20) -> Iterator[tuple[int
         start, before = stop, ends[stop - 1]
 
 
-def hash_words(column: pa.Array, separators: bytes = WHITESPACE) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(column: pa.Array, separators: bytes = WHITESPACE, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word of a text column, and where each text's words begin.
 
     Words of text ``i`` are ``hashes[bounds[i]:bounds[i + 1]]``; null has none.
@@ -71,7 +72,7 @@ def hash_words(column: pa.Array, separators: bytes = WHITESPACE) -> tuple[np.nda
         return np.empty(0, np.uint64), np.zeros(len(column) + 1, np.int64)
     data = np.frombuffer(column.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
-    numbers, between = _byte_values(separators)
+    numbers, between = _byte_values(separators, fold)
     gap = between[data]
     begins = np.empty(len(data), bool)
     begins[0] = True
