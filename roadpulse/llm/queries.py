@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm import (context_mixing, decontamination, license_scan, line_runs, mixing, near_duplicates, quality_rules,
-                           sharding, subword_counts)
+                           repeated_passages, sharding, subword_counts)
 
 #: Shards of the corpus; each takes the same share.
 SHARDS = 40
@@ -72,3 +72,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     return quality_rules.judge_documents(_table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document go because an earlier one has the passage, and a digest of those that stay."""
+    found = repeated_passages.delete_repeated_passages(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
