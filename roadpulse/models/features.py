@@ -8,6 +8,7 @@ cross-validation refits them inside each fold.
 from __future__ import annotations
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,26 +31,28 @@ def severity_label(col: str = "severity"):
     return m[F.col(col)]
 
 
-def incident_features(current: DataFrame, labels: DataFrame, text_flags: DataFrame,
-                      holiday_dim: DataFrame) -> DataFrame:
-    """Raw features of every labelled incident, with split, severity and label."""
+def incident_inputs(current: DataFrame, text_flags: DataFrame, holiday_dim: DataFrame) -> DataFrame:
+    """Raw features of incidents, which need no labels, with ``authenticated`` and ``duration_h``."""
     base = current.select("incident_id", *[c for c in CATEGORICAL], "hour_of_day", "day_of_week",
                           F.col("requires_road_closure").cast("int").alias("requires_road_closure"),
-                          "month", "is_weekend", "authenticated", utc_date("start_ts").alias("_date"),
-                          "duration_h", "start_ts")
-    base = base.drop("hour_band").join(labels.select("incident_id", "hour_band", "split", "severity", "window_count"),
-                                       "incident_id")
+                          "month", "is_weekend", "authenticated", utc_date("start_ts").alias("_date"), "duration_h")
     base = base.join(text_flags.select("incident_id", "desc_traffic_slow", "desc_breakdown"), "incident_id")
     base = calendar.holiday_lookup(base, "_date", holiday_dim)
     return base.select(
-        "incident_id", "split", "severity", severity_label().alias("label"), "window_count", "authenticated",
-        "duration_h", *CATEGORICAL, "hour_of_day", "day_of_week", "requires_road_closure", "month", "is_weekend",
+        "incident_id", "authenticated", "duration_h", *CATEGORICAL, "hour_of_day", "day_of_week", "requires_road_closure", "month", "is_weekend",
         "desc_traffic_slow", "desc_breakdown",
         (F.col("holiday_type") != "none").cast("int").alias("is_holiday"), "holiday_risk_tier",
         F.lit(0).cast("long").alias("estimated_attendance"), F.lit(0).alias("has_vip"),
         F.lit(0).alias("is_route_event"))
 
 
+def incident_features(current: DataFrame, labels: DataFrame, text_flags: DataFrame,
+                      holiday_dim: DataFrame) -> DataFrame:
+    """Raw features of every labelled incident, with split, severity and label."""
+    labels = labels.select("incident_id", "split", "severity", severity_label().alias("label"), "window_count")
+    return labels.join(incident_inputs(current, text_flags, holiday_dim), "incident_id")
+
+
 def event_features(events: DataFrame, metadata: DataFrame, holiday_dim: DataFrame) -> DataFrame:
     """Raw features of upcoming events (zone and station from the corridor profile)."""
     ev = events.select(
@@ -63,7 +66,7 @@ def event_features(events: DataFrame, metadata: DataFrame, holiday_dim: DataFram
     ev = ev.join(metadata.select("corridor", "zone", "police_station"), "corridor", "left")
     ev = calendar.holiday_lookup(ev, "_date", holiday_dim)
     ov = calendar.apply_override(F.col("holiday_type_override"), F.col("holiday_name_override"))
-    ev = ev.withColumn("holiday_type", ov["holiday_type"]).withColumn("holiday_risk_tier", ov["holiday_risk_tier"])
+    ev = ev.withColumns(ov)
     return ev.select(
         "plan_id", "event_cause", "event_type", "corridor", F.coalesce("zone", F.lit("unknown")).alias("zone"),
         F.coalesce("police_station", F.lit("unknown")).alias("police_station"), "hour_band", "priority",
@@ -71,7 +74,7 @@ def event_features(events: DataFrame, metadata: DataFrame, holiday_dim: DataFram
         (F.col("day_of_week") >= 5).cast("int").alias("is_weekend"), F.lit(0).alias("desc_traffic_slow"),
         (F.col("event_cause") == "vehicle_breakdown").cast("int").alias("desc_breakdown"),
         (F.col("holiday_type") != "none").cast("int").alias("is_holiday"), "holiday_risk_tier",
-        "estimated_attendance", "has_vip", "is_route_event")
+        "estimated_attendance", "has_vip", "is_route_event", "holiday_name")
 
 
 class CorridorStats(Estimator):
@@ -94,8 +97,8 @@ class CorridorStats(Estimator):
         return CorridorStatsModel(per.cache(), attach_scalars(overall, med).cache())
 
 
-class CorridorStatsModel(Model):
-    """Adds the four corridor statistics to any row with a corridor."""
+class CorridorStatsModel(Model, MLWritable, MLReadable):
+    """Adds the four corridor statistics to any row with a corridor; saved with its table and fallback values."""
 
     def __init__(self, table: DataFrame, fallback: DataFrame):
         super().__init__()
@@ -110,3 +113,28 @@ class CorridorStatsModel(Model):
                 .withColumn("corridor_closure_rate", F.coalesce("corridor_closure_rate", "f_closure"))
                 .drop("f_high", "f_count", "f_auth", "f_closure"))
 
+
+    def write(self) -> MLWriter:
+        return _StatsWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _StatsReader()
+
+
+class _StatsWriter(MLWriter):
+    def __init__(self, model: CorridorStatsModel):
+        super().__init__()
+        self.model = model
+
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession)
+        self.model.table.write.parquet(f"{path}/corridors")
+        self.model.fallback.write.parquet(f"{path}/fallback")
+
+
+class _StatsReader(MLReader):
+    def load(self, path: str) -> CorridorStatsModel:
+        model = CorridorStatsModel(*(self.sparkSession.read.parquet(f"{path}/{name}") for name in ("corridors", "fallback")))
+        model._resetUid(DefaultParamsReader.loadMetadata(path, self.sparkSession)["uid"])
+        return model

@@ -20,6 +20,7 @@ from roadpulse.models import training as T
 from roadpulse.models.features import (
     CATEGORICAL, NUMERIC, STATS, CorridorStats, severity_label,
 )
+from roadpulse.models.planning import DURATION_CLASSES, DurationRule, PlanningModels
 from roadpulse.operators import impact, metrics
 from roadpulse.plans.catalog import catalog
 from roadpulse.plans.queries_core import congestion_labels_of, duration_labels_of
@@ -168,75 +169,86 @@ def risk_model_auc(spark: SparkSession, base: str) -> DataFrame:
     return metrics.auc(df)
 
 
-DURATION_CLASSES = ["SHORT", "MEDIUM", "LONG"]
+def _duration_candidates() -> dict[str, Pipeline]:
+    """A: classes; B and C: regression on the logarithm of hours."""
+    return {name: Pipeline(stages=T.feature_stages() + [last]) for name, last in {
+        "A": T.forest(max_bins=T.MAX_BINS),
+        "B": GBTRegressor(labelCol="y", maxIter=30, maxDepth=5, maxBins=T.MAX_BINS, seed=42),
+        "C": RandomForestRegressor(labelCol="y", numTrees=100, maxDepth=12, maxBins=T.MAX_BINS, seed=42)}.items()}
+
+
+def _duration_rows(cat) -> tuple[DataFrame, float, float]:
+    """Training incidents with a duration class, and the two limits between the classes (0 if there are no durations)."""
+    feats = cat.model_features()
+    lab = duration_labels_of(impact.assign_split(feats.select("incident_id", "duration_h")))
+    limits = lab.select("low", "high").first()
+    dmap = F.create_map(*[x for i, c in enumerate(DURATION_CLASSES) for x in (F.lit(c), F.lit(float(i)))])
+    rows = (feats.filter(F.col("split") == "train").drop("label")
+            .join(lab.select("incident_id", "duration_label"), "incident_id")
+            .filter(F.col("duration_label").isNotNull())
+            .withColumn("label", dmap[F.col("duration_label")])
+            .withColumn("y", F.log1p("duration_h")))
+    low, high = limits or (None, None)
+    return rows, low or 0.0, high or 0.0
+
+
+def _fit_duration(name: str, rows: DataFrame):
+    return _duration_candidates()[name].fit(T.balanced_weights(rows) if name == "A" else rows)
 
 
 def duration_fitted(cat):
-    """Choose between classifier A and log-duration regressors B/C by hold-out scores."""
+    """Choose between classifier A and log-duration regressors B/C by hold-out scores: ``rule``, fitted ``model``, ``scores``."""
     def build():
-        feats = cat.model_features()
-        lab = duration_labels_of(impact.assign_split(feats.select("incident_id", "duration_h")))
-        low_high = lab.select("low", "high").limit(1).first()
-        lo, hi = low_high["low"], low_high["high"]
-        dmap = F.create_map(*[x for i, c in enumerate(DURATION_CLASSES) for x in (F.lit(c), F.lit(float(i)))])
-        rows = (feats.filter(F.col("split") == "train").drop("label")
-                .join(lab.select("incident_id", "duration_label"), "incident_id")
-                .filter(F.col("duration_label").isNotNull())
-                .withColumn("label", dmap[F.col("duration_label")])
-                .withColumn("y", F.log1p("duration_h")))
+        rows, low, high = _duration_rows(cat)
+        majority = rows.groupBy("duration_label").count().orderBy(F.desc("count"), "duration_label").first()
+        if majority is None:
+            return {"rule": DurationRule("majority", low, high, DURATION_CLASSES[0]), "model": None, "scores": {}}
         fit, hold = rows.filter(~_holdout("duration")).cache(), rows.filter(_holdout("duration")).cache()
-        bins = T.MAX_BINS
-        candidates = {
-            "A": (Pipeline(stages=T.feature_stages() + [T.forest(max_bins=bins)]), T.balanced_weights(fit)),
-            "B": (Pipeline(stages=T.feature_stages() + [GBTRegressor(labelCol="y", maxIter=30, maxDepth=5,
-                                                                     maxBins=bins, seed=42)]), fit),
-            "C": (Pipeline(stages=T.feature_stages() + [RandomForestRegressor(labelCol="y", numTrees=100, maxDepth=12,
-                                                                              maxBins=bins, seed=42)]), fit),
-        }
         # The three candidates are independent: fit them concurrently.
         with ThreadPoolExecutor(max_workers=3) as pool:
-            fitted = dict(zip(candidates, pool.map(lambda pc: pc[0].fit(pc[1]), candidates.values())))
-        a, b, c = fitted["A"], fitted["B"], fitted["C"]
-        f1_a = T.macro_f1_of(a.transform(hold))
+            models = dict(zip("ABC", pool.map(lambda name: _fit_duration(name, fit), "ABC")))
 
         def mae(m):
             p = m.transform(hold).select(F.avg(F.abs(F.expm1("prediction") - F.col("duration_h"))).alias("e"))
             return p.first()["e"]
-        mae_b, mae_c = mae(b), mae(c)
-        majority = rows.groupBy("duration_label").count().orderBy(F.desc("count"), "duration_label").first()[0]
+        f1_a, mae_b, mae_c = T.macro_f1_of(models["A"].transform(hold)), mae(models["B"]), mae(models["C"])
+        errors = [e for e in (mae_b, mae_c) if e is not None]
         if f1_a > 0.45:
             chosen = "A"
-        elif min(mae_b, mae_c) <= 2.0:
+        elif errors and min(errors) <= 2.0:
             chosen = "B" if mae_b <= mae_c else "C"
         else:
             chosen = "majority"
         scores = {"A_macro_f1": f1_a, "B_mae_h": mae_b, "C_mae_h": mae_c}
-        models = {"A": a, "B": b, "C": c}
-        return {"chosen": chosen, "model": models.get(chosen), "low": lo, "high": hi, "majority": majority,
-                "scores": scores}
+        return {"rule": DurationRule(chosen, low, high, majority[0]), "model": models.get(chosen), "scores": scores}
     return cat.memo("duration_model", build)
 
 
 def duration_model(spark: SparkSession, base: str) -> DataFrame:
     """SHORT / MEDIUM / LONG duration for validation and test incidents, with the chosen candidate."""
     cat = catalog(spark, base)
-    st = duration_fitted(cat)
+    found = duration_fitted(cat)
     rows = cat.model_features().filter(F.col("split").isin("val", "test"))
-    return predict_duration(st, rows, "incident_id")
-
-
-def predict_duration(st: dict, rows: DataFrame, key: str) -> DataFrame:
-    if st["chosen"] == "majority":
-        pred = F.lit(st["majority"])
-        out = rows.select(key, pred.alias("predicted"))
-    elif st["chosen"] == "A":
-        names = F.array(*[F.lit(c) for c in DURATION_CLASSES])
-        out = st["model"].transform(rows).select(key, F.element_at(names, F.col("prediction").cast("int") + 1).alias("predicted"))
-    else:
-        h = F.expm1("prediction")
-        lab = F.when(h <= st["low"], "SHORT").when(h <= st["high"], "MEDIUM").otherwise("LONG")
-        out = st["model"].transform(rows).select(key, lab.alias("predicted"))
-    return out.withColumn("chosen", F.lit(st["chosen"]))
+    scored = found["model"].transform(rows) if found["model"] else rows
+    return scored.select("incident_id", found["rule"].label().alias("predicted"), F.lit(found["rule"].chosen).alias("chosen"))
+
+
+def planning_models(cat) -> PlanningModels:
+    """The models that plans use, as loaded from storage.
+
+    The first call of a run fits each model on all its training rows, those held
+    out for its evaluation included, and saves the set below ``cat.path("models")``.
+    """
+    def build():
+        fit, hold = _risk_rows(cat)
+        found = duration_fitted(cat)
+        chosen = found["rule"].chosen
+        PlanningModels(
+            severity=severity_model(cat), congestion=_fit_risk(fit.union(hold), "congested"), law_order=_fit_risk(fit.union(hold), "law_order"),
+            duration=None if chosen == "majority" else _fit_duration(chosen, _duration_rows(cat)[0]), rule=found["rule"],
+        ).save(cat.spark, cat.path("models"))
+        return PlanningModels.load(cat.spark, cat.path("models"))
+    return cat.memo("planning_models", build)
 
 
 def _test_scores(cat) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadpulse.models import explain
 from roadpulse.models import training as T
+from roadpulse.models.features import CATEGORICAL, NUMERIC, incident_inputs
+from roadpulse.models.planning import PlanningModels
 from roadpulse.operators import knn, recommend
-from roadpulse.operators.frames import attach_scalars
+from roadpulse.operators.frames import attach_scalars, positions
 from roadpulse.plans import queries_core as core
 from roadpulse.plans import queries_models as qm
 from roadpulse.plans.catalog import catalog
@@ -42,34 +44,58 @@ def knn_similar_incidents(spark: SparkSession, base: str, k: int = 5) -> DataFra
 
 
 def fit_planning_models(spark: SparkSession, base: str) -> DataFrame:
-    """Fit and save the planning models and the diversion graph; one row per held-out score."""
+    """Fit, save and load the planning models and the diversion graph; one row per held-out score."""
     cat = catalog(spark, base)
-    out_dir = cat.path("models")
-    sev = qm.severity_model(cat)
-    sev_stats = sev.stages[0]
-    PipelineModel(stages=sev.stages[1:]).write().overwrite().save(f"{out_dir}/severity_forest")
-    sev_stats.table.write.mode("overwrite").parquet(f"{out_dir}/severity_corridor_stats")
-    test = cat.model_features().filter(F.col("split") == "test")
-    sev_f1 = T.macro_f1_of(sev.transform(test))
-    hold, risk = qm.risk_models_fitted(cat)
-    for name, m in risk.items():
-        m.write().overwrite().save(f"{out_dir}/risk_{name}")
+    qm.planning_models(cat)
+    sev_f1 = T.macro_f1_of(qm.severity_model(cat).transform(cat.model_features().filter(F.col("split") == "test")))
     aucs = {r["series"]: r["auc"] for r in qm.risk_model_auc(spark, base).collect()}
-    dur = qm.duration_fitted(cat)
-    if dur["model"] is not None:
-        PipelineModel(stages=dur["model"].stages[1:]).write().overwrite().save(f"{out_dir}/duration_{dur['chosen']}")
-        dur["model"].stages[0].table.write.mode("overwrite").parquet(f"{out_dir}/duration_corridor_stats")
-    graph = cat.diversion_graph()
-    graph.write.mode("overwrite").parquet(f"{out_dir}/diversion_graph")
+    found = qm.duration_fitted(cat)
     rows = [("severity", "test_macro_f1", float(sev_f1)),
             ("risk_congestion", "holdout_auc", aucs.get("congestion")),
             ("risk_law_order", "holdout_auc", aucs.get("law_order")),
-            ("duration", f"chosen_{dur['chosen']}", 1.0)]
-    rows += [("duration", k, float(v)) for k, v in dur["scores"].items()]
-    rows.append(("diversion_graph", "edges", float(graph.count())))
+            ("duration", f"chosen_{found['rule'].chosen}", 1.0), *[("duration", k, v) for k, v in found["scores"].items()],
+            ("diversion_graph", "edges", float(cat.diversion_graph().count()))]
     return spark.createDataFrame(rows, "model string, metric string, value double")
 
 
+def triage_open_incidents(spark: SparkSession, base: str, models: str | None = None) -> DataFrame:
+    """Every open incident's forecasts, ranked by the chance of HIGH severity.
+
+    ``models`` is a folder that :meth:`PlanningModels.save` has written, in this
+    run or an earlier one; nothing is fitted then.  Without it, the run's own
+    saved models are used, which are fitted first if there are none yet.
+    """
+    cat = catalog(spark, base)
+    stored = PlanningModels.load(spark, models) if models else qm.planning_models(cat)
+    current = cat.current().filter(F.col("status") == "active")
+    scored = stored.score(incident_inputs(current, cat.text_flags(), cat.holiday_dimension()))
+    scores = scored.select("incident_id", "predicted", "p_low", "p_medium", "p_high", "p_congestion", "p_law_order", "duration")
+    ranked = positions(scores, [], [F.desc("p_high"), "incident_id"])
+    return ranked.select("incident_id", (F.col("pos") + 1).alias("rank"), *scores.columns[1:])
+
+
+def risk_explanations(spark: SparkSession, base: str, top: int = 5) -> DataFrame:
+    """The features that raise or lower each upcoming event's two risks the most, against the mean training incident."""
+    cat = catalog(spark, base)
+    stored = qm.planning_models(cat)
+    train = cat.model_features().filter(F.col("split") == "train").select(*CATEGORICAL, *NUMERIC)
+    events = cat.event_features().select("plan_id", *CATEGORICAL, *NUMERIC)
+    found = []
+    for name in ("congestion", "law_order"):
+        nodes = explain.forest_nodes(spark, f"{cat.path('models')}/{name}")
+        found.append(explain.contributions(getattr(stored, name), nodes, CATEGORICAL + NUMERIC, events, train)
+                     .select("plan_id", F.lit(name).alias("model"), "contributions"))
+    total = F.aggregate("contributions", F.lit(0.0), lambda acc, c: acc + F.abs(c["value"]))
+    strongest = F.slice(F.array_sort(F.transform("contributions", lambda c: F.struct(
+        (-F.abs(c["value"])).alias("less"), c["feature"].alias("feature"), c["value"].alias("contribution")))), 1, top)
+    c = F.col("c.contribution")
+    return (found[0].union(found[1]).select("plan_id", "model", total.alias("total"), F.posexplode(strongest).alias("i", "c"))
+            .select("plan_id", "model", (F.col("i") + 1).alias("rank"), "c.feature", F.initcap(F.replace("c.feature", F.lit("_"), F.lit(" "))).alias("display"),
+                    "c.contribution", F.when(c >= 0, "+").otherwise("-").alias("direction"),
+                    F.when(F.col("total") > 0, F.round(100 * F.abs(c) / F.col("total"), 1)).otherwise(0.0).alias("pct"),
+                    F.concat(F.col("model"), F.lit(" random forest")).alias("explained_model")))
+
+
 def similar_incident_evidence(spark: SparkSession, base: str) -> DataFrame:
     """What happened in the similar past incidents of every upcoming event, and their mean excess."""
     cat = catalog(spark, base)
@@ -80,15 +106,6 @@ def similar_incident_evidence(spark: SparkSession, base: str) -> DataFrame:
         "plan_id", "rank", "incident_id", "corridor", "event_cause", "severity", "excess_score", mean.alias("mean_excess"))
 
 
-def _forecasts(cat) -> DataFrame:
-    """``(plan_id, duration, p_congestion, p_law_order)`` of every upcoming event."""
-    ev = cat.event_features()
-    _, risk = qm.risk_models_fitted(cat)
-    dur = qm.predict_duration(qm.duration_fitted(cat), ev, "plan_id").select("plan_id", F.col("predicted").alias("duration"))
-    return (dur.join(qm._p1(risk["congested"], ev, "p_congestion", "plan_id"), "plan_id")
-            .join(qm._p1(risk["law_order"], ev, "p_law_order", "plan_id"), "plan_id"))
-
-
 def plan_forecast_card(spark: SparkSession, base: str) -> DataFrame:
     """Every event's forecast in words: duration class with its limits, each risk as a label and a ten-cell bar."""
     cat = catalog(spark, base)
@@ -104,7 +121,7 @@ def plan_forecast_card(spark: SparkSession, base: str) -> DataFrame:
         cells = F.bround(p * 10).cast("int")
         risks += [p.alias(f"{name}_prob"), _risk_label(p).alias(f"{name}_label"),
                   F.concat(F.repeat(F.lit("█"), cells), F.repeat(F.lit("░"), 10 - cells)).alias(f"{name}_bar")]
-    return attach_scalars(_forecasts(cat), limits).select("plan_id", "duration", "low_min", "high_min", text.alias("duration_text"), *risks)
+    return attach_scalars(qm.planning_models(cat).score(cat.event_features()), limits).select("plan_id", "duration", "low_min", "high_min", text.alias("duration_text"), *risks)
 
 
 def plan_upcoming_events(spark: SparkSession, base: str) -> DataFrame:
@@ -113,8 +130,9 @@ def plan_upcoming_events(spark: SparkSession, base: str) -> DataFrame:
 
     def build():
         ev = cat.event_features()
-        sev = T.class_probabilities(qm.severity_model(cat).transform(ev)).select(
-            "plan_id", F.col("predicted").alias("severity"), "p_low", "p_medium", "p_high")
+        forecast = qm.planning_models(cat).score(ev).select(
+            "plan_id", F.col("predicted").alias("severity"), "p_low", "p_medium", "p_high", "duration", "p_congestion", "p_law_order",
+            "is_holiday", "holiday_risk_tier", "holiday_name")
         bar = cat.barricades()
         off = recommend.officer_requirements(bar).select(F.col("plan_id").alias("_pid"), F.col("severity").alias("_s"),
                                                          "total_min", "total_max")
@@ -124,17 +142,15 @@ def plan_upcoming_events(spark: SparkSession, base: str) -> DataFrame:
             F.sort_array(F.collect_list(F.struct("rank", "incident_id"))).alias("_s"))
         sim = sim.select("plan_id", F.transform("_s", lambda s: s["incident_id"]).alias("similar_incidents"))
         up = cat.upcoming().select("plan_id", "event_name", "corridor", "event_start", "estimated_attendance",
-                                   "requires_road_closure")
-        hol = ev.select("plan_id", "is_holiday", "holiday_risk_tier")
-        p = (up.join(sev, "plan_id", "left").join(_forecasts(cat), "plan_id", "left")
-             .join(bar, "plan_id", "left").join(div, "plan_id", "left")
-             .join(sim, "plan_id", "left").join(hol, "plan_id", "left"))
+                                   "requires_road_closure", "has_vip", "is_route_event")
+        p = (up.join(forecast, "plan_id", "left").join(bar, "plan_id", "left").join(div, "plan_id", "left")
+             .join(sim, "plan_id", "left"))
         p = p.join(off, (F.col("plan_id") == F.col("_pid")) & (F.col("severity") == F.col("_s")), "left").drop("_pid", "_s")
         return p.select("plan_id", "event_name", "corridor", "event_start", "hour_band", "severity", "p_low",
                         "p_medium", "p_high", "duration", "p_congestion", "p_law_order", "barricades", "radius_used",
                         F.col("total_min").alias("officers_min"), F.col("total_max").alias("officers_max"),
                         "diversions", "diversion_source", "similar_incidents", "is_holiday", "holiday_risk_tier",
-                        "estimated_attendance", "requires_road_closure")
+                        "holiday_name", "estimated_attendance", "requires_road_closure", "has_vip", "is_route_event")
     return cat._materialize("event_plans", build)
 
 
@@ -142,36 +158,32 @@ def _risk_label(p):
     return F.when(p.isNull(), F.lit(None)).when(p < 0.33, "LOW").when(p < 0.66, "MEDIUM").otherwise("HIGH")
 
 
-def _join_list(c):
-    return F.when(F.size(c) > 0, F.concat_ws("; ", c))
+def _listed(c: str):
+    return F.when(F.size(c) > 0, F.array_join(c, "; ")).otherwise("None")
 
 
-def _pct(c):
-    return F.format_number(F.col(c) * 100, 1)
+def _percent(p):
+    return F.concat(F.round(p * 100).cast("int").cast("string"), F.lit("%"))
 
 
-def export_event_plan(spark: SparkSession, base: str) -> DataFrame:
-    """Each plan as fifteen (field, value) text rows for download."""
-    p = plan_upcoming_events(spark, base)
-    fields = [
-        ("Event", F.col("event_name")),
-        ("Corridor", F.col("corridor")),
-        ("Start (UTC)", F.date_format("event_start", "yyyy-MM-dd HH:mm")),
-        ("Time band", F.col("hour_band")),
-        ("Predicted severity", F.col("severity")),
-        ("Severity confidence", F.concat(F.lit("LOW "), _pct("p_low"), F.lit("%; MEDIUM "), _pct("p_medium"),
-                                         F.lit("%; HIGH "), _pct("p_high"), F.lit("%"))),
-        ("Expected duration", F.col("duration")),
-        ("Congestion risk", F.concat_ws(" ", _risk_label(F.col("p_congestion")), _pct("p_congestion"))),
-        ("Law and order risk", F.concat_ws(" ", _risk_label(F.col("p_law_order")), _pct("p_law_order"))),
-        ("Officers", F.concat(F.col("officers_min").cast("string"), F.lit("-"), F.col("officers_max").cast("string"))),
-        ("Barricade junctions", _join_list(F.col("barricades"))),
-        ("Diversions", _join_list(F.col("diversions"))),
-        ("Holiday tier", F.col("holiday_risk_tier").cast("string")),
-        ("Similar incidents", _join_list(F.transform("similar_incidents", lambda x: x.cast("string")))),
-        ("Road closure", F.col("requires_road_closure").cast("string")),
-    ]
-    rows = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(n).alias("field"), v.cast("string").alias("value"))
-                     for i, (n, v) in enumerate(fields)])
-    return p.select("plan_id", F.explode(rows).alias("r")).select("plan_id", "r.position", "r.field", "r.value")
+def _yes(c: str):
+    return F.when(F.col(c), "True").otherwise("False")
+
 
+def plan_upcoming_events_fields(spark: SparkSession, base: str) -> DataFrame:
+    """Every plan as fifteen text fields, as planners download it; an empty list reads ``None``."""
+    return plan_upcoming_events(spark, base).select(
+        "plan_id", F.col("event_name").alias("event"), "corridor", "severity",
+        _percent(F.greatest("p_low", "p_medium", "p_high")).alias("confidence"), "duration",
+        F.col("officers_min").cast("string").alias("officers_min"), F.col("officers_max").cast("string").alias("officers_max"),
+        _listed("barricades").alias("barricades"), _listed("diversions").alias("diversions"),
+        _percent(F.col("p_congestion")).alias("congestion_prob"), _percent(F.col("p_law_order")).alias("law_order_prob"),
+        F.coalesce("holiday_name", F.lit("")).alias("holiday"), F.col("estimated_attendance").cast("string").alias("estimated_attendance"),
+        _yes("has_vip").alias("vip_presence"), _yes("is_route_event").alias("route_event"))
+
+
+def export_event_plan(spark: SparkSession, base: str) -> DataFrame:
+    """The fifteen fields of every plan as ``(position, field, value)`` rows."""
+    plans = plan_upcoming_events_fields(spark, base)
+    fields = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in plans.columns[1:]])
+    return plans.select("plan_id", F.posexplode(fields).alias("i", "f")).select("plan_id", (F.col("i") + 1).alias("position"), "f.field", "f.value")
