@@ -15,13 +15,16 @@ What keeps the work in line with the input:
   the most common, which a group of edited copies resembles most.  Only classes
   that stay apart after that are listed once more, now under the rarest of all
   their shingles, and compared with those of other components there.  At that
-  length a list can't miss a link, and loosely edited copies of one text, which
-  are no near-duplicates, have enough shingles of their own to stay out of it.
+  length a list can't miss a link.  Loosely edited copies of one text share most
+  lists and yet are no near-duplicates.  The join tells them apart by their
+  parity bits and never makes those pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +40,8 @@ SKETCH_SIZE = 48
 SHARED_PART = 0.5
 #: Shingles whose frequency is known where the rarest are chosen; all others count as rarer.
 COMMON_SHINGLES = 200_000
+#: Bits that hold the parity of a set's shingles.  They tell apart sets of up to about 500 shingles.
+PARITY_BITS = 512
 
 _SET = "set_a long, set_b long, n_shingles long"
 
@@ -110,9 +115,12 @@ def _similar(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
 
 
 def _rarest(whole: DataFrame, percent: int) -> DataFrame:
-    """``(value, node, after)``: each class under so many of its rarest shingles that two similar ones must share one.
+    """``(value, node, after, parity)``: each class under so many of its rarest shingles that two similar ones must share one.
 
     ``after`` counts the class's shingles from this one on, in the common order.
+    ``parity`` has a bit for each slot of a hash table: whether it holds an odd
+    number of the class's shingles.  Two sets differ by as many shingles, at
+    least, as their parities differ by bits.
     """
     common = (whole.select(F.explode("hashes").alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n")).filter("n > 2")
               .orderBy(F.desc("n"), "value").limit(COMMON_SHINGLES).toArrow().sort_by("value"))
@@ -128,10 +136,13 @@ def _rarest(whole: DataFrame, percent: int) -> DataFrame:
                     at = np.minimum(np.searchsorted(values, own), len(values) - 1)
                     n = np.where(values[at] == own, counts[at], 0)
                 chosen = own[np.lexsort((own, n))[:len(own) * (100 - percent) // 100 + 1]]
-                yield pa.RecordBatch.from_arrays([pa.array(chosen), pa.array(np.full(len(chosen), node)), pa.array(len(own) - np.arange(len(chosen)))],
-                                                 names=["value", "node", "after"])
+                odd = np.bincount(own & (PARITY_BITS - 1), minlength=PARITY_BITS) & 1
+                parity = pa.array([np.packbits(odd.astype(np.uint8)).view(np.int64)], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(chosen), pa.array(np.full(len(chosen), node)), pa.array(len(own) - np.arange(len(chosen))),
+                     parity.take(pa.array(np.zeros(len(chosen), np.int64)))], names=["value", "node", "after", "parity"])
 
-    return whole.select("node", "hashes").mapInArrow(run, "value long, node long, after long")
+    return whole.select("node", "hashes").mapInArrow(run, "value long, node long, after long, parity array<long>")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -170,17 +181,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     apart = placed.join(split, "value").select("node").distinct()
     whole = saved(_whole_sets(docs, named.join(apart, "node"), shingle_words), "whole-sets")
     placed = saved(_rarest(whole, percent).join(parts, "node", "left").join(named.select("node", "n_shingles"), "node")
-                   .select("value", "node", "n_shingles", "after", F.coalesce("component", "node").alias("part")), "rare-lists")
+                   .select("value", "node", "n_shingles", "after", "parity", F.coalesce("component", "node").alias("part")), "rare-lists")
     largest = (placed.groupBy("value", "part").agg(F.count("node").alias("n"))
                .groupBy("value").agg(F.max(F.struct("n", "part")).alias("most"), F.count("part").alias("parts"))
                .filter("parts > 1").select("value", F.col("most.part").alias("most")))
     mixed = placed.join(largest, "value")
-    few = mixed.filter("part <> most").select("value", *[F.col(c).alias(f"{c}_x") for c in ("node", "n_shingles", "after", "part")])
+    few = mixed.filter("part <> most").select("value", *[F.col(c).alias(f"{c}_x") for c in ("node", "n_shingles", "after", "parity", "part")])
     one, other = (F.struct(F.col(f"node{x}").alias("a"), F.col(f"n_shingles{x}").alias("n")) for x in ("", "_x"))
-    # From the first value that two sets share, both must go on for as long as similar sets of their sizes overlap.
+    # Similar sets of these sizes share `enough / (100 + percent)` shingles.  From the first shared value on, both must have as
+    # many left, and those that differ by their parities can't be shared.
+    total = F.col("n_shingles") + F.col("n_shingles_x")
+    enough = total * percent
+    differ = reduce(add, [F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("parity_x")[i])) for i in range(PARITY_BITS // 64)])
     rest = (few.join(mixed, "value")
-            .filter((F.col("part") != F.col("part_x"))
-                    & (F.least("after", "after_x") * (100 + percent) >= (F.col("n_shingles") + F.col("n_shingles_x")) * percent))
+            .filter((F.col("part") != F.col("part_x")) & (F.least("after", "after_x") * (100 + percent) >= enough)
+                    & ((total - differ) * (100 + percent) >= 2 * enough))
             .select(F.least(one, other).alias("x"), F.greatest(one, other).alias("y")).distinct()
             .select("x.a", F.col("y.a").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")))
     links = links.union(_similar(rest, whole, percent))
