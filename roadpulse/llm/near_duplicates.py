@@ -43,17 +43,25 @@ COMMON_SHINGLES = 200_000
 #: Bits that hold the parity of a set's shingles.  They tell apart sets of up to about 500 shingles.
 PARITY_BITS = 512
 
-_SET = "set_a long, set_b long, n_shingles long"
+_SET = "set_a long, set_b long, n_shingles long, parity array<long>"
 
 
 def _sets(docs: DataFrame, shingle_words: int, keep: int | None) -> DataFrame:
-    """``(id, set_a, set_b, n_shingles, hashes)`` of ``docs(id, text)``; two numbers name a set, ``hashes`` are its smallest ``keep``."""
+    """``(id, set_a, set_b, n_shingles, parity, hashes)`` of ``docs(id, text)``.
+
+    Two numbers name a set, and ``hashes`` are its smallest ``keep``.  ``parity``
+    has a bit for each slot of a hash table: whether it holds an odd number of
+    shingles.  Two sets differ by as many shingles, at least, as their parities
+    differ by bits.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, j in batches_of(batch.column(1)):
                 names, sizes, kept = [], [], []
-                for own in shingle_sets(batch.column(1).slice(i, j - i), shingle_words):
+                odd = np.zeros((j - i, PARITY_BITS), np.uint8)
+                for row, own in enumerate(shingle_sets(batch.column(1).slice(i, j - i), shingle_words)):
+                    odd[row] = np.bincount(own & (PARITY_BITS - 1), minlength=PARITY_BITS) & 1
                     u = own.view(np.uint64)
                     names.append((mix(u, 11).sum(dtype=np.uint64), mix(u, 12).sum(dtype=np.uint64)))
                     sizes.append(len(own))
@@ -62,8 +70,9 @@ def _sets(docs: DataFrame, shingle_words: int, keep: int | None) -> DataFrame:
                 both = np.array(names, np.uint64).reshape(-1, 2).view(np.int64)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(i, j - i), pa.array(both[:, 0]), pa.array(both[:, 1]), pa.array(sizes, pa.int64()),
+                    pa.ListArray.from_arrays(pa.array(np.arange(j - i + 1) * (PARITY_BITS // 64), pa.int32()), pa.array(np.packbits(odd).view(np.int64))),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(kept)))],
-                    names=["id", "set_a", "set_b", "n_shingles", "hashes"])
+                    names=["id", "set_a", "set_b", "n_shingles", "parity", "hashes"])
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(run, f"id {kind}, {_SET}, hashes array<long>")
@@ -115,12 +124,9 @@ def _similar(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
 
 
 def _rarest(whole: DataFrame, percent: int) -> DataFrame:
-    """``(value, node, after, parity)``: each class under so many of its rarest shingles that two similar ones must share one.
+    """``(value, node, after)``: each class under so many of its rarest shingles that two similar ones must share one.
 
     ``after`` counts the class's shingles from this one on, in the common order.
-    ``parity`` has a bit for each slot of a hash table: whether it holds an odd
-    number of the class's shingles.  Two sets differ by as many shingles, at
-    least, as their parities differ by bits.
     """
     common = (whole.select(F.explode("hashes").alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n")).filter("n > 2")
               .orderBy(F.desc("n"), "value").limit(COMMON_SHINGLES).toArrow().sort_by("value"))
@@ -129,20 +135,21 @@ def _rarest(whole: DataFrame, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, counts = known.value
         for batch in batches:
-            for node, own in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            lists, left = [], []
+            for own in batch.column(1):
                 own = own.values.to_numpy()
                 n = np.zeros(len(own), np.int64)
                 if len(values):
                     at = np.minimum(np.searchsorted(values, own), len(values) - 1)
                     n = np.where(values[at] == own, counts[at], 0)
-                chosen = own[np.lexsort((own, n))[:len(own) * (100 - percent) // 100 + 1]]
-                odd = np.bincount(own & (PARITY_BITS - 1), minlength=PARITY_BITS) & 1
-                parity = pa.array([np.packbits(odd.astype(np.uint8)).view(np.int64)], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(chosen), pa.array(np.full(len(chosen), node)), pa.array(len(own) - np.arange(len(chosen))),
-                     parity.take(pa.array(np.zeros(len(chosen), np.int64)))], names=["value", "node", "after", "parity"])
+                lists.append(own[np.lexsort((own, n))[:len(own) * (100 - percent) // 100 + 1]])
+                left.append(len(own) - np.arange(len(lists[-1])))
+            nodes = np.repeat(batch.column(0).to_numpy(), [len(x) for x in lists])
+            if len(nodes):
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(lists)), pa.array(nodes), pa.array(np.concatenate(left))],
+                                                 names=["value", "node", "after"])
 
-    return whole.select("node", "hashes").mapInArrow(run, "value long, node long, after long, parity array<long>")
+    return whole.select("node", "hashes").mapInArrow(run, "value long, node long, after long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -163,7 +170,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = saved(_sets(docs, shingle_words, SKETCH_SIZE), "sketches")
     classes = saved(rows.filter("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles", "hashes")
-                    .agg(F.min("id").alias("rep")).withColumn("node", F.monotonically_increasing_id()), "classes")
+                    .agg(F.min("id").alias("rep"), F.first("parity").alias("parity")).withColumn("node", F.monotonically_increasing_id()), "classes")
     named = classes.filter("rep is not null")
     listed = saved(_listed(named), "inverted-lists")
 
@@ -181,11 +188,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     apart = placed.join(split, "value").select("node").distinct()
     whole = saved(_whole_sets(docs, named.join(apart, "node"), shingle_words), "whole-sets")
     placed = saved(_rarest(whole, percent).join(parts, "node", "left").join(named.select("node", "n_shingles"), "node")
-                   .select("value", "node", "n_shingles", "after", "parity", F.coalesce("component", "node").alias("part")), "rare-lists")
+                   .select("value", "node", "n_shingles", "after", F.coalesce("component", "node").alias("part")), "rare-lists")
     largest = (placed.groupBy("value", "part").agg(F.count("node").alias("n"))
                .groupBy("value").agg(F.max(F.struct("n", "part")).alias("most"), F.count("part").alias("parts"))
                .filter("parts > 1").select("value", F.col("most.part").alias("most")))
-    mixed = placed.join(largest, "value")
+    mixed = placed.join(largest, "value").join(named.select("node", "parity"), "node")
     few = mixed.filter("part <> most").select("value", *[F.col(c).alias(f"{c}_x") for c in ("node", "n_shingles", "after", "parity", "part")])
     one, other = (F.struct(F.col(f"node{x}").alias("a"), F.col(f"n_shingles{x}").alias("n")) for x in ("", "_x"))
     # Similar sets of these sizes share `enough / (100 + percent)` shingles.  From the first shared value on, both must have as
