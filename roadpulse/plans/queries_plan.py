@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.columns import clip, utc_date
-from roadpulse.operators import calendar, recommend, spatial
+from roadpulse.operators import backtest, calendar, conflicts, recommend, spatial
 from roadpulse.operators.frames import exact_quantiles
 from roadpulse.operators.profile import union_all
 from roadpulse.plans.catalog import catalog
@@ -24,6 +24,19 @@ def corridor_stats(spark: SparkSession, base: str) -> DataFrame:
     return catalog(spark, base).corridor_stats()
 
 
+def baseline_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Month by month, how far the baselines of all earlier months miss the window counts, beside a plain mean."""
+    cat = catalog(spark, base)
+    rows = cat.current().select("incident_id", "start_ts", "corridor", "zone", "hour_band", "day_of_week")
+    return backtest.forecast_errors(rows.join(cat.window_counts().select("incident_id", "window_count"), "incident_id"))
+
+
+def event_plan_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Upcoming events that are close in time and use the same corridor, diversion or barricade junction."""
+    cat = catalog(spark, base)
+    return conflicts.plan_conflicts(cat.upcoming(), diversion_lookup(spark, base), cat.barricades())
+
+
 def forward_cooccurrence(spark: SparkSession, base: str) -> DataFrame:
     """Per train/val incident and other corridor: incidents there within the next hour."""
     return catalog(spark, base).cooccurrence()
