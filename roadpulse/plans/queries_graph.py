@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.operators import graph, spatial
+from roadpulse.operators import graph, routes, spatial
 from roadpulse.plans.catalog import catalog
 
 # Bounding box of the city road network (lat, lng bounds, inclusive).
@@ -132,6 +132,15 @@ def corridor_alternative_routes(spark: SparkSession, base: str, n_routes: int =
     return out
 
 
+def alternative_route_details(spark: SparkSession, base: str) -> DataFrame:
+    """Length, detour ratio, repeated segments and nodes of up to two ways around each blocked corridor."""
+    cat = catalog(spark, base)
+    trips = corridor_route_path(spark, base).filter("length_m > 0").select(
+        F.col("corridor").alias("qid"), F.col("start_node").alias("start"), F.col("end_node").alias("end"))
+    found = routes.alternative_routes(graph.min_edge_lengths(cat.read("road_edges")), trips, max_ratio=MAX_DETOUR_RATIO)
+    return found.withColumnRenamed("qid", "corridor")
+
+
 # -- reference SQL (DuckDB dialect) ---------------------------------------------
 
 # In, out and total degree of every road node.

@@ -60,14 +60,7 @@ def stream_live_excess(spark: SparkSession, base: str) -> DataFrame:
     d = _run_dir(cat, "live_excess")
     baselines = cat.baselines()
     wm = jobs.live_excess_stream(spark, _source(base, "incident_log"), baselines, f"{d}/sink", f"{d}/checkpoint")
-    sink = f"{d}/sink"
-    try:
-        spark.read.parquet(sink)
-    except Exception:
-        spark.createDataFrame([], "corridor string, window_start timestamp, window_end timestamp, n bigint, "
-                                  "baseline double, excess double").write.parquet(sink)
-    return jobs._flush_open(spark, sink, cat.read("incident_log"), wm,
-                            lambda raw: jobs.live_excess_batch(raw, baselines))
+    return jobs._flush_open(spark, f"{d}/sink", cat.read("incident_log"), wm, lambda raw: jobs.live_excess_batch(raw, baselines))
 
 
 def stream_report_ingest(spark: SparkSession, base: str) -> DataFrame:

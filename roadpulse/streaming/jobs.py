@@ -57,8 +57,8 @@ def _flush_open(spark, sink: str, source_batch: DataFrame, watermark, build_batc
     computed from the same input with the same batch logic, restricted to
     windows not yet closed.
     """
-    closed = spark.read.parquet(sink)
     open_rows = build_batch(source_batch)
+    closed = spark.read.schema(open_rows.schema).parquet(sink)
     if watermark is not None:
         open_rows = open_rows.filter(F.col("window_end") > F.lit(watermark).cast("timestamp"))
     return closed.unionByName(open_rows.join(closed.select("corridor", "window_start"),
@@ -124,13 +124,13 @@ def with_baseline(counts: DataFrame, baselines: DataFrame) -> DataFrame:
 
 def live_excess_stream(spark: SparkSession, source: str, baselines: DataFrame, sink: str, checkpoint: str,
                        watermark: str = "48 hours") -> str | None:
-    """Sliding 2.5 h incident counts every 30 min, joined to the static baseline per micro-batch."""
-    agg = _window_counts(_valid_starts(incident_stream(spark, source)), watermark, "150 minutes", "30 minutes")
-
-    def write(batch: DataFrame, _epoch: int):
-        with_baseline(batch, baselines).write.mode("append").parquet(sink)
+    """Sliding 2.5 h incident counts every 30 min, less the static baseline.
 
-    q = _run(agg.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint))
+    The file sink lists each batch once, so a batch that is repeated after a stop adds no rows.
+    """
+    agg = _window_counts(_valid_starts(incident_stream(spark, source)), watermark, "150 minutes", "30 minutes")
+    q = _run(with_baseline(agg, baselines).writeStream.outputMode("append").format("parquet").option("path", sink)
+             .option("checkpointLocation", checkpoint))
     return _watermark_of(q)
 
 

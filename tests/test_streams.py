@@ -40,3 +40,17 @@ def test_live_excess_stream_matches_batch(spark, sf001):
     cols = ["corridor", "window_start", "window_end", "n"]
     assert _same(out.select(*cols), want.select(*cols))
     assert out.filter(F.col("baseline").isNotNull() & (F.abs(F.col("excess") - (F.col("n") - F.col("baseline"))) > 1e-9)).count() == 0
+
+
+def test_a_batch_repeated_after_a_stop_adds_no_rows(spark, sf001, tmp_path):
+    from roadpulse.plans.catalog import catalog
+    baselines = catalog(spark, sf001).baselines()
+    job = (spark, queries_streams._source(sf001, "incident_log"), baselines, str(tmp_path / "sink"), str(tmp_path / "ckpt"))
+    jobs.live_excess_stream(*job, watermark="1 hour")
+    once = spark.read.parquet(job[3]).collect()
+    # As if the run had stopped after it wrote its last batch and before it noted that.
+    last = max((p for p in (tmp_path / "ckpt" / "commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    for noted in (last, last.with_name(f".{last.name}.crc")):
+        noted.unlink(missing_ok=True)
+    jobs.live_excess_stream(*job, watermark="1 hour")
+    assert once and sorted(spark.read.parquet(job[3]).collect(), key=str) == sorted(once, key=str)
