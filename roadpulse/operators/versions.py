@@ -60,28 +60,12 @@ def version_order_key(df: DataFrame) -> Column:
 
 
 def latest_versions(raw: DataFrame) -> DataFrame:
-    """One raw row per incident_id: its winning version, with the order key kept.
+    """One raw row per incident_id: its winning version.
 
-    The order key travels with the row so that later merges can compare a
-    stored winner with new versions without re-deriving it.
+    The order key ends with all raw columns, so the greatest key alone is shuffled and gives the row.
     """
-    keyed = raw.select(F.col("incident_id"),
-                       F.struct(version_order_key(raw).alias("key"),
-                                F.struct(*[F.col(c) for c in RAW_COLUMNS]).alias("row")).alias("v"))
-    best = keyed.groupBy("incident_id").agg(F.max("v").alias("v"))
-    return best.select(F.col("v.key").alias("version_key"), "v.row.*")
-
-
-def merge_versions(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Winner per incident among stored winners and a batch of raw versions."""
-    stored_k = stored.select(F.col("incident_id"),
-                             F.struct(F.col("version_key").alias("key"),
-                                      F.struct(*[F.col(c) for c in RAW_COLUMNS]).alias("row")).alias("v"))
-    batch_k = batch.select(F.col("incident_id"),
-                           F.struct(version_order_key(batch).alias("key"),
-                                    F.struct(*[F.col(c) for c in RAW_COLUMNS]).alias("row")).alias("v"))
-    best = stored_k.unionByName(batch_k).groupBy("incident_id").agg(F.max("v").alias("v"))
-    return best.select(F.col("v.key").alias("version_key"), "v.row.*")
+    best = raw.groupBy("incident_id").agg(F.max(version_order_key(raw)).alias("v"))
+    return best.select(*[F.col(f"v.k{i}").alias(c) for i, c in enumerate(RAW_COLUMNS)])
 
 
 def quarantine_reason(df: DataFrame) -> Column:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.columns import parse_ts
 from roadpulse.plans.catalog import catalog
-from roadpulse.sources.incident_store import IncidentStore
+from roadpulse.operators import versions
+from roadpulse.sources import incident_history
 from roadpulse.sources.tables import REPORT_SCHEMA, table_path
 from roadpulse.streaming import jobs
 
@@ -22,15 +23,15 @@ def _run_dir(cat, name: str) -> str:
 
 
 def upsert_incident_versions(spark: SparkSession, base: str) -> DataFrame:
-    """Stored table from early versions, then a merge of all later versions."""
+    """Current incidents after a batch of later versions was added to the history of early ones."""
     cat = catalog(spark, base)
     raw = cat.read("incident_log")
     mod = parse_ts(F.col("modified_datetime"))
     early = mod.isNull() | (mod < F.to_timestamp(F.lit(UPSERT_CUTOFF)))
-    store = IncidentStore(spark, _run_dir(cat, "incident_store"))
-    store.merge(raw.filter(early))
-    store.merge(raw.filter(~early))
-    return store.current()
+    history = _run_dir(cat, "incident_history")
+    incident_history.append_versions(raw.filter(early), history)
+    incident_history.append_versions(raw.filter(~early), history)
+    return versions.current_incidents(incident_history.stored_versions(spark, history))
 
 
 def _source(base: str, name: str) -> str:
@@ -39,11 +40,11 @@ def _source(base: str, name: str) -> str:
 
 
 def stream_incident_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Incident export ingested as a file stream, upserted per micro-batch."""
+    """Incident export ingested as a file stream; each incident keeps its newest version."""
     cat = catalog(spark, base)
     d = _run_dir(cat, "incident_stream")
-    store = jobs.ingest_stream(spark, _source(base, "incident_log"), f"{d}/store", f"{d}/checkpoint")
-    return store.current()
+    jobs.ingest_stream(spark, _source(base, "incident_log"), f"{d}/history", f"{d}/checkpoint")
+    return versions.current_incidents(incident_history.stored_versions(spark, f"{d}/history"))
 
 
 def stream_hourly_corridor_volumes(spark: SparkSession, base: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.columns import hour_band, parse_ts, utc_hour, utc_weekday
-from roadpulse.sources.incident_store import IncidentStore
 from roadpulse.sources.tables import INCIDENT_LOG_SCHEMA, REPORT_SCHEMA
 
 HOUR = 3600
@@ -31,17 +30,10 @@ def incident_stream(spark: SparkSession, path: str, max_files: int | None = None
     return r.parquet(path)
 
 
-def ingest_stream(spark: SparkSession, source: str, store_root: str, checkpoint: str) -> IncidentStore:
-    """Upsert every micro-batch of raw incident versions into the versioned store."""
-    store = IncidentStore(spark, store_root)
-
-    def upsert(batch: DataFrame, _epoch: int):
-        if not batch.isEmpty():
-            store.merge(batch)
-
-    w = incident_stream(spark, source).writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    _run(w)
-    return store
+def ingest_stream(spark: SparkSession, source: str, history: str, checkpoint: str) -> None:
+    """Append raw incident versions to the history, each batch once; see :mod:`roadpulse.sources.incident_history`."""
+    _run(incident_stream(spark, source).writeStream.outputMode("append").format("parquet").option("path", history)
+         .option("checkpointLocation", checkpoint))
 
 
 def _valid_starts(raw: DataFrame) -> DataFrame:

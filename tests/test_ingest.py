@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from roadpulse.operators import versions
-from roadpulse.sources.incident_store import IncidentStore
+from roadpulse.sources.incident_history import append_versions, stored_versions
 from tests.helpers import raw_rows
 
 
@@ -56,18 +56,16 @@ def test_odd_table_one_row_per_incident(spark, data_dir):
     assert cur.filter(F.col("start_ts").isNull() | F.col("corridor").isNull()).count() == 0
 
 
-def test_store_merge_is_idempotent_and_equals_full_ingest(spark, data_dir, tmp_path):
+def test_appending_a_batch_twice_changes_nothing(spark, data_dir, tmp_path):
     from roadpulse.functions.columns import parse_ts
     from roadpulse.sources.tables import read_table
     raw = read_table(spark, f"{data_dir}/sf0.001", "incident_log")
     mod = parse_ts(F.col("modified_datetime"))
     early = mod.isNull() | (mod < F.to_timestamp(F.lit("2025-01-01 00:00:00")))
-    store = IncidentStore(spark, str(tmp_path / "store"))
-    store.merge(raw.filter(early))
-    store.merge(raw.filter(~early))
-    once = store.current()
-    store.merge(raw.filter(~early))
-    twice = store.current()
-    full = versions.current_incidents(raw)
-    assert once.exceptAll(full).count() == 0 and full.exceptAll(once).count() == 0
-    assert twice.exceptAll(once).count() == 0 and once.exceptAll(twice).count() == 0
+    history = str(tmp_path / "history")
+    full, rejected = versions.split_winners(versions.latest_versions(raw))
+    for batch in (~early, early, ~early):
+        append_versions(raw.filter(batch), history)
+        current, quarantine = versions.split_winners(versions.latest_versions(stored_versions(spark, history)))
+    for found, expected in ((current, full), (quarantine, rejected)):
+        assert found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0

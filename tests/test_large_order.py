@@ -1,4 +1,4 @@
-"""Row numbering, ranks and stores on inputs that outgrow Spark's range sample, or fail to be read."""
+"""Row numbering, ranks and histories on inputs that outgrow Spark's range sample, or fail to be read."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators import metrics, stats
 from roadpulse.operators.frames import positions
-from roadpulse.sources.incident_store import IncidentStore
+from roadpulse.sources.incident_history import stored_versions
 
 N = 200_000
 
@@ -36,10 +36,9 @@ def test_rank_sums_and_auc_equal_a_plain_calculation(scores):
     assert metrics.auc(scores).first()["auc"] == pytest.approx(auc, abs=1e-9)
 
 
-def test_unreadable_store_is_not_taken_for_an_empty_one(spark, tmp_path):
-    store = IncidentStore(spark, str(tmp_path / "store"))
-    assert store.latest_version() is None
-    (tmp_path / "store" / "_commits").mkdir(parents=True)
-    (tmp_path / "store" / "_commits" / "part-0.parquet").write_text("damaged on purpose for this test")
+def test_unreadable_history_is_not_taken_for_an_empty_one(spark, tmp_path):
+    (tmp_path / "part-0.parquet").write_text("damaged on purpose for this test")
     with pytest.raises(Exception, match="(?i)parquet|read"):
-        store.latest_version()
+        stored_versions(spark, str(tmp_path)).count()
+    with pytest.raises(Exception, match="(?i)path"):
+        stored_versions(spark, str(tmp_path / "missing")).count()

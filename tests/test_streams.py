@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators import versions
 from roadpulse.plans import queries_streams
+from roadpulse.sources.incident_history import stored_versions
 from roadpulse.sources.tables import read_table
 from roadpulse.streaming import jobs
 
@@ -13,13 +14,15 @@ def _same(a, b):
 
 
 def test_ingest_stream_matches_batch_and_restarts(spark, sf001, tmp_path):
-    src = queries_streams._source(sf001, "incident_log")
-    store = jobs.ingest_stream(spark, src, str(tmp_path / "store"), str(tmp_path / "ckpt"))
+    src, history = queries_streams._source(sf001, "incident_log"), str(tmp_path / "history")
     batch = versions.current_incidents(read_table(spark, sf001, "incident_log"))
-    assert _same(store.current(), batch)
-    v = store.latest_version()
-    again = jobs.ingest_stream(spark, src, str(tmp_path / "store"), str(tmp_path / "ckpt"))
-    assert again.latest_version() == v and _same(again.current(), batch)
+    sizes = []
+    for _ in range(2):
+        jobs.ingest_stream(spark, src, history, str(tmp_path / "ckpt"))
+        stored = stored_versions(spark, history)
+        assert _same(versions.current_incidents(stored), batch)
+        sizes.append(stored.count())
+    assert sizes[0] == sizes[1] == read_table(spark, sf001, "incident_log").count()
 
 
 def test_hourly_volumes_stream_matches_batch(spark, sf001):
