@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.operators import metrics
+from roadpulse.operators import calibration, metrics
 from roadpulse.plans.catalog import catalog
 from roadpulse.sources import reports
 
@@ -85,6 +85,11 @@ def report_average_precision(spark: SparkSession, base: str) -> DataFrame:
     return metrics.average_precision(_scored(spark, base))
 
 
+def recalibrate_event_probabilities(spark: SparkSession, base: str) -> DataFrame:
+    """How often each predicted probability came true, as a rising curve that corrects later forecasts."""
+    return calibration.isotonic(_scored(spark, base))
+
+
 # -- reference SQL (DuckDB dialect) ---------------------------------------------
 
 # Per corridor: reports compared, mean rank gap, match and under-prediction shares.
