@@ -18,7 +18,12 @@ from pyspark.sql import functions as F
 
 def topics(texts: DataFrame, k: int = 6, vocab: int = 300, min_df: int = 2, dims: int = 20,
            seed: int = 42, top_terms: int = 5) -> DataFrame:
-    """texts: incident_id, desc_normalized.  Returns incident_id, topic, topic_label."""
+    """texts: incident_id, desc_normalized.  Returns incident_id, topic, topic_label.
+
+    Empty texts, and all texts when fewer than ``k`` have words, are in topic -1.
+    When no term occurs in ``min_df`` texts there is nothing to tell texts apart
+    by: those with words are all in topic 0.  Neither has a label.
+    """
     spark = texts.sparkSession
     toks = texts.select("incident_id", "desc_normalized",
                         F.when(F.col("desc_normalized") == "", F.array().cast("array<string>"))
@@ -32,6 +37,9 @@ def topics(texts: DataFrame, k: int = 6, vocab: int = 300, min_df: int = 2, dims
         NGram(n=2, inputCol="clean", outputCol="pairs"),
     ]).fit(nonempty)
     terms = prep.transform(nonempty).withColumn("terms", F.concat("clean", "pairs"))
+    shared = terms.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").agg(F.count("term").alias("n"))
+    if shared.filter(F.col("n") >= min_df).isEmpty():
+        return toks.select("incident_id", F.when(F.size("words") > 0, 0).otherwise(-1).alias("topic"), F.lit(None).cast("string").alias("topic_label"))
     counter = CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=vocab, minDF=float(min_df)).fit(terms)
     model = Pipeline(stages=[
         counter,
