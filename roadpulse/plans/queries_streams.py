@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,21 +48,27 @@ def stream_incident_ingest(spark: SparkSession, base: str) -> DataFrame:
     return versions.current_incidents(incident_history.stored_versions(spark, f"{d}/history"))
 
 
+def _all_windows(spark: SparkSession, folder: str, run: Callable[[str, str], None]) -> DataFrame:
+    """What ``run(sink, checkpoint)`` writes until its input has ended and every window is closed."""
+    sink, checkpoint = f"{folder}/sink", f"{folder}/checkpoint"
+    run(sink, checkpoint)
+    jobs.advance_clock(spark, checkpoint)
+    run(sink, checkpoint)
+    return spark.read.parquet(sink)
+
+
 def stream_hourly_corridor_volumes(spark: SparkSession, base: str) -> DataFrame:
     """Distinct incidents per corridor and hour from the incident stream."""
-    cat = catalog(spark, base)
-    d = _run_dir(cat, "hourly_volumes")
-    wm = jobs.hourly_volumes_stream(spark, _source(base, "incident_log"), f"{d}/sink", f"{d}/checkpoint")
-    return jobs._flush_open(spark, f"{d}/sink", cat.read("incident_log"), wm, jobs.hourly_volumes_batch)
+    return _all_windows(spark, _run_dir(catalog(spark, base), "hourly_volumes"), lambda sink, checkpoint: jobs.hourly_volumes_stream(
+        spark, _source(base, "incident_log"), sink, checkpoint))
 
 
 def stream_live_excess(spark: SparkSession, base: str) -> DataFrame:
     """Sliding-window incident counts minus the static corridor baseline."""
     cat = catalog(spark, base)
-    d = _run_dir(cat, "live_excess")
     baselines = cat.baselines()
-    wm = jobs.live_excess_stream(spark, _source(base, "incident_log"), baselines, f"{d}/sink", f"{d}/checkpoint")
-    return jobs._flush_open(spark, f"{d}/sink", cat.read("incident_log"), wm, lambda raw: jobs.live_excess_batch(raw, baselines))
+    return _all_windows(spark, _run_dir(cat, "live_excess"), lambda sink, checkpoint: jobs.live_excess_stream(
+        spark, _source(base, "incident_log"), baselines, sink, checkpoint))
 
 
 def stream_report_ingest(spark: SparkSession, base: str) -> DataFrame:

@@ -4,17 +4,22 @@ All streams read files with a declared schema, keep their progress in a
 checkpoint folder (so a restart resumes without loss or repeats) and use
 event-time watermarks to bound state.  ``available_now`` runs process what
 is present and stop, which is how the jobs are scheduled and tested.
+Windowed streams also read a clock (:func:`advance_clock`), which closes their
+windows when no later incident comes to do so.
 """
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.columns import hour_band, parse_ts, utc_hour, utc_weekday
 from roadpulse.sources.tables import INCIDENT_LOG_SCHEMA, REPORT_SCHEMA
 
-HOUR = 3600
+#: Later than any incident's start.
+END = datetime(9000, 1, 1, tzinfo=UTC)
 
 
 def _run(writer, available_now: bool = True):
@@ -41,20 +46,21 @@ def _valid_starts(raw: DataFrame) -> DataFrame:
             .filter(F.col("start_ts").isNotNull() & F.col("corridor").isNotNull()))
 
 
-def _flush_open(spark, sink: str, source_batch: DataFrame, watermark, build_batch) -> DataFrame:
-    """Closed windows from the sink plus windows still open when the input ended.
+def _clock(spark: SparkSession, checkpoint: str) -> str:
+    """The folder of notes on how far time has come, beside the stream's checkpoint; made if it isn't there."""
+    folder = f"{checkpoint.rstrip('/')}-clock"
+    spark.createDataFrame([], "until timestamp").write.mode("ignore").parquet(folder)
+    return folder
+
+
+def advance_clock(spark: SparkSession, checkpoint: str, until: datetime = END) -> None:
+    """Tell the windowed stream of ``checkpoint`` that all incidents that start before ``until`` have arrived.
 
-    In append mode a window is written once the watermark passes its end; at
-    the end of a finite input the newest windows are still open.  They are
-    computed from the same input with the same batch logic, restricted to
-    windows not yet closed.
+    Its next run closes the windows that end by then, though no later incident
+    has come; earlier starts then count as late.  Without ``until`` the input is
+    taken to have ended, and all windows close.
     """
-    open_rows = build_batch(source_batch)
-    closed = spark.read.schema(open_rows.schema).parquet(sink)
-    if watermark is not None:
-        open_rows = open_rows.filter(F.col("window_end") > F.lit(watermark).cast("timestamp"))
-    return closed.unionByName(open_rows.join(closed.select("corridor", "window_start"),
-                                             ["corridor", "window_start"], "left_anti"))
+    spark.createDataFrame([(until,)], "until timestamp").coalesce(1).write.mode("append").parquet(_clock(spark, checkpoint))
 
 
 def hourly_volumes_batch(raw: DataFrame) -> DataFrame:
@@ -67,31 +73,27 @@ def _limits() -> list:
     return [F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")]
 
 
-def _window_counts(rows: DataFrame, watermark: str, length: str, slide: str | None = None) -> DataFrame:
-    """Distinct incidents per corridor and window of a stream.
+def _window_counts(spark: SparkSession, source: str, checkpoint: str, watermark: str, length: str, slide: str | None = None) -> DataFrame:
+    """Distinct incidents per corridor and window of the incident stream.
 
-    The watermark follows the incidents' start times, so a row counts as long as
-    its window is open.
+    The watermark follows the incidents' start times and the stream's clock, so a
+    row counts as long as its window is open.
     """
-    return (rows.withWatermark("start_ts", watermark)
+    notes = (spark.readStream.schema("until timestamp").parquet(_clock(spark, checkpoint))
+             .select((F.col("until") + F.expr(f"INTERVAL {watermark}")).alias("start_ts")))
+    # Notes go once the watermark has seen them: a condition on the time isn't moved ahead of it.
+    incident = F.when(F.col("corridor").isNull(), F.col("start_ts").isNull()).otherwise(True)
+    return (_valid_starts(incident_stream(spark, source)).unionByName(notes, allowMissingColumns=True)
+            .withWatermark("start_ts", watermark).filter(incident)
             .select("corridor", "incident_id", F.window("start_ts", length, slide).alias("w"))
             .dropDuplicates(["corridor", "incident_id", "w"])
             .groupBy("corridor", "w").agg(F.count(F.lit(1)).alias("n")).select("corridor", *_limits(), "n"))
 
 
-def hourly_volumes_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                          watermark: str = "48 hours") -> str | None:
+def hourly_volumes_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, watermark: str = "48 hours") -> None:
     """Distinct incidents per corridor and UTC hour; windows appended once closed."""
-    agg = _window_counts(_valid_starts(incident_stream(spark, source)), watermark, "1 hour")
-    q = _run(agg.writeStream.outputMode("append").format("parquet").option("path", sink)
-             .option("checkpointLocation", checkpoint))
-    return _watermark_of(q)
-
-
-def _watermark_of(q) -> str | None:
-    prog = q.lastProgress or {}
-    wm = (prog.get("eventTime") or {}).get("watermark")
-    return wm
+    agg = _window_counts(spark, source, checkpoint, watermark, "1 hour")
+    _run(agg.writeStream.outputMode("append").format("parquet").option("path", sink).option("checkpointLocation", checkpoint))
 
 
 def live_windows(rows: DataFrame, length: str = "150 minutes", slide: str = "30 minutes") -> DataFrame:
@@ -115,15 +117,14 @@ def with_baseline(counts: DataFrame, baselines: DataFrame) -> DataFrame:
 
 
 def live_excess_stream(spark: SparkSession, source: str, baselines: DataFrame, sink: str, checkpoint: str,
-                       watermark: str = "48 hours") -> str | None:
+                       watermark: str = "48 hours") -> None:
     """Sliding 2.5 h incident counts every 30 min, less the static baseline.
 
     The file sink lists each batch once, so a batch that is repeated after a stop adds no rows.
     """
-    agg = _window_counts(_valid_starts(incident_stream(spark, source)), watermark, "150 minutes", "30 minutes")
-    q = _run(with_baseline(agg, baselines).writeStream.outputMode("append").format("parquet").option("path", sink)
-             .option("checkpointLocation", checkpoint))
-    return _watermark_of(q)
+    agg = _window_counts(spark, source, checkpoint, watermark, "150 minutes", "30 minutes")
+    _run(with_baseline(agg, baselines).writeStream.outputMode("append").format("parquet").option("path", sink)
+         .option("checkpointLocation", checkpoint))
 
 
 def report_stream_ingest(spark: SparkSession, source: str, history: str, checkpoint: str,

@@ -1,11 +1,13 @@
 """Streaming jobs give the batch answers and survive a restart on the same checkpoint."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import functions as F
 
 from roadpulse.operators import versions
 from roadpulse.plans import queries_streams
 from roadpulse.sources.incident_history import stored_versions
-from roadpulse.sources.tables import read_table
+from roadpulse.sources.tables import INCIDENT_LOG_SCHEMA, read_table
 from roadpulse.streaming import jobs
 
 
@@ -57,3 +59,25 @@ def test_a_batch_repeated_after_a_stop_adds_no_rows(spark, sf001, tmp_path):
         noted.unlink(missing_ok=True)
     jobs.live_excess_stream(*job, watermark="1 hour")
     assert once and sorted(spark.read.parquet(job[3]).collect(), key=str) == sorted(once, key=str)
+
+
+def test_the_clock_closes_windows_and_later_rows_of_them_are_late(spark, tmp_path):
+    """Made-up incidents arrive in three runs; the clock moves before the second and the third."""
+    source, sink, checkpoint = (str(tmp_path / x) for x in ("source", "sink", "checkpoint"))
+
+    def run(*starts):
+        rows = [(int(start.replace(":", "")), "Ring Road", f"2024-05-01 {start}:00Z") for start in starts]
+        given = spark.createDataFrame(rows, "incident_id long, corridor string, start_datetime string")
+        given.select(*[F.col(f.name) if f.name in given.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                       for f in INCIDENT_LOG_SCHEMA.fields]).write.mode("append").parquet(source)
+        jobs.hourly_volumes_stream(spark, source, sink, checkpoint)
+        closed = spark.read.schema("corridor string, window_start timestamp, n long").parquet(sink)
+        return sorted((r.hour, r.n) for r in closed.select(F.hour("window_start").alias("hour"), "n").collect())
+
+    assert run("08:10", "08:50", "09:05") == []
+    jobs.advance_clock(spark, checkpoint, datetime(2024, 5, 1, 9, tzinfo=UTC))
+    assert run() == [(8, 2)]
+    assert run("08:20", "09:40") == [(8, 2)]
+    jobs.advance_clock(spark, checkpoint)
+    assert run() == [(8, 2), (9, 2)]
+    assert run() == [(8, 2), (9, 2)]
