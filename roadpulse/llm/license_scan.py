@@ -185,7 +185,8 @@ def _confirm(own: np.ndarray, notice: np.ndarray, near: list[int], share: float)
     for group in np.split(marks, np.flatnonzero(np.diff(marks) > reach) + 1):
         low = max(0, group[0] - reach)
         at = low + np.flatnonzero(np.isin(own[low:group[-1] + reach], notice))
-        for place in np.split(at, np.flatnonzero(np.diff(at) > max(_SHINGLE, len(notice) // 4)) + 1):
+        # A changed word, or up to three added ones, don't part a short notice.
+        for place in np.split(at, np.flatnonzero(np.diff(at) > max(2 * _SHINGLE, len(notice) // 4)) + 1):
             for first, last, n in _copies(own[place].tolist(), order, share * len(order)):
                 yield int(place[first]), int(place[last]), n / len(order)
 
