@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.operators.graph import CUT_EVERY, _cut, path_to
+from roadpulse.operators.graph import _cut, path_to
+
+#: Segments that a search goes on before its state is written, and such rounds between merges of the state.
+HOPS, MERGE_EVERY = 4, 4
 
 
 def _steps(labels: DataFrame, weights: DataFrame, blocked: DataFrame) -> DataFrame:
@@ -25,24 +28,33 @@ def best_routes(weights: DataFrame, trips: DataFrame, blocked: DataFrame) -> Dat
     """``(qid, cost, path)`` of the route with the fewest blocked segments, and the shortest rest, for each of ``trips(qid, start, end)``.
 
     ``weights``: ``src``, ``dst``, ``w`` above 0; ``blocked``: ``qid``, ``src``, ``dst``.  Costs spread from the
-    ends against the segments, a frontier at a time.  Every node then points to
+    ends against the segments, several hops a round.  Every node then points to
     the smallest next node on one of its best routes, so that of equal routes the
     one with the smallest node sequence is found.  Trips without a way, or with
     equal ends, have no row.
     """
     labels = _cut(trips.select("qid", F.col("end").alias("node"), _cost(F.lit(0), F.lit(0.0)).alias("cost")))
+    # A free segment from each node to itself keeps what one hop reached for the next.
+    stay = weights.select(F.col("dst").alias("src"), "dst", F.lit(0.0).alias("w")).distinct()
+    hops = _cut(weights.filter("src <> dst").select("src", "dst", "w").union(stay))
     frontier, rounds = labels, 0
     while True:
-        best = _steps(frontier, weights, blocked).groupBy("qid", F.col("src").alias("node")).agg(F.min("cost").alias("cost"))
-        known = labels.select("qid", "node", F.col("cost").alias("old"))
-        frontier = _cut(best.join(known, ["qid", "node"], "left").filter("old is null or cost < old").drop("old"))
+        best = frontier
+        for _ in range(HOPS):
+            best = _steps(best, hops, blocked).groupBy("qid", F.col("src").alias("node")).agg(F.min("cost").alias("cost"))
+        known = labels.groupBy("qid", "node").agg(F.min("cost").alias("old"))
+        # What costs more than the way found from the start so far can't be on the best one.
+        limit = (labels.join(trips.select("qid", F.col("start").alias("node")), ["qid", "node"])
+                 .groupBy("qid").agg(F.min("cost").alias("limit")))
+        frontier = _cut(best.join(known, ["qid", "node"], "left").join(limit, "qid", "left")
+                        .filter("(old is null or cost < old) and (limit is null or cost <= limit)").select("qid", "node", "cost"))
         if frontier.isEmpty():
             break
-        labels = labels.join(frontier.select("qid", "node"), ["qid", "node"], "left_anti").unionByName(frontier)
+        labels = labels.union(frontier)
         rounds += 1
-        if rounds % CUT_EVERY == 0:
-            labels = _cut(labels)
-    labels = _cut(labels)
+        if rounds % MERGE_EVERY == 0:
+            labels = _cut(labels.groupBy("qid", "node").agg(F.min("cost").alias("cost")))
+    labels = _cut(labels.groupBy("qid", "node").agg(F.min("cost").alias("cost")))
     onward = (_steps(labels, weights, blocked).groupBy("qid", F.col("src").alias("node")).agg(F.min(F.struct("cost", "dst")).alias("next"))
               .join(trips.select("qid", F.col("end").alias("node")), ["qid", "node"], "left_anti")
               .select("qid", "node", F.col("next.dst").alias("parent")))
@@ -65,6 +77,7 @@ def alternative_routes(weights: DataFrame, trips: DataFrame, n_routes: int = 2,
     those after it.  A trip's first route longer than ``max_ratio`` times the
     primary one ends its search.
     """
+    trips = _cut(trips)
     nothing = trips.sparkSession.createDataFrame([], trips.select("qid", F.col("start").alias("src"), F.col("end").alias("dst")).schema)
     primary = _cut(best_routes(weights, trips, nothing))
     length = primary.select("qid", F.col("cost.free").alias("primary_length_m"))

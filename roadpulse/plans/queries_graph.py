@@ -135,8 +135,7 @@ def corridor_alternative_routes(spark: SparkSession, base: str, n_routes: int =
 def alternative_route_details(spark: SparkSession, base: str) -> DataFrame:
     """Length, detour ratio, repeated segments and nodes of up to two ways around each blocked corridor."""
     cat = catalog(spark, base)
-    trips = corridor_route_path(spark, base).filter("length_m > 0").select(
-        F.col("corridor").alias("qid"), F.col("start_node").alias("start"), F.col("end_node").alias("end"))
+    trips = _route_ends(cat).select(F.col("corridor").alias("qid"), F.col("start_node").alias("start"), F.col("end_node").alias("end"))
     found = routes.alternative_routes(graph.min_edge_lengths(cat.read("road_edges")), trips, max_ratio=MAX_DETOUR_RATIO)
     return found.withColumnRenamed("qid", "corridor")
 
