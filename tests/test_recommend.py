@@ -56,6 +56,16 @@ def test_cooccurrence_matches_brute_force(spark):
     assert got == want
 
 
+def test_cooccurrence_shuffles_incidents_not_pairs(spark):
+    df = spark.range(4000).select(
+        F.col("id").alias("incident_id"), (F.col("id") % 40).cast("string").alias("corridor"), F.lit("night").alias("hour_band"),
+        F.timestamp_seconds(1_700_000_000 + F.col("id") % 600).alias("start_ts"))
+    out = recommend.forward_cooccurrence(df)
+    assert out.count() > 30 * 4000
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") <= 1 and "Join" not in plan
+
+
 def test_diversion_lookup_fallback(spark):
     graph = spark.createDataFrame([("A", "evening", 1, "X"), ("A", "evening", 2, "Y"), ("A", "night", 1, "Z")],
                                   "corridor string, hour_band string, rank int, diversion string")
