@@ -2,7 +2,7 @@
 import math
 import random
 
-
+from pyspark.sql import functions as F
 
 from roadpulse.operators import graph, knn, spatial
 
@@ -69,6 +69,15 @@ def test_knn_against_brute_force(spark):
         assert [rid for _, rid in sorted(got[qid])] == [rid for _, rid in want]
 
 
+def test_knn_compares_only_near_cells(spark):
+    # Two far groups of candidates: a query meets the rows of its own group, not of both.
+    r = spark.range(2000).select(F.col("id").alias("rid"), F.array(*[((F.col("id") % 2) * 100).cast("int")] * 2, (F.col("id") % 7).cast("int")).alias("codes"))
+    q = spark.createDataFrame([(1, [0, 0, 3]), (2, [100, 99, 3])], "qid bigint, codes array<int>")
+    out = knn.knn(q, "qid", r, "rid", 2, block=(0, 1), ranges=(2,), part_rows=100)
+    assert sorted((x.qid, x["rank"], x.rid, x.distance) for x in out.collect()) == [(1, 1, 10, 0.0), (1, 2, 24, 0.0), (2, 1, 3, 1.0), (2, 2, 17, 1.0)]
+    assert "array_zip" not in out._jdf.queryExecution().executedPlan().toString()
+
+
 def test_snap_to_intersection(spark):
     # A star centre 1 with three spokes, and a chain 1-5-6-7-8.
     edges = [(1, 2), (1, 3), (1, 4), (1, 5), (5, 6), (6, 7), (7, 8)]
