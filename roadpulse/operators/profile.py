@@ -7,13 +7,20 @@ group is never collected into one task.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.operators.frames import attach_scalars, exact_quantiles
 
+#: A column whose variance is below this share of its mean square has one value, apart from rounding.
+SAME_VALUE = 1e-12
+
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -127,7 +134,9 @@ def pairwise_pearson(df: DataFrame, cols: list[str], min_share: float = 0.3,
     """Pearson r and n for every column pair (a < b by name) over pairwise-complete rows.
 
     Rows with fewer than floor(min_share * columns) non-null values are dropped
-    first.  One wide aggregate (partial per task), so no pair table per row.
+    first.  Every task adds up the sums and products of all its column pairs as
+    matrices, so a row costs one matrix product instead of an aggregate for each
+    pair.
     """
     names = names or {c: c for c in cols}
     cols = sorted(cols, key=lambda c: names[c])
@@ -136,20 +145,37 @@ def pairwise_pearson(df: DataFrame, cols: list[str], min_share: float = 0.3,
     alias = {c: f"_c{i}" for i, c in enumerate(cols)}
     rows = df.select(*[F.col(c).cast("double").alias(alias[c]) for c in cols]).filter(
         reduce(lambda a, b: a + b, [F.col(alias[c]).isNotNull().cast("int") for c in cols]) >= need)
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    label = names
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        ca, cb = F.col(alias[a]), F.col(alias[b])
-        aggs.append(F.count_if(ca.isNotNull() & cb.isNotNull()).alias(f"n{i}"))
-        aggs.append(F.corr(ca, cb).alias(f"r{i}"))
-    one = rows.agg(*aggs)
-    stacked = F.explode(F.array(*[F.struct(F.lit(label[a]).alias("col_a"), F.lit(label[b]).alias("col_b"),
-                                           F.col(f"n{i}").cast("long").alias("n"), F.col(f"r{i}").alias("r"))
-                                  for i, (a, b) in enumerate(pairs)])).alias("s")
-    out = one.select(stacked).select("s.*")
-    r = F.when((F.col("n") >= 2) & ~F.isnan("r"), F.col("r"))
-    return out.select("col_a", "col_b", "n", r.alias("r"))
+    # Values count from their column's least one: sums stay small, and those of whole numbers exact.
+    least = [v if v is not None and math.isfinite(v) else 0.0 for v in rows.agg(*[F.min(c) for c in alias.values()]).first()]
+    first, second = np.triu_indices(len(cols), 1)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, odd, one, square, product = np.zeros((5, len(least), len(least)))
+        for batch in batches:
+            given = np.stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns]).astype(np.float64)
+            x = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]) - np.array(least)[:, None]
+            usual = np.isfinite(x)
+            x = np.where(usual, x, 0.0)
+            n += given @ given.T
+            odd += (given * ~usual) @ given.T
+            one += x @ given.T
+            square += (x * x) @ given.T
+            product += x @ x.T
+        a, b = first, second
+        yield pa.RecordBatch.from_arrays([pa.array(v) for v in (
+            a, b, n[a, b], odd[a, b] + odd[b, a], one[a, b], one[b, a], square[a, b], square[b, a], product[a, b])], names=sums)
+
+    sums = ["a", "b", "n", "odd", "sa", "sb", "qa", "qb", "ab"]
+    every = df.sparkSession.range(1).select(F.explode(F.sequence(F.lit(0), F.lit(len(cols) - 1))).alias("a")).select(
+        "a", F.explode(F.sequence("a", F.lit(len(cols) - 1))).alias("b")).filter("a < b").select("a", "b", *[F.lit(0.0).alias(c) for c in sums[2:]])
+    total = (rows.mapInArrow(add_up, "a long, b long, " + ", ".join(f"{c} double" for c in sums[2:])).unionByName(every)
+             .groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in sums[2:]]))
+    n = F.col("n")
+    va, vb = (n * F.col(f"q{c}") - F.col(f"s{c}") * F.col(f"s{c}") for c in "ab")
+    varied = (va > n * F.col("qa") * SAME_VALUE) & (vb > n * F.col("qb") * SAME_VALUE)
+    r = F.when((n >= 2) & (F.col("odd") == 0) & varied, (n * F.col("ab") - F.col("sa") * F.col("sb")) / (F.sqrt(va) * F.sqrt(vb)))
+    label = F.array(*[F.lit(names[c]) for c in cols])
+    return total.select(label[F.col("a").cast("int")].alias("col_a"), label[F.col("b").cast("int")].alias("col_b"), n.cast("long").alias("n"), r.alias("r"))
 
 
 def crosstab_dense(df: DataFrame, row_col: str, col_col: str, table_name: str,

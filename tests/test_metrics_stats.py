@@ -1,10 +1,11 @@
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.functions.distributions import chi2_sf, normal_cdf
-from roadpulse.operators import metrics, stats
+from roadpulse.operators import metrics, profile, stats
 
 
 def _scored(spark, rows):
@@ -86,3 +87,12 @@ def test_ols_against_closed_form(spark):
     assert np.allclose([fit.intercept, fit.b1, fit.b2], beta, atol=1e-8)
     resid = y - X @ beta
     assert math.isclose(fit.r2, 1 - (resid ** 2).sum() / ((y - y.mean()) ** 2).sum(), rel_tol=1e-8)
+
+
+def test_pairwise_pearson_needs_no_aggregate_for_each_pair(spark):
+    rows = [(1.0, 2.5, None, 7.1), (2.0, 1.5, 4.0, 7.1), (4.0, 0.1, 5.0, 7.1), (None, 3.0, 9.0, 7.1)]
+    out = profile.pairwise_pearson(spark.createDataFrame(rows, "a double, b double, c double, d double"), ["a", "b", "c", "d"])
+    got = {(r.col_a, r.col_b): (r.n, r.r) for r in out.collect()}
+    assert len(got) == 6 and got["a", "c"] == (2, pytest.approx(1.0)) and got["a", "d"] == (3, None)
+    assert got["a", "b"] == (3, pytest.approx(-0.9955668))
+    assert "corr(" not in out._jdf.queryExecution().executedPlan().toString()
