@@ -69,3 +69,14 @@ def test_appending_a_batch_twice_changes_nothing(spark, data_dir, tmp_path):
         current, quarantine = versions.split_winners(versions.latest_versions(stored_versions(spark, history)))
     for found, expected in ((current, full), (quarantine, rejected)):
         assert found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0
+
+
+def test_versions_are_sorted_once(spark):
+    rows = [_base(description="b", cargo_material="x"), _base(description="b", cargo_material="y"), _base(description=None, cargo_material="z")]
+    raw = raw_rows(spark, rows)
+    assert [r.cargo_material for r in versions.latest_versions(raw).collect()] == ["y"]
+    current = versions.current_incidents(raw)
+    assert [r.description for r in current.collect()] == ["b"]
+    # Whole rows are sorted once, after the shuffle.
+    plan = current._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Sort [") == 1
