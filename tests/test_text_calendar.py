@@ -48,3 +48,11 @@ def test_holiday_dimension_and_long_weekend(spark):
     ov = calendar.apply_override(F.lit("national"), F.lit(None).cast("string"))
     r = calendar.holiday_lookup(days, "d", dim).select(*[v.alias(k) for k, v in ov.items()]).first()
     assert r.holiday_type == "national" and r.holiday_risk_tier == 2
+
+
+def test_word_patterns_respect_ascii_word_borders(spark):
+    from roadpulse.functions.text import ascii_word_regex
+    texts = {"a jam.": True, "jam": True, "jams": False, "éjam": True, "_jam": False, "ajam jam2": False, "x jamé": True}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.hit for r in df.select("t", F.col("t").rlike(ascii_word_regex(r"\b(?:jam|slow)\b")).alias("hit")).collect()} == texts
+    assert "|" not in ascii_word_regex(r"\bjam\b")  # no choice of borders to try at every character
