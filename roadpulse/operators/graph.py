@@ -1,8 +1,8 @@
 """Batch graph operators over node / edge tables.
 
-Iterative algorithms (shortest paths, reachability, breadth-first snapping)
-run as frontier joins: each round joins only the rows that changed in the
-previous round with the edge table, and the loop stops on a one-number count.
+Breadth-first snapping runs as frontier joins, one hop a round.  Shortest paths
+and reachability search a block of neighbouring nodes a round, in one task for
+each block that was reached anew.
 State is checkpointed every round into the shared checkpoint folder, so the
 plan never grows with the number of rounds and a lost executor recomputes at
 most one round.
@@ -10,9 +10,16 @@ most one round.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.operators.frames import attach_scalars, positions
 from roadpulse.session import checkpoint_root
 
 
@@ -21,8 +28,8 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-# Rounds between checkpoints of the accumulated state (the frontier is checkpointed every round).
-CUT_EVERY = 1
+# Nodes that one task searches together.
+BLOCK_NODES = 10_000
 
 
 def node_degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -86,38 +93,97 @@ def min_edge_lengths(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src", "dst").agg(F.min("length_m").alias("w"))
 
 
-def shortest_paths(weights: DataFrame, sources: DataFrame,
-                   penalties: DataFrame | None = None) -> DataFrame:
-    """Single-source shortest distances for many queries at once (frontier Bellman-Ford).
+def node_blocks(nodes: DataFrame, order: list, size: int = BLOCK_NODES) -> DataFrame:
+    """(node, block): ``nodes(node, ...)`` in blocks of about ``size``, each a range of ``order``."""
+    n = max(1, -(-nodes.count() // size))
+    return _cut(nodes.repartitionByRange(n, *order).select("node", F.spark_partition_id().alias("block")))
+
+
+def blocks_by_place(nodes: DataFrame) -> DataFrame:
+    """Blocks of neighbouring road nodes: ranges of a curve that fills the map square by square."""
+    box = nodes.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in ("lat", "lng") for f in (F.min, F.max)])
+    steps = [F.floor(1023 * (F.col(c) - F.col(f"min_{c}")) / F.greatest(F.col(f"max_{c}") - F.col(f"min_{c}"), F.lit(1e-9))) for c in ("lat", "lng")]
+    placed = attach_scalars(nodes.select(F.col("node_id").alias("node"), "lat", "lng"), box)
+    bits = [F.shiftleft(F.shiftright(step, i).bitwiseAND(1), 2 * i + odd) for odd, step in enumerate(steps) for i in range(10)]
+    return node_blocks(placed.select("node", reduce(add, bits).alias("square")), ["square", "node"])
+
 
-    weights: src, dst, w.  sources: qid, node.  penalties (optional): qid,
-    src, dst, w — per-query replacement weights for some edges.
+def _search_block(rows: pa.Table) -> pa.Table:
+    """Shortest distances inside one block, from the nodes that its ``start`` rows name.
+
+    ``edge`` rows leave nodes of the block, ``penalty`` rows replace an edge's
+    length for one query.  A node without edges here belongs to another block
+    or leads nowhere; it is marked ``onward``.
+    """
+    edges, starts = rows.filter(pc.equal(rows["kind"], "edge")), rows.filter(pc.equal(rows["kind"], "start"))
+    edges = edges.take(np.argsort(edges["b"].to_numpy(), kind="stable"))
+    src, dst, w = (edges[c].to_numpy() for c in ("a", "b", "w"))
+    nodes = np.unique(np.concatenate([src, dst, starts["a"].to_numpy()]))
+    tail, begin = np.searchsorted(nodes, src), np.searchsorted(nodes, starts["a"].to_numpy())
+    query = starts["qid"].combine_chunks().dictionary_encode()
+    dist = np.full((len(query.dictionary), len(nodes)), np.inf)
+    np.minimum.at(dist, (query.indices.to_numpy(), begin), starts["w"].to_numpy())
+    parent = np.full(dist.shape, -1)
+    heads, first = np.unique(dst, return_index=True)
+    if len(heads):
+        length = np.repeat(w[None], len(dist), axis=0)
+        place = {(s, d): i for i, (s, d) in enumerate(zip(src.tolist(), dst.tolist(), strict=True))}
+        number = {q: i for i, q in enumerate(query.dictionary.to_pylist())}
+        for p in rows.filter(pc.equal(rows["kind"], "penalty")).to_pylist():
+            if p["qid"] in number and (p["a"], p["b"]) in place:
+                length[number[p["qid"]], place[p["a"], p["b"]]] = p["w"]
+        head, counts = np.searchsorted(nodes, heads), np.diff(np.append(first, len(dst)))
+        while True:
+            through = dist[:, tail] + length
+            best = np.minimum.reduceat(through, first, axis=1)
+            q, h = np.nonzero(best < dist[:, head])
+            if not len(q):
+                break
+            by = np.where(through == np.repeat(best, counts, axis=1), np.arange(len(dst)), len(dst))
+            parent[q, head[h]] = np.minimum.reduceat(by, first, axis=1)[q, h]
+            dist[q, head[h]] = best[q, h]
+    q, at = np.nonzero(parent >= 0)
+    edge = parent[q, at]
+    return pa.table({"qid": query.dictionary.take(pa.array(q)), "node": nodes[at], "dist": dist[q, at], "parent": src[edge],
+                     "block": edges["to"].to_numpy()[edge], "onward": ~np.isin(nodes[at], src)})
+
+
+def shortest_paths(weights: DataFrame, sources: DataFrame, penalties: DataFrame | None = None,
+                   blocks: DataFrame | None = None) -> DataFrame:
+    """Single-source shortest distances for many queries at once.
+
+    weights: src, dst, w.  sources: qid, node, and dist if a search doesn't start
+    at 0.  penalties (optional): qid, src, dst, w — per-query replacement weights for some edges.  blocks
+    (optional): node, block — neighbouring nodes, searched together in one task.
+    A round searches every block that was reached at a shorter distance than
+    before to its borders, so rounds grow with the blocks on a path, not its hops.
     Returns qid, node, dist, parent (parent NULL at the source).
     """
-    dist = _cut(sources.select("qid", "node", F.lit(0.0).alias("dist"), F.lit(None).cast("long").alias("parent")))
-    frontier = dist
-    rounds = 0
-    while True:
-        step = frontier.join(weights, frontier["node"] == weights["src"]).select(
-            "qid", F.col("src"), F.col("dst").alias("node"), (F.col("dist") + F.col("w")).alias("nd"), "w")
-        if penalties is not None:
-            pen = penalties.select("qid", "src", F.col("dst").alias("node"), F.col("w").alias("pw"))
-            step = (step.join(pen, ["qid", "src", "node"], "left")
-                    .withColumn("nd", F.col("nd") - F.col("w") + F.coalesce(F.col("pw"), F.col("w"))))
-        best = step.groupBy("qid", "node").agg(F.min(F.struct(F.col("nd").alias("d"), F.col("src").alias("p"))).alias("b"))
-        old = dist.select("qid", "node", F.col("dist").alias("od"))
-        improved = (best.join(old, ["qid", "node"], "left")
-                    .filter(F.col("od").isNull() | (F.col("b.d") < F.col("od")))
-                    .select("qid", "node", F.col("b.d").alias("dist"), F.col("b.p").alias("parent")))
-        improved = _cut(improved)
-        if improved.isEmpty():
-            break
-        dist = dist.join(improved.select("qid", "node"), ["qid", "node"], "left_anti").unionByName(improved)
-        rounds += 1
-        if rounds % CUT_EVERY == 0:
-            dist = _cut(dist)
-        frontier = improved
-    return _cut(dist)
+    if blocks is None:
+        ends = weights.select(F.col("src").alias("node")).union(weights.select("dst")).union(sources.select("node")).distinct()
+        blocks = node_blocks(ends, ["node"])
+    home = [blocks.select(F.col("node").alias(end), F.col("block").alias(name)) for end, name in (("src", "block"), ("dst", "to"))]
+    none = F.lit(None).cast(sources.schema["qid"].dataType)
+    edges = weights.join(home[0], "src").join(home[1], "dst", "left").select(
+        "block", F.lit("edge").alias("kind"), none.alias("qid"), F.col("src").alias("a"), F.col("dst").alias("b"), "w", "to")
+    if penalties is not None:
+        edges = edges.unionByName(penalties.join(home[0], "src").select(
+            "block", F.lit("penalty").alias("kind"), "qid", F.col("src").alias("a"), F.col("dst").alias("b"), "w", F.lit(None).cast("int").alias("to")))
+    edges = _cut(edges)
+    kinds = f"qid {sources.schema['qid'].dataType.simpleString()}, node long, dist double, parent long, block int, onward boolean"
+    start = F.col("dist") if "dist" in sources.columns else F.lit(0.0)
+    state = _cut(sources.join(blocks, "node", "left").select("qid", "node", start.alias("dist"), F.lit(None).cast("long").alias("parent"),
+                                                             "block", F.lit(True).alias("onward")))
+    while not (frontier := state.filter("onward")).isEmpty():
+        starts = frontier.select("block", F.lit("start").alias("kind"), "qid", F.col("node").alias("a"), F.lit(None).cast("long").alias("b"),
+                                 F.col("dist").alias("w"), F.lit(None).cast("int").alias("to"))
+        found = (edges.join(F.broadcast(frontier.select("block").distinct()), "block", "left_semi").unionByName(starts)
+                 .groupBy("block").applyInArrow(_search_block, kinds))
+        # Of equal distances the older one stays, then one whose block has been searched from there.
+        both = state.withColumn("onward", F.lit(False)).withColumn("new", F.lit(False)).unionByName(found.withColumn("new", F.lit(True)))
+        state = _cut(both.groupBy("qid", "node").agg(F.min(F.struct("dist", "new", "onward", "parent", "block")).alias("s"))
+                     .select("qid", "node", "s.dist", "s.parent", "s.block", "s.onward"))
+    return state.select("qid", "node", "dist", "parent")
 
 
 def path_to(dist: DataFrame, targets: DataFrame) -> DataFrame:
@@ -147,51 +213,43 @@ def path_to(dist: DataFrame, targets: DataFrame) -> DataFrame:
         .select("qid", F.transform("_p", lambda s: s["node"]).alias("path"))
 
 
-def reachable(edges: DataFrame, seeds: DataFrame, reverse: bool = False) -> DataFrame:
+def reachable(edges: DataFrame, seeds: DataFrame, reverse: bool = False, blocks: DataFrame | None = None) -> DataFrame:
     """Nodes reachable from each seed along directed edges (or against them): qid, node."""
     a, b = ("dst", "src") if reverse else ("src", "dst")
-    e = edges.select(F.col(a).alias("_a"), F.col(b).alias("_b")).distinct()
-    seen = _cut(seeds.select("qid", "node").distinct())
-    frontier = seen
-    rounds = 0
-    while True:
-        nxt = (frontier.join(e, frontier["node"] == e["_a"]).select("qid", F.col("_b").alias("node")).distinct()
-               .join(seen, ["qid", "node"], "left_anti"))
-        nxt = _cut(nxt)
-        if nxt.isEmpty():
-            return _cut(seen)
-        seen = seen.unionByName(nxt)
-        rounds += 1
-        if rounds % CUT_EVERY == 0:
-            seen = _cut(seen)
-        frontier = nxt
+    ways = edges.select(F.col(a).alias("src"), F.col(b).alias("dst"), F.lit(0.0).alias("w")).distinct()
+    return shortest_paths(ways, seeds.select("qid", "node").distinct(), blocks=blocks).select("qid", "node")
 
 
 def largest_strong_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Nodes of the largest strongly connected component (ties: the one with the smallest node id).
 
-    The component of a pivot is forward-reach ∩ backward-reach.  Pivots are
-    taken by descending degree among unassigned nodes until the best component
-    found is at least as large as all nodes still unassigned.
+    Every node takes the colour of the busiest node that reaches it.  The nodes
+    of a colour that lead back to the node it is named after are that node's
+    component, so a round finds one in every part of the graph.  What is left of
+    a colour is a part of its own, and is dropped once it is smaller than the
+    largest component found.
     """
-    deg = node_degrees(nodes, edges)
-    remaining = _cut(deg.select("node_id", "degree"))
+    blocks = blocks_by_place(nodes)
+    left = _cut(positions(node_degrees(nodes, edges), [], [F.desc("degree"), "node_id"], "rank")
+                .select("node_id", F.col("rank").cast("double").alias("rank"), F.lit(0.0).alias("colour")))
     best_nodes, best_key = None, None
-    e = edges.select("src", "dst")
-    while True:
-        n_left = remaining.count()
-        if n_left == 0 or (best_key is not None and best_key[0] > n_left):
-            break
-        pivot = remaining.orderBy(F.desc("degree"), "node_id").limit(1).select(F.lit(0).alias("qid"),
-                                                                                F.col("node_id").alias("node"))
-        sub = (e.join(remaining.select(F.col("node_id").alias("src")), "src", "left_semi")
-               .join(remaining.select(F.col("node_id").alias("dst")), "dst", "left_semi"))
-        fwd = reachable(sub, pivot)
-        bwd = reachable(sub, pivot, reverse=True)
-        comp = _cut(fwd.join(bwd, ["qid", "node"]).select(F.col("node").alias("node_id")))
-        stats = comp.agg(F.count(F.lit(1)).alias("n"), F.min("node_id").alias("m")).first()
-        key = (stats["n"], -stats["m"])
-        if best_key is None or key > best_key:
-            best_key, best_nodes = key, comp
-        remaining = _cut(remaining.join(comp, "node_id", "left_anti"))
+
+    def inside(rows: DataFrame) -> DataFrame:
+        """Edges between nodes of one colour."""
+        ends = [rows.select(F.col("node_id").alias(end), "colour") for end in ("src", "dst")]
+        return edges.select("src", "dst").distinct().join(ends[0], "src").join(ends[1], ["dst", "colour"]).select("src", "dst", F.lit(0.0).alias("w"))
+
+    while not left.isEmpty():
+        every = left.select(F.lit(0).alias("qid"), F.col("node_id").alias("node"), F.col("rank").alias("dist"))
+        coloured = shortest_paths(inside(left), every, blocks=blocks).select(F.col("node").alias("node_id"), F.col("dist").alias("colour"))
+        left = _cut(left.drop("colour").join(coloured, "node_id"))
+        names = left.filter(F.col("rank") == F.col("colour")).select(F.lit(0).alias("qid"), F.col("node_id").alias("node"))
+        back = reachable(inside(left), names, reverse=True, blocks=blocks).select(F.col("node").alias("node_id"))
+        found = _cut(left.join(back, "node_id"))
+        top = found.groupBy("colour").agg(F.count(F.lit(1)).alias("n"), F.min("node_id").alias("m")).orderBy(F.desc("n"), "m").first()
+        if best_key is None or (top["n"], -top["m"]) > best_key:
+            best_key, best_nodes = (top["n"], -top["m"]), found.filter(F.col("colour") == top["colour"])
+        rest = left.join(back, "node_id", "left_anti")
+        large = rest.groupBy("colour").count().filter(F.col("count") >= best_key[0]).select("colour")
+        left = _cut(rest.join(large, "colour", "left_semi").select("node_id", "rank", "colour"))
     return best_nodes.select("node_id", F.lit(best_key[0]).cast("long").alias("size"))

@@ -85,3 +85,45 @@ def test_snap_to_intersection(spark):
     n = spark.createDataFrame([(i, float(i), 0.0) for i in range(1, 9)], "node_id bigint, lat double, lng double")
     got = {r.node_id: (r.snapped_node_id, r.hops) for r in graph.snap_to_intersection(n, e).collect()}
     assert got[1] == (1, 0) and got[6] == (1, 2) and got[7] == (1, 3) and got[8] == (8, None)
+
+
+def test_block_search_matches_plain_search(spark):
+    # A made-up grid of 12 x 12 crossings in several small blocks, with one-way streets and a dearer street for one query.
+    rng = random.Random(5)
+    edges = {}
+    for x in range(12):
+        for y in range(12):
+            for dx, dy in ((0, 1), (1, 0), (0, -1), (-1, 0)):
+                if 0 <= x + dx < 12 and 0 <= y + dy < 12 and rng.random() < 0.8:
+                    edges[x * 12 + y, (x + dx) * 12 + y + dy] = float(rng.randrange(0, 9))
+    dear = next(k for k in edges if k[0] == 0)
+    w = spark.createDataFrame([(a, b, n) for (a, b), n in edges.items()], "src bigint, dst bigint, w double")
+    nodes = spark.range(144).select(F.col("id").alias("node"))
+    src = spark.createDataFrame([("p", 0), ("q", 0)], "qid string, node bigint")
+    pen = spark.createDataFrame([("q", *dear, 1000.0)], "qid string, src bigint, dst bigint, w double")
+    rows = graph.shortest_paths(w, src, pen, blocks=graph.node_blocks(nodes, ["node"], size=30)).collect()
+    for q in "pq":
+        length = edges if q == "p" else {**edges, dear: 1000.0}
+        want = {0: 0.0}
+        for _ in range(144):
+            for (a, b), n in length.items():
+                if a in want and want[a] + n < want.get(b, math.inf):
+                    want[b] = want[a] + n
+        got = {r.node: r for r in rows if r.qid == q}
+        assert {n: r.dist for n, r in got.items()} == want
+        for n, r in got.items():  # parents lead back to the source, without circles
+            for _ in range(144):
+                if n == 0:
+                    break
+                assert got[n].dist == got[got[n].parent].dist + length[got[n].parent, n]
+                n = got[n].parent
+            assert n == 0
+
+
+def test_a_chain_takes_few_rounds(spark, monkeypatch):
+    cuts = []
+    cut = graph._cut
+    monkeypatch.setattr(graph, "_cut", lambda df: cuts.append(1) or cut(df))
+    e = spark.range(200).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    seed = spark.createDataFrame([(0, 0)], "qid int, node bigint")
+    assert graph.reachable(e, seed).count() == 201 and len(cuts) < 10
