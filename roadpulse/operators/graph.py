@@ -10,12 +10,13 @@ most one round.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
+from heapq import heapify, heappop, heappush
+from math import inf
 from operator import add
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,37 +116,31 @@ def _search_block(rows: pa.Table) -> pa.Table:
     length for one query.  A node without edges here belongs to another block
     or leads nowhere; it is marked ``onward``.
     """
-    edges, starts = rows.filter(pc.equal(rows["kind"], "edge")), rows.filter(pc.equal(rows["kind"], "start"))
-    edges = edges.take(np.argsort(edges["b"].to_numpy(), kind="stable"))
-    src, dst, w = (edges[c].to_numpy() for c in ("a", "b", "w"))
-    nodes = np.unique(np.concatenate([src, dst, starts["a"].to_numpy()]))
-    tail, begin = np.searchsorted(nodes, src), np.searchsorted(nodes, starts["a"].to_numpy())
-    query = starts["qid"].combine_chunks().dictionary_encode()
-    dist = np.full((len(query.dictionary), len(nodes)), np.inf)
-    np.minimum.at(dist, (query.indices.to_numpy(), begin), starts["w"].to_numpy())
-    parent = np.full(dist.shape, -1)
-    heads, first = np.unique(dst, return_index=True)
-    if len(heads):
-        length = np.repeat(w[None], len(dist), axis=0)
-        place = {(s, d): i for i, (s, d) in enumerate(zip(src.tolist(), dst.tolist(), strict=True))}
-        number = {q: i for i, q in enumerate(query.dictionary.to_pylist())}
-        for p in rows.filter(pc.equal(rows["kind"], "penalty")).to_pylist():
-            if p["qid"] in number and (p["a"], p["b"]) in place:
-                length[number[p["qid"]], place[p["a"], p["b"]]] = p["w"]
-        head, counts = np.searchsorted(nodes, heads), np.diff(np.append(first, len(dst)))
-        while True:
-            through = dist[:, tail] + length
-            best = np.minimum.reduceat(through, first, axis=1)
-            q, h = np.nonzero(best < dist[:, head])
-            if not len(q):
-                break
-            by = np.where(through == np.repeat(best, counts, axis=1), np.arange(len(dst)), len(dst))
-            parent[q, head[h]] = np.minimum.reduceat(by, first, axis=1)[q, h]
-            dist[q, head[h]] = best[q, h]
-    q, at = np.nonzero(parent >= 0)
-    edge = parent[q, at]
-    return pa.table({"qid": query.dictionary.take(pa.array(q)), "node": nodes[at], "dist": dist[q, at], "parent": src[edge],
-                     "block": edges["to"].to_numpy()[edge], "onward": ~np.isin(nodes[at], src)})
+    ways, dear, starts = defaultdict(list), {}, defaultdict(list)
+    for kind, qid, a, b, w, to in zip(*(rows[c].to_pylist() for c in ("kind", "qid", "a", "b", "w", "to")), strict=True):
+        if kind == "edge":
+            ways[a].append((b, w, to))
+        elif kind == "penalty":
+            dear[qid, a, b] = w
+        else:
+            starts[qid].append((w, a))
+    found = []
+    for qid, heap in starts.items():
+        best, came = {node: dist for dist, node in sorted(heap, reverse=True)}, {}
+        heapify(heap)
+        while heap:
+            dist, node = heappop(heap)
+            if dist > best[node]:
+                continue
+            for other, w, to in ways.get(node, ()):
+                further = dist + (dear.get((qid, node, other), w) if dear else w)
+                if further < best.get(other, inf):
+                    best[other], came[other] = further, (node, to)
+                    heappush(heap, (further, other))
+        found += [(qid, node, best[node], parent, to, node not in ways) for node, (parent, to) in came.items()]
+    columns = zip(*found, strict=True) if found else [[]] * 6
+    kinds = [rows.schema.field("qid").type, pa.int64(), pa.float64(), pa.int64(), pa.int32(), pa.bool_()]
+    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["qid", "node", "dist", "parent", "block", "onward"])
 
 
 def shortest_paths(weights: DataFrame, sources: DataFrame, penalties: DataFrame | None = None,

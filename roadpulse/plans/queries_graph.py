@@ -29,13 +29,16 @@ def bbox_subgraph(spark: SparkSession, base: str) -> DataFrame:
     return graph.bbox_subgraph(cat.read("road_nodes"), cat.read("road_edges"), *CITY_BOX)
 
 
+def _nearest_nodes(cat, incidents: DataFrame) -> DataFrame:
+    """The nearest road node of each of ``incidents`` that has a place."""
+    pts = incidents.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+        "incident_id", F.col("latitude").alias("lat"), F.col("longitude").alias("lng"))
+    nodes = cat.read("road_nodes").select("node_id", F.col("lat").alias("r_lat"), F.col("lng").alias("r_lng"))
+    return spatial.nearest(pts, nodes, "incident_id", "node_id")
+
+
 def _snaps(cat) -> DataFrame:
-    def build():
-        pts = cat.current().filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
-            "incident_id", F.col("latitude").alias("lat"), F.col("longitude").alias("lng"))
-        nodes = cat.read("road_nodes").select("node_id", F.col("lat").alias("r_lat"), F.col("lng").alias("r_lng"))
-        return spatial.nearest(pts, nodes, "incident_id", "node_id")
-    return cat._materialize("node_snaps", build)
+    return cat._materialize("node_snaps", lambda: _nearest_nodes(cat, cat.current()))
 
 
 def snap_to_nearest_node(spark: SparkSession, base: str) -> DataFrame:
@@ -71,7 +74,8 @@ def corridor_farthest_pair(spark: SparkSession, base: str) -> DataFrame:
 
 def _route_ends(cat) -> DataFrame:
     fp = _farthest(cat)
-    sn = _snaps(cat).select("incident_id", "node_id")
+    ends = fp.select(F.explode(F.array("id_a", "id_b")).alias("incident_id")).distinct()
+    sn = _nearest_nodes(cat, cat.current().join(ends, "incident_id", "left_semi")).select("incident_id", "node_id")
     return (fp.join(sn.select(F.col("incident_id").alias("id_a"), F.col("node_id").alias("start_node")), "id_a")
             .join(sn.select(F.col("incident_id").alias("id_b"), F.col("node_id").alias("end_node")), "id_b")
             .select("corridor", "start_node", "end_node"))
@@ -80,10 +84,13 @@ def _route_ends(cat) -> DataFrame:
 def _routes(cat, ends: DataFrame, penalties: DataFrame | None = None) -> DataFrame:
     w = graph.min_edge_lengths(cat.read("road_edges"))
     src = ends.select(F.col("corridor").alias("qid"), F.col("start_node").alias("node"))
-    dist = graph.shortest_paths(w, src, penalties=penalties)
+    blocks = cat.memo("road_blocks", lambda: graph.blocks_by_place(cat.read("road_nodes")))
+    dist = graph.shortest_paths(w, src, penalties=penalties, blocks=blocks)
     tgt = ends.select(F.col("corridor").alias("qid"), F.col("end_node").alias("node"))
-    length = tgt.join(dist.select("qid", "node", "dist"), ["qid", "node"], "left")
-    paths = graph.path_to(dist, tgt)
+    length = graph._cut(tgt.join(dist.select("qid", "node", "dist"), ["qid", "node"], "left"))
+    # No node on the way is farther than the end.
+    near = dist.join(length.select("qid", F.col("dist").alias("end")), "qid").filter(F.col("dist") <= F.col("end"))
+    paths = graph.path_to(near, tgt)
     out = (ends.join(length.select(F.col("qid").alias("corridor"), F.col("dist").alias("length_m")), "corridor", "left")
            .join(paths.withColumnRenamed("qid", "corridor"), "corridor", "left"))
     return out.select("corridor", "start_node", "end_node", "length_m",
