@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from roadpulse.operators import frames, recommend
 from roadpulse.operators.impact import window_counts
 from roadpulse.operators.versions import latest_versions
+from roadpulse.plans import queries_models
 from roadpulse.plans.catalog import catalog
 from roadpulse.sources.tables import read_table
 
@@ -51,3 +52,10 @@ def test_train_tables_hold_the_same_incidents(spark, sf001):
     ids = [{r[0] for r in df.select("incident_id").collect()} for df in (
         cat.train_rows(), cat.train_incidents(), cat.train_val_rows().filter(F.col("split") == "train"))]
     assert ids[0] and ids[0] == ids[1] == ids[2]
+
+
+def test_risk_scores_are_not_joined(spark, sf001):
+    scores = queries_models.risk_models(spark, sf001)
+    assert scores.columns == ["incident_id", "congested", "law_order", "p_congestion", "p_law_order"]
+    assert "Join" not in _plan(scores)
+    assert scores.count() == scores.select("incident_id").distinct().count() > 0
