@@ -7,7 +7,7 @@ from roadpulse.operators import frames, recommend
 from roadpulse.operators.impact import window_counts
 from roadpulse.operators.versions import latest_versions
 from roadpulse.plans import queries_models
-from roadpulse.plans.catalog import catalog
+from roadpulse.plans.catalog import Catalog, catalog
 from roadpulse.sources.tables import read_table
 
 
@@ -59,3 +59,9 @@ def test_risk_scores_are_not_joined(spark, sf001):
     assert scores.columns == ["incident_id", "congested", "law_order", "p_congestion", "p_law_order"]
     assert "Join" not in _plan(scores)
     assert scores.count() == scores.select("incident_id").distinct().count() > 0
+
+
+def test_tables_outlive_a_new_catalog(spark, sf001):
+    first = Catalog(spark, sf001).holiday_dimension()
+    Catalog(spark, sf001).holiday_dimension()
+    assert first.collect()
