@@ -26,6 +26,13 @@ def test_keyword_substring_and_theme_word_boundary(spark):
     assert [x.w for x in r] == [2, 3, 2, 1]
 
 
+def test_normalised_words_are_cut_in_one_pass(spark):
+    # Made-up text with control characters, an underscore, dashes, and an address without a link before it.
+    df = spark.createDataFrame([(" a_b \x00\x1f--C.D!\t\x0b\x7f9 x@y www.z[PHONE]ok ",)], "d string").select(normalize_description("d").alias("n"))
+    assert df.first().n == "a_b --c d 9 ok"
+    assert df._jdf.queryExecution().analyzed().toString().count("[^A-Za-z0-9_\\s-]") == 0
+
+
 def test_holiday_dimension_and_long_weekend(spark):
     # Made-up calendar rows: a fixed and a variable entry on one date, a repeat, and a Tuesday holiday.
     rows = [(dt.date(2024, 11, 1), "state", "State Day", 1, "fixed"),
