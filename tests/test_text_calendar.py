@@ -33,6 +33,11 @@ def test_normalised_words_are_cut_in_one_pass(spark):
     assert df._jdf.queryExecution().analyzed().toString().count("[^A-Za-z0-9_\\s-]") == 0
 
 
+def test_keywords_are_compared_as_bytes(spark):
+    plan = spark.createDataFrame([("car",)], "t string").select(keyword_flag("t", "accident"))._jdf.queryExecution().analyzed().toString()
+    assert "contains(" in plan.lower() and "instr(" not in plan.lower()
+
+
 def test_holiday_dimension_and_long_weekend(spark):
     # Made-up calendar rows: a fixed and a variable entry on one date, a repeat, and a Tuesday holiday.
     rows = [(dt.date(2024, 11, 1), "state", "State Day", 1, "fixed"),
