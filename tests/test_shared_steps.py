@@ -33,6 +33,16 @@ def test_more_incidents_are_counted_in_more_tasks(spark, monkeypatch):
     assert {r.window_count for r in counts.collect()} == {1, 2}  # an hour before, and an hour after
 
 
+def test_more_values_are_ranked_in_more_ranges(spark, monkeypatch):
+    """Groups of uneven sizes, one of them null, spread over many small ranges."""
+    monkeypatch.setattr(frames, "ROWS_PER_RANGE", 10)
+    values = spark.range(400).select(F.when(F.col("id") % 7 > 0, F.floor(F.sqrt("id"))).alias("g"), (F.col("id") * 37 % 101).alias("v"))
+    assert frames._stored_ranges(values, [F.col("v")], None).select("_rng").distinct().count() > 20
+    found = frames.exact_quantiles(values, "v", ["g"], {"low": 0.0, "mid": 0.4, "high": 1.0})
+    want = values.filter("g IS NOT NULL").groupBy("g").agg(F.count("v"), *[F.expr(f"percentile(v, {q})") for q in (0.0, 0.4, 1.0)])
+    assert {r[0]: pytest.approx(r[1:]) for r in want.collect()} == {r[0]: tuple(r[1:]) for r in found.collect()}
+
+
 def test_corridor_profiles_read_incidents_without_joining_them(spark):
     rows = [("A", "south", None, 1.0, 5.0), ("A", "north", "p2", 3.0, None), ("A", None, "p2", None, 7.0), ("B", None, None, None, None)]
     train = spark.createDataFrame(rows, "corridor string, zone string, police_station string, latitude double, longitude double")
