@@ -297,3 +297,12 @@ def test_contexts_dont_share_counts():
     own, n = np.unique(word >> np.uint64(8), return_counts=True)
     starts = {f"{i:x}q{i * 7919:x}"[:k] for i in range(200_000) for k in range(len(f"{i:x}q{i * 7919:x}") + 1)}
     assert len(own) == len(starts)
+
+
+def test_weights_are_learned_from_every_piece(spark, monkeypatch):
+    """Each of 20 short pieces adds its eight questions a byte to what the mixed odds are corrected by."""
+    seen, model_of = [], context_mixing.model_of
+    monkeypatch.setattr(context_mixing, "model_of", lambda fits: seen.extend(fits) or model_of(fits))
+    pieces = spark.createDataFrame([(i, 0, f"ba to {i:02d}", i != 3) for i in range(21)], "piece long, at long, text string, learn boolean")
+    assert context_mixing.score_streams(pieces).count() == 21
+    assert sum(hits.sum() for _, hits in seen) == 20 * len("ba to 00  ") * 8 * 2
